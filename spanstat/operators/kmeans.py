@@ -17,14 +17,16 @@ the points.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanstat.functions.columns import guard
+from spanstat.workspace import checkpoint_root
 
 # Most coordinates (k * d) collected to the driver as literal centroids.
 MAX_CENTROID_VALUES = 4_000_000
@@ -62,29 +64,39 @@ def dims_of(cents: Centroids) -> int:
     return len(cents[0][1])
 
 
-def nearest(features: Column, cents: Centroids) -> Column:
+def _sql_double(x: float) -> str:
+    """A SQL literal that parses back to exactly ``x``."""
+    if not math.isfinite(x):
+        raise ValueError("centroid coordinates must be finite")
+    return f"{float(x)!r}D"
+
+
+def nearest(vector: str, cents: Centroids) -> Column:
     """struct(sq_dist, cluster) of the nearest centroid; ties go to the lowest id.
 
     The caller guarantees the vector length (see :func:`check_dims`).
     """
+    return F.expr(nearest_sql(vector, cents))
+
+
+def nearest_sql(vector: str, cents: Centroids) -> str:
+    """SQL text of :func:`nearest`, built in one piece so that a fit building a
+    new plan every iteration spends no time composing it call by call."""
+    v = f"`{vector}`"
     d = dims_of(cents)
     if len(cents) * d <= UNROLL_LIMIT:
         cands = []
         for cid, c in cents:
-            sq = None
-            for i, x in enumerate(c):
-                diff = features[i] - F.lit(float(x))
-                sq = diff * diff if sq is None else sq + diff * diff
-            cands.append(F.struct(sq.alias("sq_dist"), F.lit(cid).alias("cluster")))
-        return cands[0] if len(cands) == 1 else F.least(*cands)
-    table = F.array(*[
-        F.struct(F.lit(cid).alias("cluster"), F.array(*[F.lit(float(x)) for x in c]).alias("c"))
-        for cid, c in cents])
-    scored = F.transform(table, lambda t: F.struct(
-        F.aggregate(F.zip_with(features, t["c"], lambda a, b: (a - b) * (a - b)),
-                    F.lit(0.0), lambda acc, x: acc + x).alias("sq_dist"),
-        t["cluster"].alias("cluster")))
-    return F.array_min(scored)
+            terms = [f"({v}[{i}] - {_sql_double(x)}) * ({v}[{i}] - {_sql_double(x)})"
+                     for i, x in enumerate(c)]
+            cands.append(f"named_struct('sq_dist', {' + '.join(terms)}, 'cluster', {int(cid)})")
+        return cands[0] if len(cands) == 1 else f"least({', '.join(cands)})"
+    table = ", ".join(
+        f"named_struct('cluster', {int(cid)}, 'c', array({', '.join(_sql_double(x) for x in c)}))"
+        for cid, c in cents)
+    return (f"array_min(transform(array({table}), t -> named_struct('sq_dist', "
+            f"aggregate(zip_with({v}, t.c, (a, b) -> (a - b) * (a - b)), 0D, (acc, x) -> acc + x), "
+            f"'cluster', t.cluster)))")
 
 
 def check_dims(points: DataFrame, d: int, vector: str = "features") -> DataFrame:
@@ -102,7 +114,7 @@ def non_empty(points: DataFrame, vector: str = "features") -> DataFrame:
 def assign_clusters(points: DataFrame, cents: Centroids, vector: str = "features") -> DataFrame:
     """Add ``cluster``, ``sq_dist`` and ``dist`` of each point's nearest centroid."""
     checked = check_dims(points, dims_of(cents), vector)
-    best = nearest(F.col(vector), cents)
+    best = nearest(vector, cents)
     return checked.withColumn("_best", best).select(
         *[c for c in points.columns],
         F.col("_best.cluster").alias("cluster"),
@@ -171,30 +183,36 @@ class FitState:
     stopped: bool = False
 
 
-def _iteration(points: DataFrame, active: Mapping[Hashable, FitState], d: int,
-               vector: str, track_changes: bool) -> dict[Hashable, list]:
-    """One pass over the points scoring every active fit; k rows per fit come back."""
+def _iteration(view: str, active: Mapping[Hashable, FitState], d: int,
+               vector: str) -> dict[Hashable, list]:
+    """One pass over the points scoring every active fit; k rows per fit come back.
+
+    Besides sizes, variations and new means, each cluster reports how many of
+    its points were in another cluster under the previous centroids. The pass
+    is one SQL statement over the view of the persisted points.
+    """
+    spark = SparkSession.getActiveSession()
     keys = list(active)
-    parts = []
+    v = f"`{vector}`"
+    scored, structs = [], []
     for idx, key in enumerate(keys):
         st = active[key]
-        best = nearest(F.col(vector), st.centroids)
-        fields = [F.lit(idx).alias("fit"), best["cluster"].alias("cluster"),
-                  best["sq_dist"].alias("sq_dist")]
-        if track_changes:
-            prev = st.last_assign_centroids
-            changed = (F.lit(0) if prev is None else
-                       (nearest(F.col(vector), prev)["cluster"] != best["cluster"]).cast("int"))
-            fields.append(changed.alias("changed"))
-        parts.append(F.struct(*fields))
-    scored = points.select(vector, F.explode(F.array(*parts)).alias("_s")) if len(parts) > 1 \
-        else points.select(vector, parts[0].alias("_s"))
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("_s.sq_dist").alias("variation"),
-            mean_vector(vector, d).alias("centroid")]
-    if track_changes:
-        aggs.append(F.sum("_s.changed").alias("changed"))
-    rows = scored.groupBy(F.col("_s.fit").alias("fit"), F.col("_s.cluster").alias("cluster")) \
-        .agg(*aggs).collect()
+        scored.append(f"{nearest_sql(vector, st.centroids)} AS b{idx}")
+        prev = st.last_assign_centroids
+        if prev is None:
+            changed = "0"
+        else:
+            scored.append(f"{nearest_sql(vector, prev)}.cluster AS p{idx}")
+            changed = f"CAST(p{idx} != b{idx}.cluster AS INT)"
+        structs.append(f"named_struct('fit', {idx}, 'cluster', b{idx}.cluster, "
+                       f"'sq', b{idx}.sq_dist, 'changed', {changed})")
+    means = ", ".join(f"avg({v}[{i}])" for i in range(d))
+    query = (
+        f"SELECT s.fit AS fit, s.cluster AS cluster, count(1) AS n, sum(s.sq) AS variation, "
+        f"array({means}) AS centroid, sum(s.changed) AS changed FROM ("
+        f"SELECT {v}, explode(array({', '.join(structs)})) AS s FROM ("
+        f"SELECT {v}, {', '.join(scored)} FROM {view})) GROUP BY s.fit, s.cluster")
+    rows = spark.sql(query).collect()
     out: dict[Hashable, list] = {k: [] for k in keys}
     for r in rows:
         out[keys[r["fit"]]].append(r)
@@ -208,10 +226,14 @@ def fit_many(points: DataFrame, starts: Mapping[Hashable, Centroids], iterations
 
     Each iteration assigns every point to its fit's current centroids, records
     cluster sizes and the total squared distance, then moves each centroid to
-    its points' mean; a centroid that gets no points stays where it is. There
-    is no convergence test unless ``until_stable``, which stops a fit after the
-    first iteration whose assignment equals the previous one for every point
-    (``iterations`` is then a cap).
+    its points' mean; a centroid that gets no points stays where it is.
+
+    With ``until_stable`` a fit stops after the first iteration whose assignment
+    equals the previous one for every point (``iterations`` is then a cap).
+    Otherwise every fit runs exactly ``iterations`` iterations; once a fit's
+    assignment repeats, it is at a fixed point (the same assignment gives the
+    same means, which give the same assignment), so its remaining iterations
+    are recorded from that one without another pass over the data.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
@@ -225,12 +247,14 @@ def fit_many(points: DataFrame, starts: Mapping[Hashable, Centroids], iterations
     if persist:
         pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     states = {k: FitState(centroids=list(c)) for k, c in starts.items()}
+    view = f"spanstat_points_{uuid.uuid4().hex}"
+    pts.createOrReplaceTempView(view)
     try:
         for i in range(iterations):
             active = {k: s for k, s in states.items() if not s.stopped}
             if not active:
                 break
-            results = _iteration(pts, active, d, vector, until_stable)
+            results = _iteration(view, active, d, vector)
             for key, st in active.items():
                 rows = results[key]
                 counts = {int(r["cluster"]): (int(r["n"]), float(r["variation"])) for r in rows}
@@ -240,12 +264,18 @@ def fit_many(points: DataFrame, starts: Mapping[Hashable, Centroids], iterations
                 moved = {int(r["cluster"]): [float(x) for x in r["centroid"]] for r in rows}
                 st.centroids = [(cid, moved.get(cid, c)) for cid, c in st.centroids]
                 st.iterations = i + 1
-                if until_stable:
-                    changed = sum(int(r["changed"]) for r in rows)
-                    st.changes.append(changed)
-                    if i > 0 and changed == 0:
-                        st.stopped = True
+                changed = sum(int(r["changed"]) for r in rows)
+                st.changes.append(changed)
+                if i > 0 and changed == 0:
+                    st.stopped = True
+        if not until_stable:
+            for st in states.values():
+                while st.iterations < iterations:
+                    st.history.append((st.iterations, st.history[-1][1]))
+                    st.changes.append(0)
+                    st.iterations += 1
     finally:
+        pts.sparkSession.catalog.dropTempView(view)
         if persist:
             pts.unpersist()
     return states
@@ -285,6 +315,7 @@ def sample_centroids(points: DataFrame, k: int = 3, seed: int = 0, id_col: str =
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    checkpoint_root(points.sparkSession)
     cand = non_empty(points, vector).select(
         F.col(id_col).alias("_id"), F.col(vector).alias("_c"),
         F.xxhash64(F.lit(int(seed)), F.col(id_col)).alias("_h"))
