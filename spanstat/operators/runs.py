@@ -91,7 +91,8 @@ def amdahl_fit(runs: DataFrame, block: int = 6, coarse: int = 1000, fine: int =
     enough = usable.groupBy("log", "experiment").agg(F.count(F.lit(1)).alias("m")).where(
         F.col("m") >= 2).select("log", "experiment")
     usable = usable.join(enough, ["log", "experiment"], "left_semi")
-    grid = usable.withColumn("s", F.explode(F.sequence(F.lit(0), F.lit(coarse))) / coarse)
+    grid = usable.withColumn("_g", F.explode(F.sequence(F.lit(0), F.lit(coarse)))).withColumn(
+        "s", F.col("_g") / coarse).drop("_g")
     sse = _amdahl_sse(grid, "s")
     best = sse.groupBy("log", "experiment").agg(F.min_by("s", F.struct("sse", "s")).alias("s0"))
     step = 1.0 / coarse
