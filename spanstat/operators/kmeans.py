@@ -245,6 +245,11 @@ def fit_many(points: DataFrame, starts: Mapping[Hashable, Centroids], iterations
     d = dims.pop()
     pts = check_dims(non_empty(points.select(vector), vector), d, vector)
     if persist:
+        # The points are reread every iteration: spread them over all task
+        # slots once if the source has fewer partitions than that.
+        slots = pts.sparkSession.sparkContext.defaultParallelism
+        if pts.rdd.getNumPartitions() < slots:
+            pts = pts.repartition(slots)
         pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     states = {k: FitState(centroids=list(c)) for k, c in starts.items()}
     view = f"spanstat_points_{uuid.uuid4().hex}"
