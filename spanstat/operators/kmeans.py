@@ -345,3 +345,39 @@ def sample_centroids(points: DataFrame, k: int = 3, seed: int = 0, id_col: str =
 def centroids_from_rows(rows: Sequence) -> Centroids:
     """Centroids from collected (cluster, centroid) rows."""
     return sorted((int(r[0]), [float(x) for x in r[1]]) for r in rows)
+
+
+def split_coordinates(points: DataFrame, names: Sequence[str] = ("x", "y"),
+                      vector: str = "features") -> DataFrame:
+    """Project the leading vector components to named columns (null when absent)."""
+    return points.select(*[c for c in points.columns if c != vector],
+                         *[F.get(vector, i).alias(n) for i, n in enumerate(names)])
+
+
+@dataclass
+class KMeansResult:
+    """Outcome of :func:`kmeans_fit`.
+
+    ``assignments`` is a lazy DataFrame of every point with its cluster and
+    squared distance from the last iteration's assignment; ``total_variation``
+    is that assignment's objective; ``history`` has one row per iteration;
+    ``centroids`` are the centroids after the last update.
+    """
+
+    assignments: DataFrame
+    total_variation: float
+    history: DataFrame
+    centroids: DataFrame
+
+
+def kmeans_fit(points: DataFrame, k: int = 3, iterations: int = 100, init: DataFrame | None = None,
+               seed: int = 0, vector: str = "features", id_col: str = "point_id") -> KMeansResult:
+    """Fixed-length k-means from ``init`` (cluster, centroid) or from k rows drawn
+    with ``seed``."""
+    spark = points.sparkSession
+    if init is None:
+        init = sample_centroids(points, k, seed, id_col, vector)
+    state = fit(points, collect_centroids(init), iterations, vector)
+    assigned = assign_clusters(non_empty(points, vector), state.last_assign_centroids, vector)
+    cents = spark.createDataFrame(state.centroids, "cluster int, centroid array<double>")
+    return KMeansResult(assigned, state.history[-1][1], variation_trace(spark, state), cents)

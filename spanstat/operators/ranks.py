@@ -127,14 +127,25 @@ def key_ranges(values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def exact_median(df: DataFrame, col: str = "value", by: str | Sequence[str] | None = None,
-                 fanout: int = DEFAULT_FANOUT, sort_limit: int = DEFAULT_SORT_LIMIT) -> DataFrame:
+                 fanout: int = DEFAULT_FANOUT, sort_limit: int = DEFAULT_SORT_LIMIT,
+                 method: str = "select") -> DataFrame:
     """Exact median ([keys...], n, median): the middle value, or the mean of the two.
 
     Without ``by`` there is always one row (median null when there are no
     values). With ``by`` there is one row per key present in ``df``, including
     keys whose values are all null.
+
+    ``method="select"`` (the default) narrows by distributed selection.
+    ``method="builtin"`` uses Spark's ``median`` aggregate, whose final merge
+    holds every distinct value of a group in one task; it suits small groups.
     """
     keys = _keys(by)
+    if method == "builtin":
+        v = require_finite(F.col(col))
+        aggs = [F.count(v).alias("n"), F.median(v).alias("median")]
+        return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+    if method != "select":
+        raise ValueError("method is 'select' or 'builtin'")
     values = clean_values(df, col, keys)
     ranges = key_ranges(values, keys).where(F.col("_n") > 0)
     targets = ranges.select(

@@ -107,9 +107,17 @@ def classify_measurements(lines: DataFrame, line_col: str = "line") -> DataFrame
              strip_outer(F.get(measurement_fields(line), 2)).cast("double")])])
 
 
-def read_measurements(spark: SparkSession, path: str) -> DataFrame:
-    """Measurement text files as file, reading_id, group_id, value (strict)."""
-    return parse_measurements(read_text_lines(spark, path, numbered=False)).drop("line_no")
+def read_measurements(spark: SparkSession, path: str, key_type: str = "string") -> DataFrame:
+    """Measurement text files as file, reading_id, group_id, value (strict).
+
+    ``key_type`` casts the id and group fields (for example ``"bigint"``); a key
+    that does not convert fails the job.
+    """
+    parsed = parse_measurements(read_text_lines(spark, path, numbered=False)).drop("line_no")
+    if key_type == "string":
+        return parsed
+    return parsed.select("file", *[F.col(k).cast(key_type).alias(k) for k in ("reading_id", "group_id")],
+                         "value")
 
 
 def parse_points(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -210,6 +218,17 @@ def write_centroids_plain(centroids: DataFrame, path: str) -> DataFrame:
     return lines
 
 
+def write_centroids(centroids: DataFrame, path: str, fmt: str = "keyed") -> None:
+    """Save one centroid set as ``keyed`` lines or as a ``plain`` file readable as
+    starting centroids (which needs ids 0..k-1)."""
+    if fmt == "keyed":
+        write_centroids_keyed(centroids.select("cluster", "centroid"), path, by=None)
+    elif fmt == "plain":
+        write_centroids_plain(centroids.select("cluster", "centroid"), path)
+    else:
+        raise ValueError("fmt is 'keyed' or 'plain'")
+
+
 RUN_LINE_PATTERN = r"^\s*([+-]?[0-9]+)\s+([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 
 

@@ -108,3 +108,15 @@ def test_update_centroids_any_length(spark):
     bad = spark.createDataFrame([(0, [1.0]), (0, [1.0, 2.0])], "cluster int, features array<double>")
     with pytest.raises(ValueError):
         K.update_centroids(bad)
+
+
+def test_kmeans_fit_result_and_split(spark):
+    pts = points_df(spark, [[0.0, 0.0], [2.0, 0.0], [10.0, 0.0], [12.0, 0.0]])
+    init = spark.createDataFrame([(0, [0.0, 0.0]), (1, [2.0, 0.0])], "cluster int, centroid array<double>")
+    res = K.kmeans_fit(pts, iterations=3, init=init)
+    assert res.total_variation == 4.0
+    assert sorted(tuple(r) for r in res.centroids.collect()) == [(0, [1.0, 0.0]), (1, [11.0, 0.0])]
+    assert res.history.count() == 3
+    assert res.assignments.groupBy("cluster").count().count() == 2
+    xy = K.split_coordinates(points_df(spark, [[1.0], [2.0, 3.0]]), ("x", "y")).orderBy("point_id").collect()
+    assert [(r["x"], r["y"]) for r in xy] == [(1.0, None), (2.0, 3.0)]

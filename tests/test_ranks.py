@@ -84,3 +84,11 @@ def test_approx_quantiles_within_rank_error(spark):
         positions = np.nonzero(s == x)[0]
         assert len(positions) > 0
         assert min(abs(p - q * (n - 1)) for p in positions) <= 0.001 * n
+
+
+def test_builtin_method_agrees(spark):
+    vals = [float(i % 17) for i in range(301)]
+    df = values_df(spark, vals)
+    a = R.exact_median(df, fanout=2, sort_limit=10).first()
+    b = R.exact_median(df, method="builtin").first()
+    assert a["median"] == b["median"] == python_median(vals)

@@ -87,3 +87,15 @@ def test_read_text_files(spark, scratch):
         fh.write("1 2\n\n3 4\n")
     got = [(r["file"], r["line_no"], r["features"]) for r in T.read_points(spark, f"{scratch}/p.txt").collect()]
     assert got == [("p.txt", 0, [1.0, 2.0]), ("p.txt", 2, [3.0, 4.0])]
+
+
+def test_write_centroids_formats_and_numeric_keys(spark, scratch):
+    cents = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0, 4.5])], "cluster int, centroid array<double>")
+    for fmt in ("keyed", "plain"):
+        T.write_centroids(cents, f"{scratch}/{fmt}", fmt=fmt)
+        back = sorted((r["cluster"], r["centroid"]) for r in T.read_centroids(spark, f"{scratch}/{fmt}").collect())
+        assert back == [(0, [1.0, 2.0]), (1, [3.0, 4.5])]
+    with open(f"{scratch}/m.tsv", "w") as fh:
+        fh.write("1\t7\t2.5\n2\t7\t3.5\n")
+    got = T.read_measurements(spark, f"{scratch}/m.tsv", key_type="bigint").collect()
+    assert sorted((r["reading_id"], r["group_id"], r["value"]) for r in got) == [(1, 7, 2.5), (2, 7, 3.5)]
