@@ -17,6 +17,7 @@ pass, so a lost executor only recomputes the current pass.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -126,6 +127,64 @@ def key_ranges(values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return values.groupBy(*keys).agg(*aggs) if keys else values.agg(*aggs)
 
 
+def select_global(values: DataFrame, ranks: Sequence[int], lo: float, hi: float, n: int,
+                  fanout: int = DEFAULT_FANOUT, sort_limit: int = DEFAULT_SORT_LIMIT) -> dict:
+    """Exact values at ranks of the whole column, the per-rank state kept on the driver.
+
+    Without grouping keys the state is a handful of numbers per requested rank,
+    so each narrowing pass is a single job whose result is at most
+    ``len(ranks) * fanout`` bucket rows; no checkpoints are needed.
+    """
+    state = {int(r): [lo, hi, 0, n] for r in sorted(set(ranks))}
+    answers = {r: lo for r in state if lo == hi}
+    while True:
+        wide = {r: st for r, st in state.items() if r not in answers and st[3] > sort_limit}
+        if not wide:
+            break
+        keyed = list(wide.items())
+        v = F.col("_v")
+        parts = []
+        for idx, (_, (a, b, _, _)) in enumerate(keyed):
+            scaled = (v * 0.5 - F.lit(a * 0.5)) / F.lit(b * 0.5 - a * 0.5)
+            bucket = F.least(F.floor(scaled * fanout), F.lit(fanout - 1)).cast("int")
+            parts.append(F.when((v >= F.lit(a)) & (v <= F.lit(b)),
+                                F.struct(F.lit(idx).alias("t"), bucket.alias("b"))))
+        counted = (values.select("_v", F.explode(F.array(*parts)).alias("s"))
+                   .where(F.col("s").isNotNull())
+                   .groupBy(F.col("s.t").alias("t"), F.col("s.b").alias("b"))
+                   .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("bmin"),
+                        F.max("_v").alias("bmax")).collect())
+        per_target: dict[int, list] = {}
+        for row in counted:
+            per_target.setdefault(row["t"], []).append(row)
+        for idx, (r, st) in enumerate(keyed):
+            below = st[2]
+            for row in sorted(per_target.get(idx, []), key=lambda x: x["b"]):
+                if below + row["c"] > r:
+                    state[r] = [row["bmin"], row["bmax"], below, row["c"]]
+                    if row["bmin"] == row["bmax"]:
+                        answers[r] = row["bmin"]
+                    break
+                below += row["c"]
+    small = [(r, st) for r, st in state.items() if r not in answers]
+    if small:
+        v = F.col("_v")
+        parts = [F.when((v >= F.lit(st[0])) & (v <= F.lit(st[1])), F.lit(idx))
+                 for idx, (_, st) in enumerate(small)]
+        offset = None
+        for idx, (r, st) in enumerate(small):
+            cond = F.col("t") == idx
+            offset = F.when(cond, F.lit(r - st[2] + 1)) if offset is None else \
+                offset.when(cond, F.lit(r - st[2] + 1))
+        rows = (values.select("_v", F.explode(F.array(*parts)).alias("t"))
+                .where(F.col("t").isNotNull())
+                .groupBy("t").agg(F.array_sort(F.collect_list("_v")).alias("vs"))
+                .select("t", F.element_at("vs", offset.cast("int")).alias("value")).collect())
+        for row in rows:
+            answers[small[row["t"]][0]] = row["value"]
+    return answers
+
+
 def exact_median(df: DataFrame, col: str = "value", by: str | Sequence[str] | None = None,
                  fanout: int = DEFAULT_FANOUT, sort_limit: int = DEFAULT_SORT_LIMIT,
                  method: str = "select") -> DataFrame:
@@ -147,6 +206,15 @@ def exact_median(df: DataFrame, col: str = "value", by: str | Sequence[str] | No
     if method != "select":
         raise ValueError("method is 'select' or 'builtin'")
     values = clean_values(df, col, keys)
+    if not keys:
+        r = key_ranges(values).first()
+        n = int(r["_n"])
+        median = None
+        if n > 0:
+            a, b = (n - 1) // 2, n // 2
+            found = select_global(values, [a, b], r["_lo"], r["_hi"], n, fanout, sort_limit)
+            median = found[a] if found[a] == found[b] else (found[a] + found[b]) / 2
+        return df.sparkSession.createDataFrame([(n, median)], "n bigint, median double")
     ranges = key_ranges(values, keys).where(F.col("_n") > 0)
     targets = ranges.select(
         *keys, "_n", "_lo", "_hi",
@@ -168,14 +236,15 @@ def value_at_rank(df: DataFrame, col: str = "value",
                   fanout: int = DEFAULT_FANOUT, sort_limit: int = DEFAULT_SORT_LIMIT) -> DataFrame:
     """Exact values at positions ``floor(f * (N - 1))``: fraction, position, value."""
     values = clean_values(df, col)
-    ranges = key_ranges(values).where(F.col("_n") > 0)
-    fr = F.array(*[F.lit(float(f)) for f in fractions])
-    targets = ranges.select("_n", "_lo", "_hi", F.explode(fr).alias("fraction")).withColumn(
-        "rank", F.floor(F.col("fraction") * (F.col("_n") - 1)).cast("bigint"))
-    distinct_targets = targets.select("_n", "_lo", "_hi", "rank").distinct()
-    found = values_at_ranks(values, distinct_targets, [], fanout, sort_limit)
-    return targets.join(found, "rank").select(
-        "fraction", F.col("rank").alias("position"), "value")
+    r = key_ranges(values).first()
+    n = int(r["_n"])
+    rows = []
+    if n > 0:
+        positions = [(float(f), int(math.floor(float(f) * (n - 1)))) for f in fractions]
+        found = select_global(values, [p for _, p in positions], r["_lo"], r["_hi"], n,
+                              fanout, sort_limit)
+        rows = [(f, p, found[p]) for f, p in positions]
+    return df.sparkSession.createDataFrame(rows, "fraction double, position bigint, value double")
 
 
 def sort_values(df: DataFrame, col: str = "value") -> DataFrame:
