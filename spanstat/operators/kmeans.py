@@ -32,6 +32,8 @@ from spanstat.workspace import checkpoint_root
 MAX_CENTROID_VALUES = 4_000_000
 # Largest k * d for which the distance arithmetic is unrolled.
 UNROLL_LIMIT = 2_048
+# Longest vectors a fit caches as separate double columns.
+FLATTEN_LIMIT = 128
 
 Centroids = list[tuple[int, list[float]]]
 
@@ -79,15 +81,24 @@ def nearest(vector: str, cents: Centroids) -> Column:
     return F.expr(nearest_sql(vector, cents))
 
 
-def nearest_sql(vector: str, cents: Centroids) -> str:
+def nearest_sql(vector: str, cents: Centroids, columns: Sequence[str] | None = None) -> str:
     """SQL text of :func:`nearest`, built in one piece so that a fit building a
-    new plan every iteration spends no time composing it call by call."""
-    v = f"`{vector}`"
+    new plan every iteration spends no time composing it call by call.
+
+    With ``columns`` the components are read from those flat columns instead
+    of the array column ``vector``.
+    """
     d = dims_of(cents)
+    if columns is not None:
+        comp = [f"`{c}`" for c in columns]
+        v = f"array({', '.join(comp)})"
+    else:
+        v = f"`{vector}`"
+        comp = [f"{v}[{i}]" for i in range(d)]
     if len(cents) * d <= UNROLL_LIMIT:
         cands = []
         for cid, c in cents:
-            terms = [f"({v}[{i}] - {_sql_double(x)}) * ({v}[{i}] - {_sql_double(x)})"
+            terms = [f"({comp[i]} - {_sql_double(x)}) * ({comp[i]} - {_sql_double(x)})"
                      for i, x in enumerate(c)]
             cands.append(f"named_struct('sq_dist', {' + '.join(terms)}, 'cluster', {int(cid)})")
         return cands[0] if len(cands) == 1 else f"least({', '.join(cands)})"
@@ -184,7 +195,7 @@ class FitState:
 
 
 def _iteration(view: str, active: Mapping[Hashable, FitState], d: int,
-               vector: str) -> dict[Hashable, list]:
+               vector: str, columns: Sequence[str] | None) -> dict[Hashable, list]:
     """One pass over the points scoring every active fit; k rows per fit come back.
 
     Besides sizes, variations and new means, each cluster reports how many of
@@ -193,25 +204,30 @@ def _iteration(view: str, active: Mapping[Hashable, FitState], d: int,
     """
     spark = SparkSession.getActiveSession()
     keys = list(active)
-    v = f"`{vector}`"
+    if columns is not None:
+        carried = ", ".join(f"`{c}`" for c in columns)
+        comps = [f"`{c}`" for c in columns]
+    else:
+        carried = f"`{vector}`"
+        comps = [f"`{vector}`[{i}]" for i in range(d)]
     scored, structs = [], []
     for idx, key in enumerate(keys):
         st = active[key]
-        scored.append(f"{nearest_sql(vector, st.centroids)} AS b{idx}")
+        scored.append(f"{nearest_sql(vector, st.centroids, columns)} AS b{idx}")
         prev = st.last_assign_centroids
         if prev is None:
             changed = "0"
         else:
-            scored.append(f"{nearest_sql(vector, prev)}.cluster AS p{idx}")
+            scored.append(f"{nearest_sql(vector, prev, columns)}.cluster AS p{idx}")
             changed = f"CAST(p{idx} != b{idx}.cluster AS INT)"
         structs.append(f"named_struct('fit', {idx}, 'cluster', b{idx}.cluster, "
                        f"'sq', b{idx}.sq_dist, 'changed', {changed})")
-    means = ", ".join(f"avg({v}[{i}])" for i in range(d))
+    means = ", ".join(f"avg({c})" for c in comps)
     query = (
         f"SELECT s.fit AS fit, s.cluster AS cluster, count(1) AS n, sum(s.sq) AS variation, "
         f"array({means}) AS centroid, sum(s.changed) AS changed FROM ("
-        f"SELECT {v}, explode(array({', '.join(structs)})) AS s FROM ("
-        f"SELECT {v}, {', '.join(scored)} FROM {view})) GROUP BY s.fit, s.cluster")
+        f"SELECT {carried}, explode(array({', '.join(structs)})) AS s FROM ("
+        f"SELECT {carried}, {', '.join(scored)} FROM {view})) GROUP BY s.fit, s.cluster")
     rows = spark.sql(query).collect()
     out: dict[Hashable, list] = {k: [] for k in keys}
     for r in rows:
@@ -244,6 +260,11 @@ def fit_many(points: DataFrame, starts: Mapping[Hashable, Centroids], iterations
         raise ValueError("starting sets differ in vector length")
     d = dims.pop()
     pts = check_dims(non_empty(points.select(vector), vector), d, vector)
+    columns = None
+    if d <= FLATTEN_LIMIT:
+        # Flat double columns scan from the in-memory cache far faster than arrays.
+        columns = [f"_x{i}" for i in range(d)]
+        pts = pts.select(*[F.col(vector)[i].alias(c) for i, c in enumerate(columns)])
     if persist:
         # The points are reread every iteration: spread them over all task
         # slots once if the source has fewer partitions than that.
@@ -259,7 +280,7 @@ def fit_many(points: DataFrame, starts: Mapping[Hashable, Centroids], iterations
             active = {k: s for k, s in states.items() if not s.stopped}
             if not active:
                 break
-            results = _iteration(view, active, d, vector)
+            results = _iteration(view, active, d, vector, columns)
             for key, st in active.items():
                 rows = results[key]
                 counts = {int(r["cluster"]): (int(r["n"]), float(r["variation"])) for r in rows}
