@@ -247,6 +247,33 @@ def value_at_rank(df: DataFrame, col: str = "value",
     return df.sparkSession.createDataFrame(rows, "fraction double, position bigint, value double")
 
 
+def group_value_at_rank(df: DataFrame, col: str = "value", by: str | Sequence[str] = "group_id",
+                        fractions: Sequence[float] = (0.0, 0.25, 0.5, 0.75, 1.0),
+                        fanout: int = DEFAULT_FANOUT,
+                        sort_limit: int = DEFAULT_SORT_LIMIT) -> DataFrame:
+    """Per key, exact values at positions ``floor(f * (N - 1))`` of its ascending
+    values: [keys...], fraction, position, value. Keys without values give no rows.
+
+    All keys narrow together, one pass per round over the data, so a key holding
+    most of the rows is resolved like any other.
+    """
+    keys = _keys(by)
+    values = clean_values(df, col, keys)
+    ranges = key_ranges(values, keys).where(F.col("_n") > 0)
+    fr = F.array(*[F.lit(float(f)) for f in fractions])
+    targets = ranges.select(*keys, "_n", "_lo", "_hi", F.explode(fr).alias("fraction")).withColumn(
+        "rank", F.floor(F.col("fraction") * (F.col("_n") - 1)).cast("bigint"))
+    distinct_targets = targets.select(*keys, "_n", "_lo", "_hi", "rank").dropDuplicates(
+        [*keys, "rank"])
+    found = values_at_ranks(values, distinct_targets, keys, fanout, sort_limit)
+    renamed = found.withColumnsRenamed({k: f"_f_{k}" for k in keys}).withColumnRenamed(
+        "rank", "_f_rank")
+    cond = [targets[k].eqNullSafe(F.col(f"_f_{k}")) for k in keys] + [
+        targets["rank"] == F.col("_f_rank")]
+    return targets.join(renamed, cond).select(
+        *keys, "fraction", F.col("rank").alias("position"), "value")
+
+
 def sort_values(df: DataFrame, col: str = "value") -> DataFrame:
     """Global ascending order with a 0-based ``position``: position, value.
 

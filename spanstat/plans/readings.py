@@ -317,3 +317,21 @@ def readings_approx_deciles(spark: SparkSession, root: str) -> DataFrame:
         F.explode(F.arrays_zip(F.array(*[F.lit(f) for f in fr]).alias("q"),
                                F.col("q").alias("value"))).alias("z")
     ).select(F.col("z.q").alias("q"), F.col("z.value").alias("value"))
+
+
+def readings_group_value_at_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Per group exact minimum, quartile positions and maximum of readings.value."""
+    return R.group_value_at_rank(load_readings(spark, root), "value", "group_id")
+
+
+GROUP_VALUE_AT_RANK_SQL = """
+WITH v AS (
+  SELECT group_id, value,
+         row_number() OVER (PARTITION BY group_id ORDER BY value) - 1 AS pos,
+         count(*) OVER (PARTITION BY group_id) AS n
+  FROM readings WHERE value IS NOT NULL
+),
+f AS (SELECT * FROM (VALUES (0.0), (0.25), (0.5), (0.75), (1.0)) t(fraction))
+SELECT v.group_id, f.fraction, CAST(v.pos AS BIGINT) AS position, v.value
+FROM v, f WHERE v.pos = floor(f.fraction * (v.n - 1))
+"""

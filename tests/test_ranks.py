@@ -92,3 +92,22 @@ def test_builtin_method_agrees(spark):
     a = R.exact_median(df, fanout=2, sort_limit=10).first()
     b = R.exact_median(df, method="builtin").first()
     assert a["median"] == b["median"] == python_median(vals)
+
+
+def test_group_value_at_rank_with_hot_group(spark):
+    rnd = random.Random(11)
+    rows = [("hot", float(rnd.randint(0, 500))) for _ in range(1500)]
+    rows += [(f"g{i % 7}", float(i % 13)) for i in range(70)] + [(None, 1.0), ("empty", None)]
+    df = spark.createDataFrame(rows, "group_id string, value double")
+    got = {(r["group_id"], r["fraction"]): (r["position"], r["value"])
+           for r in R.group_value_at_rank(df, fanout=3, sort_limit=25).collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert ("empty", 0.0) not in got
+    for g, vs in groups.items():
+        s = sorted(vs)
+        for f in (0.0, 0.25, 0.5, 0.75, 1.0):
+            pos = int(f * (len(s) - 1))
+            assert got[(g, f)] == (pos, s[pos])
