@@ -136,3 +136,11 @@ def test_component_stats(spark):
     got = {r["dim"]: (r["n"], r["mean"], r["std"]) for r in S.component_stats(df).collect()}
     assert got == {0: (2, 2.0, 1.0), 1: (2, 4.0, 2.0)}
     assert not math.isnan(got[0][1])
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.floats(min_value=-1e4, max_value=1e4, allow_nan=False), min_size=2, max_size=40))
+def test_median_estimate_within_one_bin_of_middle_value(spark, vals):
+    r = H.histogram_median_with_width(values_df(spark, vals)).first()
+    middle = sorted(vals)[len(vals) // 2 - 1]
+    assert abs(r["estimate"] - middle) <= r["width"] * (1 + 1e-9) + 1e-9
