@@ -17,7 +17,7 @@ a filter predicate, which the optimizer keeps however few columns are selected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanstat.functions.columns import (
@@ -36,20 +36,27 @@ DEFECTS = ("wrong_field_count", "empty_value", "bad_number")
 def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """Text files as rows of file (name), line_no (0-based) and line.
 
-    With ``numbered`` each file is read whole and split into lines, which gives
-    exact line numbers but holds one file per task; use it for files of
-    bounded size (centroids, logs, point files). Without it, large files are
-    split across tasks and ``line_no`` is null.
+    Files are read split across tasks however large they are. With
+    ``numbered``, exact line numbers come from counting the lines of every
+    split (a table of one row per split), a running total of those counts per
+    file in split order, and each line's index inside its split; no task ever
+    holds a whole file. Without it ``line_no`` is null and the extra counting
+    pass is skipped.
     """
     name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1)
+    raw = spark.read.text(path)
     if not numbered:
-        return spark.read.text(path).select(
-            name.alias("file"), F.lit(None).cast("bigint").alias("line_no"),
-            F.col("value").alias("line"))
-    whole = spark.read.text(path, wholetext=True).select(name.alias("file"), "value")
-    lines = F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)
-    return whole.select("file", F.posexplode(lines).alias("line_no", "line")).select(
-        "file", F.col("line_no").cast("bigint"), "line")
+        return raw.select(name.alias("file"), F.lit(None).cast("bigint").alias("line_no"),
+                          F.col("value").alias("line"))
+    rows = raw.select(name.alias("file"), F.col("_metadata.file_block_start").alias("_start"),
+                      F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    splits = rows.groupBy("file", "_start").agg(F.count(F.lit(1)).alias("_n"),
+                                                F.min("_id").alias("_first"))
+    in_file = Window.partitionBy("file").orderBy("_start").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    offsets = splits.withColumn("_offset", F.sum("_n").over(in_file) - F.col("_n"))
+    return rows.join(offsets, ["file", "_start"]).select(
+        "file", (F.col("_offset") + F.col("_id") - F.col("_first")).alias("line_no"), "line")
 
 
 def measurement_fields(line: Column) -> Column:

@@ -85,7 +85,7 @@ def test_run_logs(spark):
 def test_read_text_files(spark, scratch):
     with open(f"{scratch}/p.txt", "w") as fh:
         fh.write("1 2\n\n3 4\n")
-    got = [(r["file"], r["line_no"], r["features"]) for r in T.read_points(spark, f"{scratch}/p.txt").collect()]
+    got = sorted((r["file"], r["line_no"], r["features"]) for r in T.read_points(spark, f"{scratch}/p.txt").collect())
     assert got == [("p.txt", 0, [1.0, 2.0]), ("p.txt", 2, [3.0, 4.0])]
 
 
@@ -99,3 +99,22 @@ def test_write_centroids_formats_and_numeric_keys(spark, scratch):
         fh.write("1\t7\t2.5\n2\t7\t3.5\n")
     got = T.read_measurements(spark, f"{scratch}/m.tsv", key_type="bigint").collect()
     assert sorted((r["reading_id"], r["group_id"], r["value"]) for r in got) == [(1, 7, 2.5), (2, 7, 3.5)]
+
+
+def test_line_numbers_across_many_splits(spark, scratch):
+    lines = [f"{i} {i * 0.5}" if i % 97 else "" for i in range(4000)]
+    with open(f"{scratch}/big.txt", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    with open(f"{scratch}/small.txt", "w") as fh:
+        fh.write("1 2\n3 4\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = T.read_text_lines(spark, scratch)
+        assert got.rdd.getNumPartitions() > 5
+        rows = {(r["file"], r["line_no"]): r["line"] for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 4002
+    assert all(rows[("big.txt", i)] == ln for i, ln in enumerate(lines))
+    assert rows[("small.txt", 1)] == "3 4"
