@@ -104,10 +104,11 @@ def chained_kmeans(points: DataFrame, start: K.Centroids, rounds: int, out: str)
                 kmeans_text_step(pts, cents, path)
                 spark.createDataFrame([(path,)], "line string").coalesce(1).write.mode(
                     "overwrite").text(f"{path}.done")
-            cents = K.collect_centroids(T.read_centroids(spark, path).select("cluster", "centroid"))
+            cents = K.collect_centroids(
+                T.read_centroids(spark, path, keyed_only=True).select("cluster", "centroid"))
     finally:
         pts.unpersist()
-    parts = [T.read_centroids(spark, f"{out}/round-{r:04d}").select(
+    parts = [T.read_centroids(spark, f"{out}/round-{r:04d}", keyed_only=True).select(
         F.lit(r).alias("round"), "cluster", "centroid") for r in range(1, rounds + 1)]
     result = parts[0]
     for p in parts[1:]:

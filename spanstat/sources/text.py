@@ -175,9 +175,20 @@ def parse_centroid_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return checked.select("file", "cluster", "centroid")
 
 
-def read_centroids(spark: SparkSession, path: str) -> DataFrame:
-    """Centroid files (plain or keyed) as file, cluster, centroid."""
-    return parse_centroid_lines(read_text_lines(spark, path))
+def read_centroids(spark: SparkSession, path: str, keyed_only: bool = False) -> DataFrame:
+    """Centroid files (plain or keyed) as file, cluster, centroid.
+
+    With ``keyed_only`` the files must be keyed (every line carries its id), so
+    lines need no numbering; a plain line then fails the job.
+    """
+    if not keyed_only:
+        return parse_centroid_lines(read_text_lines(spark, path))
+    lines = read_text_lines(spark, path, numbered=False)
+    line = F.col("line")
+    checked = lines.filter(guard(
+        line.rlike(KEYED_PATTERN) | (F.size(whitespace_tokens(line)) == 0),
+        F.concat(F.lit("not a keyed centroid line: "), line)))
+    return parse_centroid_lines(checked)
 
 
 def keyed_line(cluster: Column, centroid: Column) -> Column:

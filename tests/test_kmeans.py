@@ -120,3 +120,16 @@ def test_kmeans_fit_result_and_split(spark):
     assert res.assignments.groupBy("cluster").count().count() == 2
     xy = K.split_coordinates(points_df(spark, [[1.0], [2.0, 3.0]]), ("x", "y")).orderBy("point_id").collect()
     assert [(r["x"], r["y"]) for r in xy] == [(1.0, None), (2.0, 3.0)]
+
+
+def test_chained_steps_resume_after_stop(spark, scratch):
+    from spanstat.plans.centroid_files import chained_kmeans
+    pts = generate_blobs(spark, 600, 3, 2, seed=21).select("features")
+    start = [(0, [0.0, 0.0]), (1, [5.0, 5.0]), (2, [-5.0, 5.0])]
+    full = sorted(tuple(r) for r in chained_kmeans(pts, start, 5, f"{scratch}/full").collect())
+    chained_kmeans(pts, start, 3, f"{scratch}/resumed").collect()
+    # A round that was being written when the job stopped: output but no marker.
+    spark.createDataFrame([("0\t[9.0, 9.0]",)], "line string").write.text(f"{scratch}/resumed/round-0004")
+    resumed = sorted(tuple(r) for r in chained_kmeans(pts, start, 5, f"{scratch}/resumed").collect())
+    assert resumed == full
+    assert [r for r in full if r[0] == 1] and {r[0] for r in full} == {1, 2, 3, 4, 5}
