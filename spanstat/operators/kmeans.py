@@ -30,6 +30,8 @@ from spanstat.workspace import checkpoint_root
 
 # Most coordinates (k * d) collected to the driver as literal centroids.
 MAX_CENTROID_VALUES = 4_000_000
+# Most centroid rows fetched to the driver at once.
+MAX_CENTROID_ROWS = 100_000
 # Largest k * d for which the distance arithmetic is unrolled.
 UNROLL_LIMIT = 2_048
 # Longest vectors a fit caches as separate double columns.
@@ -42,17 +44,23 @@ def collect_centroids(centroids: DataFrame, cluster: str = "cluster",
                       centroid: str = "centroid") -> Centroids:
     """Bring a (small) centroid table to the driver, checked for size and shape.
 
-    Fails on a repeated cluster id or on vectors of different lengths.
+    At most ``MAX_CENTROID_ROWS + 1`` rows are ever fetched, so an oversized
+    table fails instead of flooding the driver. Fails on a repeated cluster id
+    or on vectors of different lengths.
     """
-    size = centroids.agg(F.count(F.lit(1)).alias("k"),
-                         F.max(F.size(centroid)).alias("d")).first()
-    k, d = int(size["k"]), int(size["d"] or 0)
-    if k == 0:
+    rows = centroids.select(F.col(cluster).cast("int"), F.col(centroid)) \
+        .limit(MAX_CENTROID_ROWS + 1).collect()
+    return _checked_centroids(rows)
+
+
+def _checked_centroids(rows: Sequence) -> Centroids:
+    if not rows:
         raise ValueError("no centroids given")
-    if k * max(d, 1) > MAX_CENTROID_VALUES:
-        raise ValueError(f"{k} centroids of {d} coordinates exceed the literal limit")
-    rows = centroids.select(F.col(cluster).cast("int"), F.col(centroid)).collect()
+    if len(rows) > MAX_CENTROID_ROWS:
+        raise ValueError(f"more than {MAX_CENTROID_ROWS} centroids")
     out: Centroids = sorted((int(r[0]), [float(x) for x in r[1]]) for r in rows)
+    if len(out) * len(out[0][1]) > MAX_CENTROID_VALUES:
+        raise ValueError(f"{len(out)} centroids exceed the literal limit")
     ids = [c for c, _ in out]
     if len(set(ids)) != len(ids):
         raise ValueError("centroid ids repeat")
@@ -62,6 +70,21 @@ def collect_centroids(centroids: DataFrame, cluster: str = "cluster",
     return out
 
 
+def collect_centroid_sets(sets: DataFrame, set_ids: Sequence[int], by: str = "set_id",
+                          cluster: str = "cluster", centroid: str = "centroid") -> dict[int, Centroids]:
+    """Several centroid sets in one bounded fetch, each checked as by :func:`collect_centroids`."""
+    wanted = [int(s) for s in set_ids]
+    rows = sets.where(F.col(by).isin(wanted)).select(
+        F.col(by).cast("bigint"), F.col(cluster).cast("int"), F.col(centroid)) \
+        .limit(MAX_CENTROID_ROWS + 1).collect()
+    if len(rows) > MAX_CENTROID_ROWS:
+        raise ValueError(f"more than {MAX_CENTROID_ROWS} centroids")
+    grouped: dict[int, list] = {s: [] for s in wanted}
+    for r in rows:
+        grouped[int(r[0])].append((r[1], r[2]))
+    return {s: _checked_centroids(grouped[s]) for s in wanted}
+
+
 def dims_of(cents: Centroids) -> int:
     return len(cents[0][1])
 

@@ -34,6 +34,11 @@ def centroid_set(spark: SparkSession, root: str, set_id: int) -> K.Centroids:
     return K.collect_centroids(sets)
 
 
+def centroid_sets(spark: SparkSession, root: str, set_ids: Sequence[int]) -> dict[int, K.Centroids]:
+    """Several starting sets, fetched together and checked."""
+    return K.collect_centroid_sets(load_centroid_sets(spark, root), set_ids)
+
+
 def _points(spark: SparkSession, root: str) -> DataFrame:
     return K.non_empty(load_points(spark, root))
 
@@ -143,7 +148,7 @@ def points_variation_trace(spark: SparkSession, root: str, set_id: int = 1,
 def points_centroid_drift(spark: SparkSession, root: str,
                           set_ids: Sequence[int] = (1, 2, 3, 4, 5, 6)) -> DataFrame:
     """How far each centroid of several sets moves in one step; one pass for all sets."""
-    sets = {int(s): centroid_set(spark, root, s) for s in set_ids}
+    sets = centroid_sets(spark, root, set_ids)
     d = {K.dims_of(c) for c in sets.values()}
     if len(d) != 1:
         raise ValueError("centroid sets differ in vector length")
@@ -192,7 +197,7 @@ def points_cluster_label_contingency(spark: SparkSession, root: str, set_id: int
 def points_kmeans_k_sweep(spark: SparkSession, root: str, set_ids: Sequence[int] = (1, 2, 3),
                           iterations: int = ITERATIONS) -> DataFrame:
     """Final variation of fits from sets of different k, advanced together."""
-    starts = {int(s): centroid_set(spark, root, s) for s in set_ids}
+    starts = centroid_sets(spark, root, set_ids)
     states = K.fit_many(_points(spark, root), starts, iterations)
     rows = [(s, len(starts[s]), sum(1 for n, _ in st.last_counts.values() if n > 0),
              st.history[-1][1]) for s, st in states.items()]
