@@ -74,7 +74,7 @@ def equal_width_bin(value: Column, lo: Column, width: Column) -> Column:
     """Equal-width bin measured from ``lo``; a zero width puts every value in bin 0.
 
     The maximum may land in bin ``bins`` (one past the last) when the width
-    rounds down, which callers keep or fold as their contract says.
+    rounds down; callers keep that bin or fold it into the last one.
     """
     return (
         F.when(value.isNull(), F.lit(None).cast("int"))
