@@ -351,6 +351,11 @@ def variation_trace(spark, state: FitState) -> DataFrame:
     return hist.select("iteration", "variation", (F.col("variation") - prev).alias("delta"))
 
 
+def draw_priority(seed: Column, point_id: Column) -> Column:
+    """Pseudo-random priority of a point under a seed; the k lowest form the draw."""
+    return F.xxhash64(seed, point_id)
+
+
 def sample_centroids(points: DataFrame, k: int = 3, seed: int = 0, id_col: str = "point_id",
                      vector: str = "features", oversample: float = 8.0) -> DataFrame:
     """Draw exactly ``k`` distinct points as starting centroids: cluster, id, centroid.
@@ -367,7 +372,7 @@ def sample_centroids(points: DataFrame, k: int = 3, seed: int = 0, id_col: str =
     checkpoint_root(points.sparkSession)
     cand = non_empty(points, vector).select(
         F.col(id_col).alias("_id"), F.col(vector).alias("_c"),
-        F.xxhash64(F.lit(int(seed)), F.col(id_col)).alias("_h"))
+        draw_priority(F.lit(int(seed)), F.col(id_col)).alias("_h"))
     total = cand.count()
     frac = min(1.0, oversample * k / max(total, 1))
     while True:

@@ -133,3 +133,19 @@ def test_chained_steps_resume_after_stop(spark, scratch):
     resumed = sorted(tuple(r) for r in chained_kmeans(pts, start, 5, f"{scratch}/resumed").collect())
     assert resumed == full
     assert [r for r in full if r[0] == 1] and {r[0] for r in full} == {1, 2, 3, 4, 5}
+
+
+def test_draw_gives_every_subset_equal_chance(spark):
+    from pyspark.sql import Window
+    seeds = spark.range(2000).withColumnRenamed("id", "seed")
+    ids = spark.range(5).withColumnRenamed("id", "point_id")
+    ranked = seeds.crossJoin(ids).withColumn(
+        "r", F.row_number().over(Window.partitionBy("seed").orderBy(
+            K.draw_priority(F.col("seed"), F.col("point_id")), "point_id")))
+    picks = ranked.where("r <= 2").groupBy("seed").agg(
+        F.array_sort(F.collect_list("point_id")).alias("s")).groupBy("s").count().collect()
+    counts = [r["count"] for r in picks]
+    assert len(counts) == 10
+    chi2 = sum((c - 200) ** 2 / 200 for c in counts)
+    assert chi2 < 30  # 9 degrees of freedom
+
