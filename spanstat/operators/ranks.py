@@ -89,18 +89,34 @@ def values_at_ranks(values: DataFrame, targets: DataFrame, keys: Sequence[str] =
     return out
 
 
+def _intervals(targets: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct (key, interval) pairs: ranks sharing an interval read the data once."""
+    return targets.select(*keys, "lo", "hi", "below").dropDuplicates([*keys, "lo", "hi", "below"])
+
+
+def _back_to_targets(targets: DataFrame, per_interval: DataFrame, keys: list[str]) -> DataFrame:
+    """Attach per-interval results to every target rank of that interval."""
+    renamed = per_interval.withColumnsRenamed(
+        {c: f"_i_{c}" for c in [*keys, "lo", "hi", "below"]})
+    cond = [targets[k].eqNullSafe(F.col(f"_i_{k}")) for k in keys] + [
+        targets[c] == F.col(f"_i_{c}") for c in ("lo", "hi", "below")]
+    return targets.join(renamed, cond).drop(*[f"_i_{c}" for c in [*keys, "lo", "hi", "below"]])
+
+
 def _narrow(values: DataFrame, wide: DataFrame, keys: list[str], fanout: int) -> DataFrame:
     """One pass: move each wide target's interval to the bucket holding its rank."""
-    joined = _join_on_keys(values, wide, keys).where(
+    intervals = _intervals(wide, keys)
+    joined = _join_on_keys(values, intervals, keys).where(
         (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
     # Halves keep (hi - lo) finite even for ranges near the double limits.
     scaled = (F.col("_v") * 0.5 - F.col("lo") * 0.5) / (F.col("hi") * 0.5 - F.col("lo") * 0.5)
     bucket = F.least(F.floor(scaled * fanout), F.lit(fanout - 1)).cast("int")
-    counts = joined.groupBy(*keys, "rank", "below", bucket.alias("bucket")).agg(
+    counts = joined.groupBy(*keys, "lo", "hi", "below", bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("c"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax"))
+    per_target = _back_to_targets(wide.select(*keys, "rank", "lo", "hi", "below"), counts, keys)
     w = Window.partitionBy(*keys, "rank").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("cum", F.sum("c").over(w))
+    cum = per_target.withColumn("cum", F.sum("c").over(w))
     hit = cum.where((F.col("below") + F.col("cum") - F.col("c") <= F.col("rank"))
                     & (F.col("rank") < F.col("below") + F.col("cum")))
     return hit.select(
@@ -112,11 +128,13 @@ def _narrow(values: DataFrame, wide: DataFrame, keys: list[str], fanout: int) ->
 
 def _sort_small(values: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
     """Resolve targets whose interval holds a bounded number of values by sorting them."""
-    joined = _join_on_keys(values, small, keys).where(
+    intervals = _intervals(small, keys)
+    joined = _join_on_keys(values, intervals, keys).where(
         (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-    gathered = joined.groupBy(*keys, "rank", "below").agg(
+    gathered = joined.groupBy(*keys, "lo", "hi", "below").agg(
         F.array_sort(F.collect_list("_v")).alias("vs"))
-    return gathered.select(
+    per_target = _back_to_targets(small.select(*keys, "rank", "lo", "hi", "below"), gathered, keys)
+    return per_target.select(
         *keys, "rank",
         F.element_at("vs", (F.col("rank") - F.col("below") + 1).cast("int")).alias("value"))
 
