@@ -357,7 +357,8 @@ def draw_priority(seed: Column, point_id: Column) -> Column:
 
 
 def sample_centroids(points: DataFrame, k: int = 3, seed: int = 0, id_col: str = "point_id",
-                     vector: str = "features", oversample: float = 8.0) -> DataFrame:
+                     vector: str = "features", oversample: float = 8.0,
+                     total: int | None = None) -> DataFrame:
     """Draw exactly ``k`` distinct points as starting centroids: cluster, id, centroid.
 
     Every distinct id gets a priority ``xxhash64(seed, id)``; the draw is the k
@@ -366,6 +367,8 @@ def sample_centroids(points: DataFrame, k: int = 3, seed: int = 0, id_col: str =
     ids whose priority falls under a threshold expected to admit a few times k
     of them; the threshold widens until at least k distinct ids pass, so the
     result is exactly the k lowest overall. Fails if there are fewer than k ids.
+    ``total`` (the number of candidate rows, if already known) only sizes the
+    first threshold.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -373,7 +376,8 @@ def sample_centroids(points: DataFrame, k: int = 3, seed: int = 0, id_col: str =
     cand = non_empty(points, vector).select(
         F.col(id_col).alias("_id"), F.col(vector).alias("_c"),
         draw_priority(F.lit(int(seed)), F.col(id_col)).alias("_h"))
-    total = cand.count()
+    if total is None:
+        total = cand.count()
     frac = min(1.0, oversample * k / max(total, 1))
     while True:
         limit = -(2 ** 63) + int(frac * (2 ** 64))

@@ -209,9 +209,10 @@ def points_kmeans_multi_start(spark: SparkSession, root: str, k: int = 3,
                               iterations: int = ITERATIONS) -> DataFrame:
     """Fits from several seeded draws; the lowest final variation is marked best."""
     points = load_points(spark, root)
+    total = K.non_empty(points).count()
     draws = {}
     for seed in seeds:
-        rows = K.sample_centroids(points, k, seed).orderBy("cluster").collect()
+        rows = K.sample_centroids(points, k, seed, total=total).orderBy("cluster").collect()
         draws[int(seed)] = ([int(r["point_id"]) for r in rows],
                             K.centroids_from_rows([(r["cluster"], r["centroid"]) for r in rows]))
     states = K.fit_many(K.non_empty(points), {s: c for s, (_, c) in draws.items()}, iterations)
