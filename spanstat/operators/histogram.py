@@ -34,14 +34,16 @@ def _check_bins(bins: int) -> None:
         raise ValueError("bins must be at least 1")
 
 
-def value_ranges(df: DataFrame, col: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
+def value_ranges(df: DataFrame, col: str, bins: int, by: Sequence[str] = (),
+                 extra: Sequence[Column] = ()) -> DataFrame:
     """Per group (or one row): n, lo, hi and width = (hi - lo) / bins.
 
     Non-finite values fail the job here, so every histogram operator checks them
-    even when it only needs the range.
+    even when it only needs the range. ``extra`` adds aggregates computed in
+    the same pass.
     """
     v = require_finite(F.col(col))
-    aggs = [F.count(v).alias("_n"), F.min(v).alias("_lo"), F.max(v).alias("_hi")]
+    aggs = [F.count(v).alias("_n"), F.min(v).alias("_lo"), F.max(v).alias("_hi"), *extra]
     rng = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     return rng.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
 
@@ -69,10 +71,15 @@ def assign_bins(df: DataFrame, col: str = "value", bins: int = 10,
     ).drop("_n", "_lo", "_hi", "_w")
 
 
-def _binned_counts(df: DataFrame, col: str, bins: int,
-                   keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Per group and non-empty bin counts, and the per-group ranges they used."""
-    rng = value_ranges(df, col, bins, keys)
+def _binned_counts(df: DataFrame, col: str, bins: int, keys: list[str],
+                   rng: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Per group and non-empty bin counts, and the per-group ranges they used.
+
+    ``rng`` may carry ranges already computed (with further columns) so callers
+    that also need other statistics scan the data once for both.
+    """
+    if rng is None:
+        rng = value_ranges(df, col, bins, keys)
     values = df.select(*keys, F.col(col).alias("_v")).where(F.col("_v").isNotNull())
     joined = _attach_ranges(values, rng, keys)
     counted = joined.groupBy(
@@ -170,11 +177,31 @@ def histogram_median(df: DataFrame, col: str = "value", bins: int = 10,
     return _median_estimate(counted, rng, keys, bins).drop("width")
 
 
-def histogram_median_with_width(df: DataFrame, col: str = "value", bins: int = 10) -> DataFrame:
-    """As :func:`histogram_median`, also returning the bin width."""
+def histogram_median_with_width(df: DataFrame, col: str = "value", bins: int = 10,
+                                rng: DataFrame | None = None) -> DataFrame:
+    """As :func:`histogram_median`, also returning the bin width.
+
+    ``rng`` may be a range row from :func:`value_ranges` computed with extra
+    aggregates, which are then kept beside the estimate.
+    """
     _check_bins(bins)
-    counted, rng = _binned_counts(df, col, bins, [])
-    return _median_estimate(counted, rng, [], bins)
+    counted, rng = _binned_counts(df, col, bins, [], rng)
+    extra = [c for c in rng.columns if not c.startswith("_")]
+    est = _median_estimate(counted, rng, [], bins)
+    if not extra:
+        return est
+    return est.crossJoin(rng.select(*extra))
+
+
+def binned_counts(df: DataFrame, col: str, bins: int, rng: DataFrame) -> DataFrame:
+    """Non-empty bin counts with every column of the one-row ``rng`` carried along."""
+    _check_bins(bins)
+    values = df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
+    joined = values.crossJoin(F.broadcast(rng))
+    carried = [c for c in rng.columns]
+    return joined.groupBy(
+        equal_width_bin(F.col("_v"), F.col("_lo"), F.col("_w")).alias("bin"), *carried
+    ).agg(F.count(F.lit(1)).alias("n"))
 
 
 def fixed_bin(value: Column, lo: float, width: float) -> Column:

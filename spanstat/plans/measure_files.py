@@ -46,7 +46,7 @@ def measure_files_summary(spark: SparkSession, root: str) -> DataFrame:
     return summary_of(parsed_measurements(spark, root))
 
 
-# Reference SQL: parsing as the contract states, on well-formed input.
+# Reference SQL: the same parsing of well-formed lines.
 _PARSED_SQL = """
 WITH m AS (
   SELECT file, line_no, split_part(line, chr(9), 1) AS reading_id,
@@ -104,13 +104,22 @@ def measure_files_timed_summary(spark: SparkSession, root: str, workers: int | N
                          log_dir or job_folder(spark, "timing-log"), workers)
 
 
+def _range_and_stats(values: DataFrame) -> DataFrame:
+    """One pass: the histogram range together with mean, population std, min and max."""
+    v = F.col("value")
+    return H.value_ranges(values, "value", BINS, extra=[
+        F.avg(v).alias("mean"), F.stddev_pop(v).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max")])
+
+
 def measure_files_histogram(spark: SparkSession, root: str) -> DataFrame:
-    """Ten-bin histogram with edges, and the whole-input statistics on every row."""
+    """Ten-bin histogram with edges, and the whole-input statistics on every row.
+
+    Two passes over the text: range and statistics together, then the bins.
+    """
     values = parsed_measurements(spark, root).select("value")
-    counts = H.histogram(values, "value", BINS)
-    rng = H.value_ranges(values, "value", BINS)
-    stats = summary_of(values).drop("n")
-    return counts.crossJoin(F.broadcast(rng)).crossJoin(F.broadcast(stats)).select(
+    counts = H.binned_counts(values, "value", BINS, _range_and_stats(values))
+    return counts.select(
         "bin", "n",
         (F.col("_lo") + F.col("bin") * F.col("_w")).alias("edge_lo"),
         (F.col("_lo") + (F.col("bin") + 1) * F.col("_w")).alias("edge_hi"),
@@ -118,12 +127,17 @@ def measure_files_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def measure_files_median_estimate(spark: SparkSession, root: str) -> DataFrame:
-    """Summary statistics with the histogram median estimate."""
+    """Summary statistics with the histogram median estimate.
+
+    Two passes over the text: the one-row range and statistics are computed
+    first and reused as a local table by the binning pass and the estimate.
+    """
     values = parsed_measurements(spark, root).select("value")
-    est = H.histogram_median(values, "value", BINS)
-    stats = summary_of(values)
-    return stats.join(est.drop("n"), F.lit(True), "left").select(
-        "n", "mean", "std", "min", "max", F.col("estimate").alias("median_estimate"))
+    ranged = _range_and_stats(values)
+    rng = spark.createDataFrame([ranged.first()], ranged.schema)
+    est = H.histogram_median_with_width(values, "value", BINS, rng)
+    return est.select("n", "mean", "std", "min", "max",
+                      F.col("estimate").alias("median_estimate"))
 
 
 def measure_files_exact_median(spark: SparkSession, root: str) -> DataFrame:

@@ -119,3 +119,20 @@ def test_cluster_stats_keeps_empty_cluster(spark, root):
 def test_amdahl_fit_rows(spark, root):
     rows = timing.run_logs_amdahl_fit(spark, root).collect()
     assert rows and all(0.0 <= r["serial"] <= 1.0 and r["rmse"] >= 0 for r in rows)
+
+
+def test_measurement_jobs_agree_with_operators(spark, root):
+    from spanstat.operators import histogram as H
+    values = measure_files.parsed_measurements(spark, root).select("value")
+    stats = measure_files.summary_of(values).first()
+    hist = {r["bin"]: r for r in measure_files.measure_files_histogram(spark, root).collect()}
+    assert {b: r["n"] for b, r in hist.items()} == {
+        r["bin"]: r["n"] for r in H.histogram(values).collect()}
+    edges = {r["edge"]: r["boundary"] for r in H.histogram_edges(values).collect()}
+    for b, r in hist.items():
+        assert r["edge_lo"] == pytest.approx(edges[b])
+        assert (r["mean"], r["std"], r["min"], r["max"]) == pytest.approx(
+            (stats["mean"], stats["std"], stats["min"], stats["max"]))
+    est = measure_files.measure_files_median_estimate(spark, root).first()
+    assert est["n"] == stats["n"]
+    assert est["median_estimate"] == pytest.approx(H.histogram_median(values).first()["estimate"])
