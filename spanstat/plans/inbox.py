@@ -15,7 +15,7 @@ joins it by shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanstat.operators import stats as S
@@ -42,6 +42,35 @@ def latest_copies(lines: DataFrame) -> DataFrame:
     return lines.join(latest_arrivals(lines), ["file", "arrived_at"], "left_semi")
 
 
+# Reference SQL fragment: each inbox line with its defect (null when well-formed)
+# and parsed value, in DuckDB.
+_CLASSIFIED_SQL = r"""
+WITH s AS (
+  SELECT file, line_no, arrived_at, line, string_split(line, chr(9)) AS f
+  FROM inbox_lines
+),
+t AS (
+  SELECT *, trim(CASE WHEN len(f) = 3 THEN f[3] END,
+                 ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS v
+  FROM s
+),
+c AS (
+  SELECT file, line_no, arrived_at, line,
+         CASE WHEN len(f) <> 3 THEN 'wrong_field_count'
+              WHEN v = '' THEN 'empty_value'
+              WHEN NOT regexp_full_match(v, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                THEN 'bad_number'
+              WHEN NOT isfinite(TRY_CAST(v AS DOUBLE)) THEN 'bad_number'
+         END AS defect,
+         CASE WHEN len(f) = 3 THEN f[2] END AS group_id,
+         TRY_CAST(v AS DOUBLE) AS value
+  FROM t
+),
+latest AS (SELECT file, max(arrived_at) AS arrived_at FROM inbox_lines GROUP BY file),
+k AS (SELECT c.* FROM c JOIN latest USING (file, arrived_at))
+"""
+
+
 def inbox_line_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered copy (file, arrived_at): line counts by defect."""
     c = T.classify_measurements(load_inbox_lines(spark, root))
@@ -52,20 +81,75 @@ def inbox_line_profile(spark: SparkSession, root: str) -> DataFrame:
         *[F.count(F.when(d == name, 1)).alias(name) for name in T.DEFECTS])
 
 
+LINE_PROFILE_SQL = _CLASSIFIED_SQL + """
+SELECT file, arrived_at, count(*) AS lines,
+       count(*) FILTER (WHERE defect IS NULL) AS good,
+       count(*) FILTER (WHERE defect = 'wrong_field_count') AS wrong_field_count,
+       count(*) FILTER (WHERE defect = 'empty_value') AS empty_value,
+       count(*) FILTER (WHERE defect = 'bad_number') AS bad_number
+FROM c GROUP BY file, arrived_at
+"""
+
+
 def daily_stats(lines: DataFrame) -> DataFrame:
-    """Per logical day of the kept copies: files, late files and value statistics."""
-    latest = latest_arrivals(lines)
-    kept = lines.join(latest, ["file", "arrived_at"], "left_semi")
-    parsed = T.classify_measurements(kept).withColumn("day", file_day(F.col("file")))
-    files = latest.withColumn("day", file_day(F.col("file")))
-    per_day_files = files.groupBy("day").agg(
+    """Per logical day of the kept copies: files, late files and value statistics.
+
+    One pass over the lines: totals per delivered copy (partial aggregation),
+    then only tables of one row per copy, file and day.
+    """
+    return daily_from_file_totals(merge_copies(copy_totals(lines)))
+
+
+def copy_totals(lines: DataFrame) -> DataFrame:
+    """Per (file, arrived_at) totals of one batch of lines."""
+    c = T.classify_measurements(lines)
+    v = F.col("value")
+    return c.groupBy("file", "arrived_at").agg(
+        F.count(v).alias("n"), F.count("defect").alias("bad"),
+        F.sum(v).alias("total"), F.sum(v * v).alias("total_sq"),
+        F.min(v).alias("lo"), F.max(v).alias("hi"),
+        F.avg(v).alias("mean"), (F.var_pop(v) * F.count(v)).alias("m2"))
+
+
+def merge_copies(parts: DataFrame) -> DataFrame:
+    """Merge totals rows of the same copy, then keep each file's latest copy."""
+    key = Window.partitionBy("file", "arrived_at")
+    n_all = F.sum("n").over(key)
+    mean_all = F.sum(F.col("n") * F.col("mean")).over(key) / n_all
+    with_mean = parts.withColumn("_mean_all", mean_all)
+    dev = F.when(F.col("n") > 0, F.col("m2") + F.col("n") * (F.col("mean") - F.col("_mean_all"))
+                 * (F.col("mean") - F.col("_mean_all"))).otherwise(F.lit(0.0))
+    merged = with_mean.groupBy("file", "arrived_at").agg(
+        F.sum("n").alias("n"), F.sum("bad").alias("bad"),
+        F.sum("total").alias("total"), F.sum("total_sq").alias("total_sq"),
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"),
+        F.first("_mean_all", ignorenulls=True).alias("mean"),
+        F.when(F.sum("n") > 0, F.sum(dev)).alias("m2"))
+    newest = F.max("arrived_at").over(Window.partitionBy("file"))
+    return merged.withColumn("_newest", newest).where(
+        F.col("arrived_at") == F.col("_newest")).drop("_newest")
+
+
+def daily_from_file_totals(files: DataFrame) -> DataFrame:
+    """Per logical day: files, late files and value statistics from per-file totals."""
+    f = files.withColumn("day", file_day(F.col("file")))
+    day = Window.partitionBy("day")
+    day_n = F.sum("n").over(day)
+    day_mean = F.sum(F.when(F.col("n") > 0, F.col("n") * F.col("mean"))).over(day) / day_n
+    f = f.withColumn("_dm", day_mean)
+    dev = F.when(F.col("n") > 0, F.col("m2") + F.col("n") * (F.col("mean") - F.col("_dm"))
+                 * (F.col("mean") - F.col("_dm")))
+    return f.groupBy("day").agg(
         F.count(F.lit(1)).alias("files"),
         F.count(F.when(F.col("arrived_at") >= F.date_add("day", 1).cast("timestamp_ntz"), 1))
-        .alias("late_files"))
-    values = parsed.groupBy("day").agg(*S.stats_columns(F.col("value")))
-    return per_day_files.join(values, "day", "left").select(
-        "day", "files", "late_files", F.coalesce("n", F.lit(0)).alias("n"),
-        "mean", "std", "min", "max")
+        .alias("late_files"),
+        F.sum("n").alias("n"),
+        F.first("_dm", ignorenulls=True).alias("mean"),
+        F.sqrt(F.sum(dev) / F.sum("n")).alias("std"),
+        F.min("lo").alias("min"), F.max("hi").alias("max"),
+    ).select("day", "files", "late_files", "n",
+             F.when(F.col("n") > 0, F.col("mean")).alias("mean"),
+             F.when(F.col("n") > 0, F.col("std")).alias("std"), "min", "max")
 
 
 def inbox_daily_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -73,6 +157,29 @@ def inbox_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     return daily_stats(load_inbox_lines(spark, root))
 
 
+DAILY_STATS_SQL = _CLASSIFIED_SQL + """,
+d AS (
+  SELECT file, arrived_at, CAST(strptime(regexp_extract(file, 'inbox-([0-9]{8})', 1), '%Y%m%d') AS DATE) AS day
+  FROM latest
+),
+df AS (
+  SELECT day, count(*) AS files,
+         count(*) FILTER (WHERE arrived_at >= CAST(day + INTERVAL 1 DAY AS TIMESTAMP)) AS late_files
+  FROM d GROUP BY day
+),
+dv AS (
+  SELECT d.day, count(k.value) FILTER (WHERE k.defect IS NULL) AS n,
+         avg(k.value) FILTER (WHERE k.defect IS NULL) AS mean,
+         stddev_pop(k.value) FILTER (WHERE k.defect IS NULL) AS std,
+         min(k.value) FILTER (WHERE k.defect IS NULL) AS min,
+         max(k.value) FILTER (WHERE k.defect IS NULL) AS max
+  FROM k JOIN d USING (file) GROUP BY d.day
+)
+SELECT df.day, df.files, df.late_files, coalesce(dv.n, 0) AS n, dv.mean, dv.std, dv.min, dv.max
+FROM df LEFT JOIN dv USING (day)
+"""
+
+
 def inbox_group_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per group (second field as written) statistics of well-formed kept lines."""
     kept = T.classify_measurements(latest_copies(load_inbox_lines(spark, root)))
@@ -80,6 +187,13 @@ def inbox_group_stats(spark: SparkSession, root: str) -> DataFrame:
     return S.group_stats(good, "group_id", "value")
 
 
+GROUP_STATS_SQL = _CLASSIFIED_SQL + """
+SELECT group_id, count(value) AS n, avg(value) AS mean, stddev_pop(value) AS std,
+       min(value) AS min, max(value) AS max
+FROM k WHERE defect IS NULL GROUP BY group_id
+"""
+
+
 def ingest_measurements(lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Load arriving lines into a typed table and a quarantine, file by file.
 

@@ -16,11 +16,10 @@ restarts never count a line twice. The table has one row per file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanstat.plans.inbox import file_day
-from spanstat.sources import text as T
+from spanstat.plans.inbox import copy_totals, daily_from_file_totals, merge_copies
 from spanstat.streaming.aggregates import read_stream
 
 FILE_TOTALS_SCHEMA = ("file string, arrived_at timestamp_ntz, n bigint, bad bigint, "
@@ -28,36 +27,6 @@ FILE_TOTALS_SCHEMA = ("file string, arrived_at timestamp_ntz, n bigint, bad bigi
                       "mean double, m2 double")
 
 
-def copy_totals(lines: DataFrame) -> DataFrame:
-    """Per (file, arrived_at) totals of one batch of lines."""
-    c = T.classify_measurements(lines)
-    v = F.col("value")
-    return c.groupBy("file", "arrived_at").agg(
-        F.count(v).alias("n"), F.count("defect").alias("bad"),
-        F.sum(v).alias("total"), F.sum(v * v).alias("total_sq"),
-        F.min(v).alias("lo"), F.max(v).alias("hi"),
-        F.avg(v).alias("mean"), (F.var_pop(v) * F.count(v)).alias("m2"))
-
-
-def merge_copies(parts: DataFrame) -> DataFrame:
-    """Merge totals rows of the same copy, then keep each file's latest copy."""
-    key = Window.partitionBy("file", "arrived_at")
-    n_all = F.sum("n").over(key)
-    mean_all = F.sum(F.col("n") * F.col("mean")).over(key) / n_all
-    with_mean = parts.withColumn("_mean_all", mean_all)
-    dev = F.when(F.col("n") > 0, F.col("m2") + F.col("n") * (F.col("mean") - F.col("_mean_all"))
-                 * (F.col("mean") - F.col("_mean_all"))).otherwise(F.lit(0.0))
-    merged = with_mean.groupBy("file", "arrived_at").agg(
-        F.sum("n").alias("n"), F.sum("bad").alias("bad"),
-        F.sum("total").alias("total"), F.sum("total_sq").alias("total_sq"),
-        F.min("lo").alias("lo"), F.max("hi").alias("hi"),
-        F.first("_mean_all", ignorenulls=True).alias("mean"),
-        F.when(F.sum("n") > 0, F.sum(dev)).alias("m2"))
-    newest = F.max("arrived_at").over(Window.partitionBy("file"))
-    return merged.withColumn("_newest", newest).where(
-        F.col("arrived_at") == F.col("_newest")).drop("_newest")
-
-
 def _previous_version(spark: SparkSession, files_path: str, batch_id: int) -> DataFrame:
     empty = spark.createDataFrame([], FILE_TOTALS_SCHEMA)
     try:
@@ -97,28 +66,6 @@ def incremental_file_totals(spark: SparkSession, path: str, out: str,
         "file", "arrived_at", "n", "bad", "total", "total_sq", "lo", "hi")
 
 
-def daily_from_file_totals(files: DataFrame) -> DataFrame:
-    """Per logical day: files, late files and value statistics from per-file totals."""
-    f = files.withColumn("day", file_day(F.col("file")))
-    day = Window.partitionBy("day")
-    day_n = F.sum("n").over(day)
-    day_mean = F.sum(F.when(F.col("n") > 0, F.col("n") * F.col("mean"))).over(day) / day_n
-    f = f.withColumn("_dm", day_mean)
-    dev = F.when(F.col("n") > 0, F.col("m2") + F.col("n") * (F.col("mean") - F.col("_dm"))
-                 * (F.col("mean") - F.col("_dm")))
-    return f.groupBy("day").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.count(F.when(F.col("arrived_at") >= F.date_add("day", 1).cast("timestamp_ntz"), 1))
-        .alias("late_files"),
-        F.sum("n").alias("n"),
-        F.first("_dm", ignorenulls=True).alias("mean"),
-        F.sqrt(F.sum(dev) / F.sum("n")).alias("std"),
-        F.min("lo").alias("min"), F.max("hi").alias("max"),
-    ).select("day", "files", "late_files", "n",
-             F.when(F.col("n") > 0, F.col("mean")).alias("mean"),
-             F.when(F.col("n") > 0, F.col("std")).alias("std"), "min", "max")
-
-
 def streaming_daily_stats(spark: SparkSession, path: str, out: str,
                           max_files: int | None = None) -> DataFrame:
     """Daily statistics kept current by the per-file totals stream."""

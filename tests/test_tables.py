@@ -35,6 +35,9 @@ WITH_SQL = [
     (measure_files.measure_files_group_summary, measure_files.GROUP_SUMMARY_SQL),
     (measure_files.measure_files_file_summary, measure_files.FILE_SUMMARY_SQL),
     (measure_files.measure_files_file_totals, measure_files.FILE_TOTALS_SQL),
+    (inbox.inbox_line_profile, inbox.LINE_PROFILE_SQL),
+    (inbox.inbox_daily_stats, inbox.DAILY_STATS_SQL),
+    (inbox.inbox_group_stats, inbox.GROUP_STATS_SQL),
     (points.points_assign_clusters, points.ASSIGN_CLUSTERS_SQL),
     (points.points_update_centroids, points.UPDATE_CENTROIDS_SQL),
     (timing.run_logs_read, timing.READ_SQL),
