@@ -56,6 +56,8 @@ WITH m AS (
 )
 """
 
+READ_SQL = _PARSED_SQL + "SELECT file, line_no, reading_id, group_id, value FROM m"
+
 SUMMARY_SQL = _PARSED_SQL + """
 SELECT count(value) AS n, avg(value) AS mean, stddev_pop(value) AS std,
        min(value) AS min, max(value) AS max FROM m

@@ -62,6 +62,61 @@ def points_assign_clusters(spark: SparkSession, root: str, set_id: int = 1) -> D
         "point_id", "cluster", "sq_dist", "dist")
 
 
+def _nearest_sql(set_id: int) -> str:
+    """DuckDB CTEs: points (numbered rows), the set's centroids and each point's
+    nearest centroid ``a`` (ties to the lowest id)."""
+    return f"""
+WITH p AS (SELECT row_number() OVER () AS rid, point_id, features, label
+           FROM points WHERE len(features) > 0),
+c AS (SELECT cluster, centroid FROM centroid_sets WHERE set_id = {int(set_id)}),
+d AS (
+  SELECT p.rid, p.point_id, p.features, p.label, c.cluster,
+         list_sum(list_transform(range(1, len(p.features) + 1),
+                  lambda i: (p.features[i] - c.centroid[i]) * (p.features[i] - c.centroid[i]))) AS sq
+  FROM p, c
+),
+a AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY rid ORDER BY sq, cluster) = 1)
+"""
+
+
+COORDINATE_STATS_SQL = """
+SELECT CAST(i - 1 AS INTEGER) AS dim, count(x) AS n, avg(x) AS mean, stddev_pop(x) AS std,
+       min(x) AS min, max(x) AS max
+FROM (SELECT unnest(features) AS x, generate_subscripts(features, 1) AS i
+      FROM points WHERE len(features) > 0)
+GROUP BY i
+"""
+
+SPLIT_COORDINATES_SQL = """
+SELECT point_id, label, features[1] AS x, features[2] AS y FROM points
+"""
+
+CLUSTER_SCATTER_SQL = _nearest_sql(1) + """
+SELECT point_id, features[1] AS x, features[2] AS y, cluster FROM a
+"""
+
+TOTAL_VARIATION_SQL = _nearest_sql(1) + """
+SELECT count(*) AS n, coalesce(sum(sq), 0.0) AS variation FROM a
+"""
+
+CLUSTER_STATS_SQL = _nearest_sql(4) + """
+SELECT c.cluster, count(a.rid) AS n, coalesce(sum(a.sq), 0.0) AS variation
+FROM c LEFT JOIN a USING (cluster) GROUP BY c.cluster
+"""
+
+# The sample tables are two-dimensional, which the mean vectors below assume.
+KMEANS_STEP_SQL = _nearest_sql(1) + """
+SELECT cluster, count(*) AS n, [avg(features[1]), avg(features[2])] AS centroid
+FROM a GROUP BY cluster
+"""
+
+CLUSTER_SUMMARY_SQL = _nearest_sql(1) + """
+SELECT c.cluster, count(a.rid) AS n, coalesce(sum(a.sq), 0.0) AS variation,
+       avg(sqrt(a.sq)) AS mean_dist, max(sqrt(a.sq)) AS max_dist,
+       CASE WHEN count(a.rid) > 0 THEN [avg(a.features[1]), avg(a.features[2])] END AS new_centroid
+FROM c LEFT JOIN a USING (cluster) GROUP BY c.cluster
+"""
+
 ASSIGN_CLUSTERS_SQL = """
 WITH p AS (SELECT row_number() OVER () AS rid, point_id, features
            FROM points WHERE len(features) > 0),

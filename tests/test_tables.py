@@ -38,6 +38,14 @@ WITH_SQL = [
     (inbox.inbox_line_profile, inbox.LINE_PROFILE_SQL),
     (inbox.inbox_daily_stats, inbox.DAILY_STATS_SQL),
     (inbox.inbox_group_stats, inbox.GROUP_STATS_SQL),
+    (measure_files.measure_files_read, measure_files.READ_SQL),
+    (points.points_coordinate_stats, points.COORDINATE_STATS_SQL),
+    (points.points_split_coordinates, points.SPLIT_COORDINATES_SQL),
+    (points.points_cluster_scatter, points.CLUSTER_SCATTER_SQL),
+    (points.points_total_variation, points.TOTAL_VARIATION_SQL),
+    (points.points_cluster_stats, points.CLUSTER_STATS_SQL),
+    (points.points_kmeans_step, points.KMEANS_STEP_SQL),
+    (points.points_cluster_summary, points.CLUSTER_SUMMARY_SQL),
     (points.points_assign_clusters, points.ASSIGN_CLUSTERS_SQL),
     (points.points_update_centroids, points.UPDATE_CENTROIDS_SQL),
     (timing.run_logs_read, timing.READ_SQL),
