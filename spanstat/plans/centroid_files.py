@@ -30,11 +30,36 @@ def point_files_read_points(spark: SparkSession, root: str) -> DataFrame:
     return T.parse_points(load_point_lines(spark, root))
 
 
+READ_POINTS_SQL = r"""
+WITH t AS (
+  SELECT file, line_no, regexp_split_to_array(trim(line, ' ' || chr(9) || chr(13) || chr(10)),
+                                              '[ \t\r\n]+') AS tok
+  FROM point_lines
+  WHERE trim(line, ' ' || chr(9) || chr(13) || chr(10)) <> ''
+)
+SELECT file, line_no, CAST(tok AS DOUBLE[]) AS features FROM t
+"""
+
+
 def centroid_files_read(spark: SparkSession, root: str) -> DataFrame:
     """Parsed centroid lines of every file: file, cluster, centroid."""
     return T.parse_centroid_lines(load_centroid_lines(spark, root))
 
 
+READ_CENTROIDS_SQL = r"""
+SELECT file,
+       CASE WHEN regexp_matches(line, '^\s*[+-]?[0-9]+\t\[')
+            THEN CAST(regexp_extract(line, '^\s*([+-]?[0-9]+)\t', 1) AS INTEGER)
+            ELSE CAST(line_no AS INTEGER) END AS cluster,
+       CASE WHEN regexp_matches(line, '^\s*[+-]?[0-9]+\t\[')
+            THEN CAST(regexp_extract(line, '\t(\[.*\])', 1) AS DOUBLE[])
+            ELSE CAST(regexp_split_to_array(trim(line, ' ' || chr(9) || chr(13) || chr(10)),
+                                            '[ \t\r\n]+') AS DOUBLE[]) END AS centroid
+FROM centroid_lines
+WHERE trim(line, ' ' || chr(9) || chr(13) || chr(10)) <> ''
+"""
+
+
 def centroid_sets_keyed_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Keyed text lines of every centroid set, written as one text file per set."""
     sets = spark.read.parquet(table_path(root, "centroid_sets"))
@@ -76,6 +101,33 @@ def point_files_kmeans_step(spark: SparkSession, root: str,
     return kmeans_text_step(points, cents, out or job_folder(spark, "kmeans-step"))
 
 
+# Two-dimensional points, as in the sample tables.
+KMEANS_STEP_JOB_SQL = r"""
+WITH t AS (
+  SELECT row_number() OVER () AS rid,
+         CAST(regexp_split_to_array(trim(line, ' ' || chr(9) || chr(13) || chr(10)),
+                                    '[ \t\r\n]+') AS DOUBLE[]) AS f
+  FROM point_lines
+  WHERE trim(line, ' ' || chr(9) || chr(13) || chr(10)) <> ''
+),
+c AS (
+  SELECT CAST(line_no AS INTEGER) AS cluster,
+         CAST(regexp_split_to_array(trim(line, ' ' || chr(9) || chr(13) || chr(10)),
+                                    '[ \t\r\n]+') AS DOUBLE[]) AS centroid
+  FROM centroid_lines
+  WHERE file = 'start-01.txt' AND trim(line, ' ' || chr(9) || chr(13) || chr(10)) <> ''
+),
+d AS (
+  SELECT t.rid, t.f, c.cluster,
+         list_sum(list_transform(range(1, len(t.f) + 1),
+                  lambda i: (t.f[i] - c.centroid[i]) * (t.f[i] - c.centroid[i]))) AS sq
+  FROM t, c
+),
+a AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY rid ORDER BY sq, cluster) = 1)
+SELECT cluster, [avg(f[1]), avg(f[2])] AS centroid FROM a GROUP BY cluster
+"""
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.text(path).limit(1).collect()

@@ -257,6 +257,13 @@ def _loaded_copies(spark: SparkSession, typed_path: str, quarantine_path: str) -
         F.max("arrived_at").alias("loaded_at")).checkpoint()
 
 
+QUARANTINE_INGEST_SQL = _CLASSIFIED_SQL + """
+SELECT k.file, k.line_no, k.arrived_at, string_split(k.line, chr(9))[1] AS reading_id,
+       k.group_id, k.value
+FROM k WHERE k.defect IS NULL
+"""
+
+
 def inbox_quarantine_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Ingest the inbox into a fresh folder and return the typed table."""
     typed, _ = ingest_measurements(load_inbox_lines(spark, root),

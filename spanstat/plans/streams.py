@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanstat.plans import inbox as inbox_plans
+from spanstat.plans import points as point_plans
+from spanstat.plans import readings as reading_plans
 from spanstat.plans.points import centroid_set
 from spanstat.streaming import aggregates as A
 from spanstat.streaming import inbox as I
@@ -55,3 +58,40 @@ def inbox_incremental_totals(spark: SparkSession, root: str,
     """Per-file totals maintained as inbox files arrive."""
     return I.incremental_file_totals(spark, table_path(root, "inbox_lines"),
                                      out or job_folder(spark, "stream-file-totals"))
+
+
+# Reference SQL: after all rows, each stream equals its batch statement.
+STREAMING_SUMMARY_SQL = """
+SELECT count(value) AS n, avg(value) AS mean, stddev_pop(value) AS std,
+       min(value) AS min, max(value) AS max
+FROM readings
+"""
+
+STREAMING_GROUP_STATS_SQL = reading_plans.GROUP_STATS_SQL
+
+STREAMING_FIXED_HISTOGRAM_SQL = """
+WITH m AS (
+  SELECT value AS a, CASE WHEN (value % 25.0) <> 0 AND (value % 25.0) < 0
+                          THEN value % 25.0 + 25.0 ELSE value % 25.0 END AS r
+  FROM readings WHERE value IS NOT NULL
+),
+b AS (SELECT CAST(round((a - r) / 25.0) AS BIGINT) AS bin FROM m)
+SELECT bin, count(*) AS n, 0.0 + bin * 25.0 AS edge_lo FROM b GROUP BY bin
+"""
+
+STREAMING_CLUSTER_COUNTS_SQL = point_plans._nearest_sql(1) + """
+SELECT cluster, count(*) AS n, sum(sq) AS variation FROM a GROUP BY cluster
+"""
+
+STREAMING_DAILY_STATS_SQL = inbox_plans.DAILY_STATS_SQL
+
+INCREMENTAL_TOTALS_SQL = inbox_plans._CLASSIFIED_SQL + """
+SELECT file, any_value(arrived_at) AS arrived_at,
+       count(*) FILTER (WHERE defect IS NULL) AS n,
+       count(*) FILTER (WHERE defect IS NOT NULL) AS bad,
+       sum(value) FILTER (WHERE defect IS NULL) AS total,
+       sum(value * value) FILTER (WHERE defect IS NULL) AS total_sq,
+       min(value) FILTER (WHERE defect IS NULL) AS lo,
+       max(value) FILTER (WHERE defect IS NULL) AS hi
+FROM k GROUP BY file
+"""

@@ -7,7 +7,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from spanstat.plans import inbox, measure_files, points, readings, streams, timing
+from spanstat.plans import centroid_files, inbox, measure_files, points, readings, streams, timing
 
 TABLES = ["readings", "measure_lines", "inbox_lines", "points", "point_lines",
           "centroid_sets", "centroid_lines", "run_log_lines"]
@@ -47,6 +47,16 @@ WITH_SQL = [
     (points.points_kmeans_step, points.KMEANS_STEP_SQL),
     (points.points_cluster_summary, points.CLUSTER_SUMMARY_SQL),
     (points.points_assign_clusters, points.ASSIGN_CLUSTERS_SQL),
+    (inbox.inbox_quarantine_ingest, inbox.QUARANTINE_INGEST_SQL),
+    (centroid_files.point_files_read_points, centroid_files.READ_POINTS_SQL),
+    (centroid_files.centroid_files_read, centroid_files.READ_CENTROIDS_SQL),
+    (centroid_files.point_files_kmeans_step, centroid_files.KMEANS_STEP_JOB_SQL),
+    (streams.readings_streaming_summary, streams.STREAMING_SUMMARY_SQL),
+    (streams.readings_streaming_group_stats, streams.STREAMING_GROUP_STATS_SQL),
+    (streams.readings_streaming_fixed_histogram, streams.STREAMING_FIXED_HISTOGRAM_SQL),
+    (streams.points_streaming_cluster_counts, streams.STREAMING_CLUSTER_COUNTS_SQL),
+    (streams.inbox_streaming_daily_stats, streams.STREAMING_DAILY_STATS_SQL),
+    (streams.inbox_incremental_totals, streams.INCREMENTAL_TOTALS_SQL),
     (points.points_update_centroids, points.UPDATE_CENTROIDS_SQL),
     (timing.run_logs_read, timing.READ_SQL),
     (timing.run_logs_speedup, timing.SPEEDUP_SQL),
