@@ -68,6 +68,12 @@ def centroid_sets_keyed_lines(spark: SparkSession, root: str, out: str | None =
     return T.keyed_centroid_lines(sets, by="set_id")
 
 
+WRITE_KEYED_SQL = """
+SELECT set_id, cluster, CAST(cluster AS VARCHAR) || chr(9) || CAST(to_json(centroid) AS VARCHAR) AS line
+FROM centroid_sets
+"""
+
+
 def centroid_set_plain_lines(spark: SparkSession, root: str, set_id: int = 1,
                              out: str | None = None) -> DataFrame:
     """One set as a plain centroid file (line number = cluster id)."""
@@ -76,6 +82,13 @@ def centroid_set_plain_lines(spark: SparkSession, root: str, set_id: int = 1,
     return T.write_centroids_plain(sets.select("cluster", "centroid"), out)
 
 
+WRITE_PLAIN_SQL = """
+SELECT CAST(cluster AS INTEGER) AS line_no,
+       array_to_string(list_transform(centroid, lambda x: CAST(x AS VARCHAR)), ' ') AS line
+FROM centroid_sets WHERE set_id = 1
+"""
+
+
 def _file_centroids(spark: SparkSession, root: str, name: str) -> K.Centroids:
     lines = load_centroid_lines(spark, root).where(F.col("file") == name)
     return K.collect_centroids(T.parse_centroid_lines(lines))

@@ -142,6 +142,42 @@ def measure_files_median_estimate(spark: SparkSession, root: str) -> DataFrame:
                       F.col("estimate").alias("median_estimate"))
 
 
+_BINNED_SQL = _PARSED_SQL + """,
+r AS (
+  SELECT count(value) AS n, min(value) AS lo, max(value) AS hi,
+         (max(value) - min(value)) / 10.0 AS w, avg(value) AS mean,
+         stddev_pop(value) AS std
+  FROM m
+),
+b AS (
+  SELECT CASE WHEN r.w = 0 THEN 0
+              ELSE CAST(round(((value - r.lo) - ((value - r.lo) % r.w)) / r.w) AS INTEGER)
+         END AS bin
+  FROM m, r
+)
+"""
+
+HISTOGRAM_SQL = _BINNED_SQL + """
+SELECT b.bin, count(*) AS n, any_value(r.lo) + b.bin * any_value(r.w) AS edge_lo,
+       any_value(r.lo) + (b.bin + 1) * any_value(r.w) AS edge_hi,
+       any_value(r.mean) AS mean, any_value(r.std) AS std, any_value(r.lo) AS min,
+       any_value(r.hi) AS max
+FROM b, r GROUP BY b.bin
+"""
+
+MEDIAN_ESTIMATE_SQL = _BINNED_SQL + """,
+c AS (SELECT bin, count(*) AS nb FROM b GROUP BY bin),
+cum AS (SELECT bin, nb, sum(nb) OVER (ORDER BY bin) AS cb FROM c),
+pick AS (SELECT bin, nb, cb FROM cum, r WHERE cb >= floor(r.n / 2) ORDER BY bin LIMIT 1)
+SELECT r.n, r.mean, r.std, r.lo AS min, r.hi AS max,
+       CASE WHEN r.n = 0 THEN NULL
+            WHEN pick.bin = 10 OR r.w = 0 THEN r.hi
+            ELSE r.lo + (pick.bin + 1) * r.w - (pick.cb - floor(r.n / 2)) / pick.nb * r.w
+       END AS median_estimate
+FROM r LEFT JOIN pick ON TRUE
+"""
+
+
 def measure_files_exact_median(spark: SparkSession, root: str) -> DataFrame:
     """Exact median of the value field by distributed selection."""
     return R.exact_median(parsed_measurements(spark, root).select("value"), "value")

@@ -51,6 +51,10 @@ WITH_SQL = [
     (centroid_files.point_files_read_points, centroid_files.READ_POINTS_SQL),
     (centroid_files.centroid_files_read, centroid_files.READ_CENTROIDS_SQL),
     (centroid_files.point_files_kmeans_step, centroid_files.KMEANS_STEP_JOB_SQL),
+    (centroid_files.centroid_sets_keyed_lines, centroid_files.WRITE_KEYED_SQL),
+    (centroid_files.centroid_set_plain_lines, centroid_files.WRITE_PLAIN_SQL),
+    (measure_files.measure_files_histogram, measure_files.HISTOGRAM_SQL),
+    (measure_files.measure_files_median_estimate, measure_files.MEDIAN_ESTIMATE_SQL),
     (streams.readings_streaming_summary, streams.STREAMING_SUMMARY_SQL),
     (streams.readings_streaming_group_stats, streams.STREAMING_GROUP_STATS_SQL),
     (streams.readings_streaming_fixed_histogram, streams.STREAMING_FIXED_HISTOGRAM_SQL),
