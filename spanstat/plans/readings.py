@@ -297,6 +297,17 @@ def readings_median_estimate_error(spark: SparkSession, root: str) -> DataFrame:
         (err <= F.col("width")).alias("within_bin"))
 
 
+MEDIAN_ESTIMATE_ERROR_SQL = f"""
+WITH e AS ({HISTOGRAM_MEDIAN_SQL}),
+x AS ({EXACT_MEDIAN_SQL}),
+w AS (SELECT (max(value) - min(value)) / 10.0 AS width FROM readings)
+SELECT e.n, e.estimate, x.median, abs(e.estimate - x.median) AS abs_error,
+       CASE WHEN e.n > 0 THEN w.width END AS width,
+       abs(e.estimate - x.median) <= w.width AS within_bin
+FROM e, x, w
+"""
+
+
 def readings_approx_median(spark: SparkSession, root: str) -> DataFrame:
     """Median within a rank error of 0.001 N, one bounded-memory pass."""
     q = R.approx_quantiles(load_readings(spark, root), "value", [0.5], 0.001)

@@ -30,6 +30,7 @@ WITH_SQL = [
     (readings.readings_group_exact_median, readings.GROUP_EXACT_MEDIAN_SQL),
     (readings.readings_group_median_estimate, readings.GROUP_MEDIAN_ESTIMATE_SQL),
     (readings.readings_group_value_at_rank, readings.GROUP_VALUE_AT_RANK_SQL),
+    (readings.readings_median_estimate_error, readings.MEDIAN_ESTIMATE_ERROR_SQL),
     (measure_files.measure_files_summary, measure_files.SUMMARY_SQL),
     (measure_files.measure_files_exact_median, measure_files.EXACT_MEDIAN_SQL),
     (measure_files.measure_files_group_summary, measure_files.GROUP_SUMMARY_SQL),
