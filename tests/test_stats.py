@@ -144,3 +144,12 @@ def test_median_estimate_within_one_bin_of_middle_value(spark, vals):
     r = H.histogram_median_with_width(values_df(spark, vals)).first()
     middle = sorted(vals)[len(vals) // 2 - 1]
     assert abs(r["estimate"] - middle) <= r["width"] * (1 + 1e-9) + 1e-9
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.floats(min_value=-1e5, max_value=1e5, allow_nan=False), min_size=1, max_size=30),
+       st.floats(min_value=-50, max_value=50), st.sampled_from([0.1, 0.3, 1.0, 7.5, 25.0]))
+def test_fixed_bins_match_python_floor_division(spark, vals, lo, width):
+    df = values_df(spark, vals)
+    got = sorted(r["bin"] for r in df.select(H.fixed_bin(F.col("value"), lo, width).alias("bin")).collect())
+    assert got == sorted(int((v - lo) // width) for v in vals)
