@@ -149,3 +149,17 @@ def test_draw_gives_every_subset_equal_chance(spark):
     chi2 = sum((c - 200) ** 2 / 200 for c in counts)
     assert chi2 < 30  # 9 degrees of freedom
 
+
+
+def test_sixty_four_dimensions_on_sample_embeddings(spark, data_root):
+    emb = spark.read.parquet(f"{data_root}/sf0.01/embeddings.parquet").select(
+        F.col("vec_id").alias("point_id"), F.col("embedding").cast("array<double>").alias("features"))
+    start = K.collect_centroids(emb.where("point_id < 3").select(
+        F.col("point_id").cast("int").alias("cluster"), F.col("features").alias("centroid")))
+    step = {r["cluster"]: r for r in K.kmeans_step(emb, start).collect()}
+    assert {c: r["n"] for c, r in step.items()} == {0: 179, 1: 154, 2: 167}
+    assert step[0]["centroid"][0] == pytest.approx(0.012682, abs=1e-6)
+    assert step[1]["centroid"][0] == pytest.approx(-0.027769, abs=1e-6)
+    state = K.fit(emb, start, iterations=5)
+    assert [v for _, v in state.history] == pytest.approx(
+        [885.2297, 486.6380, 485.5435, 484.8111, 484.2618], abs=1e-3)

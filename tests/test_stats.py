@@ -153,3 +153,15 @@ def test_fixed_bins_match_python_floor_division(spark, vals, lo, width):
     df = values_df(spark, vals)
     got = sorted(r["bin"] for r in df.select(H.fixed_bin(F.col("value"), lo, width).alias("bin")).collect())
     assert got == sorted(int((v - lo) // width) for v in vals)
+
+
+def test_known_values_on_sample_events(spark, data_root):
+    from spanstat.operators import ranks as R
+    ev = spark.read.parquet(f"{data_root}/sf0.01/events.parquet")
+    s = S.summary_stats(ev).first()
+    assert (s["n"], round(s["mean"], 4), round(s["std"], 4), s["min"], s["max"]) == (
+        10000, 49.6307, 49.0999, 0.01, 490.02)
+    assert R.exact_median(ev).first()["median"] == pytest.approx(34.59)
+    assert H.histogram_median(ev).first()["estimate"] == pytest.approx(39.1294, abs=1e-4)
+    assert {r["bin"]: r["n"] for r in H.histogram(ev).collect()} == {
+        0: 6263, 1: 2365, 2: 868, 3: 319, 4: 118, 5: 43, 6: 17, 7: 6, 10: 1}
