@@ -49,3 +49,16 @@ def test_amdahl_fit_matches_brute_force(spark):
         best = grid[sse.argmin()]
         assert got[e][0] == pytest.approx(best, abs=1e-4)
         assert got[e][1] == pytest.approx(np.sqrt(sse.min() / 6), rel=1e-3)
+
+
+def test_read_run_log_files(spark, scratch):
+    from spanstat.sources import text as T
+    for name, times in [("a.log", TIMES[:6]), ("b.log", TIMES[6:9])]:
+        with open(f"{scratch}/{name}", "w") as fh:
+            fh.write("".join(f"{w} {s} \n" for w, s in times))
+    rows = sorted(tuple(r) for r in T.read_run_logs(spark, scratch).collect())
+    expected = sorted([("a.log", i, w, s) for i, (w, s) in enumerate(TIMES[:6])]
+                      + [("b.log", i, w, s) for i, (w, s) in enumerate(TIMES[6:9])])
+    assert rows == expected
+    sp = {(r["log"], r["line_no"]): r["speedup"] for r in U.speedup(T.read_run_logs(spark, scratch)).collect()}
+    assert sp[("b.log", 2)] == 1.0 and sp[("a.log", 5)] == 1.0
