@@ -233,8 +233,14 @@ def exact_median(df: DataFrame, col: str = "value", by: str | Sequence[str] | No
             found = select_global(values, [a, b], r["_lo"], r["_hi"], n, fanout, sort_limit)
             median = found[a] if found[a] == found[b] else (found[a] + found[b]) / 2
         return df.sparkSession.createDataFrame([(n, median)], "n bigint, median double")
-    ranges = key_ranges(values, keys).where(F.col("_n") > 0)
-    targets = ranges.select(
+    # One aggregate per key (keys with only nulls included) serves both the
+    # targets and the final row per key; it has one row per key, so it is
+    # checkpointed rather than recomputed from the data.
+    checkpoint_root(df.sparkSession)
+    v = require_finite(F.col(col))
+    per_key = df.select(*keys, v.alias("_v")).groupBy(*keys).agg(
+        F.count("_v").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")).checkpoint()
+    targets = per_key.where(F.col("_n") > 0).select(
         *keys, "_n", "_lo", "_hi",
         F.explode(F.array_distinct(F.array(
             F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)))).alias("rank"))
@@ -242,11 +248,8 @@ def exact_median(df: DataFrame, col: str = "value", by: str | Sequence[str] | No
     mids = found.groupBy(*keys).agg(F.min("value").alias("_a"), F.max("value").alias("_b"))
     median = F.when(F.col("_a") == F.col("_b"), F.col("_a")).otherwise(
         (F.col("_a") + F.col("_b")) / 2)
-    if keys:
-        present = df.select(*keys, F.col(col)).groupBy(*keys).agg(F.count(col).alias("n"))
-        return _join_on_keys(present, mids, keys, "left").select(*keys, "n", median.alias("median"))
-    counts = values.agg(F.count(F.lit(1)).alias("n"))
-    return counts.join(mids, F.lit(True), "left").select("n", median.alias("median"))
+    present = per_key.select(*keys, F.col("_n").alias("n"))
+    return _join_on_keys(present, mids, keys, "left").select(*keys, "n", median.alias("median"))
 
 
 def value_at_rank(df: DataFrame, col: str = "value",
