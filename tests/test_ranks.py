@@ -2,6 +2,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from spanstat.operators import ranks as R
@@ -111,3 +113,24 @@ def test_group_value_at_rank_with_hot_group(spark):
         for f in (0.0, 0.25, 0.5, 0.75, 1.0):
             pos = int(f * (len(s) - 1))
             assert got[(g, f)] == (pos, s[pos])
+
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]),
+                          st.one_of(st.none(), st.integers(-5, 5).map(float),
+                                    st.floats(-1e6, 1e6, allow_nan=False))),
+                min_size=1, max_size=40))
+def test_selection_matches_sorting(spark, rows):
+    df = spark.createDataFrame(rows, "group_id string, value double")
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, [])
+        if v is not None:
+            groups[g].append(v)
+    got = {r["group_id"]: (r["n"], r["median"])
+           for r in R.exact_median(df, by="group_id", fanout=2, sort_limit=3).collect()}
+    assert got == {g: (len(vs), python_median(vs) if vs else None) for g, vs in groups.items()}
+    every = [v for _, v in rows if v is not None]
+    whole = R.exact_median(df, fanout=2, sort_limit=3).first()
+    assert (whole["n"], whole["median"]) == (len(every), python_median(every) if every else None)
