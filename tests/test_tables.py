@@ -162,3 +162,25 @@ def test_measurement_jobs_agree_with_operators(spark, root):
     est = measure_files.measure_files_median_estimate(spark, root).first()
     assert est["n"] == stats["n"]
     assert est["median_estimate"] == pytest.approx(H.histogram_median(values).first()["estimate"])
+
+
+def test_amdahl_fit_matches_brute_force_on_logs(spark, duck, root):
+    runs = duck.execute(timing.READ_SQL).fetchall()
+    blocks = {}
+    for log, line_no, workers, seconds in runs:
+        blocks.setdefault((log, line_no // 6), []).append((workers, seconds))
+    grid = np.linspace(0, 1, 100001)
+    expected = {}
+    for key, block in blocks.items():
+        bw, bs = sorted(block)[0]
+        usable = [(w / bw, bs / s) for w, s in block if s != 0]
+        if len(usable) < 2:
+            continue
+        r = np.array([u[0] for u in usable])
+        sp = np.array([u[1] for u in usable])
+        sse = ((sp[None, :] - 1 / (grid[:, None] + (1 - grid[:, None]) / r[None, :])) ** 2).sum(1)
+        expected[key] = grid[sse.argmin()]
+    got = {(r["log"], r["experiment"]): r["serial"] for r in timing.run_logs_amdahl_fit(spark, root).collect()}
+    assert got.keys() == expected.keys()
+    for key, s in expected.items():
+        assert got[key] == pytest.approx(s, abs=1e-4)
