@@ -184,3 +184,23 @@ def test_amdahl_fit_matches_brute_force_on_logs(spark, duck, root):
     assert got.keys() == expected.keys()
     for key, s in expected.items():
         assert got[key] == pytest.approx(s, abs=1e-4)
+
+
+def test_fit_matches_numpy_lloyd(spark, duck, root):
+    pts = np.array([f for (f,) in duck.execute(
+        "SELECT features FROM points WHERE len(features) > 0").fetchall()])
+    cents = np.array([c for (c,) in duck.execute(
+        "SELECT centroid FROM centroid_sets WHERE set_id = 1 ORDER BY cluster").fetchall()])
+    trace = []
+    for _ in range(100):
+        d = ((pts[:, None, :] - cents[None, :, :]) ** 2).sum(2)
+        lab = d.argmin(1)
+        trace.append(d[np.arange(len(pts)), lab].sum())
+        for j in range(len(cents)):
+            if (lab == j).any():
+                cents[j] = pts[lab == j].mean(0)
+    got = [r["variation"] for r in points.points_variation_trace(spark, root).orderBy("iteration").collect()]
+    assert got == pytest.approx(trace, rel=1e-9)
+    fit = sorted((r["cluster"], r["centroid"]) for r in points.points_kmeans_fit(spark, root).collect())
+    for (c, centroid), expected in zip(fit, cents):
+        assert centroid == pytest.approx(list(expected), abs=1e-9)
