@@ -134,3 +134,13 @@ def test_selection_matches_sorting(spark, rows):
     every = [v for _, v in rows if v is not None]
     whole = R.exact_median(df, fanout=2, sort_limit=3).first()
     assert (whole["n"], whole["median"]) == (len(every), python_median(every) if every else None)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.sampled_from([1.0, 2.0, 2.0, 3.5]),
+                          st.floats(-1e3, 1e3, allow_nan=False)), min_size=1, max_size=60),
+       st.integers(1, 7))
+def test_sort_positions_under_any_partitioning(spark, vals, parts):
+    df = spark.createDataFrame([(v,) for v in vals], "value double").repartition(parts)
+    got = sorted((r["position"], r["value"]) for r in R.sort_values(df).collect())
+    assert got == list(enumerate(sorted(v for v in vals if v is not None)))
