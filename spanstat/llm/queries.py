@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanstat.llm import bpe, quality_rules, sharding, simhash, wavelet
+from spanstat.llm import bpe, decontamination, pii, quality_rules, sharding, simhash, wavelet
 from spanstat.llm.tables import read_table
 from spanstat.workspace import job_folder
 
@@ -54,3 +54,17 @@ def documents_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard_documents(read_table(spark, folder, "documents"), shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark questions found in documents: one row per document and question."""
+    found = decontamination.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "item_id", "coverage", "consistency")
+
+
+def documents_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    found = pii.found_spans(read_table(spark, folder, "documents"))
+    counts = [F.expr(f"bigint(size(filter(base, s -> s.kind = '{k}')))").alias(f"n_{k}") for k in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(pii.digest(F.col("base")), 256).alias("base_sha256"),
+                        pii.digest(F.col("spans")).alias("spans"))
