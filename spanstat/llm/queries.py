@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanstat.llm import bpe, decontamination, pii, quality_rules, sharding, simhash, wavelet
+from spanstat.llm import (
+    bpe,
+    decontamination,
+    pii,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    site_style_tree,
+    wavelet,
+)
 from spanstat.llm.tables import read_table
 from spanstat.workspace import job_folder
 
@@ -68,3 +78,17 @@ def documents_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.expr(f"bigint(size(filter(base, s -> s.kind = '{k}')))").alias(f"n_{k}") for k in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(pii.digest(F.col("base")), 256).alias("base_sha256"),
                         pii.digest(F.col("spans")).alias("spans"))
+
+
+def documents_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, by a model that never saw the held-out quarter."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(True))
+    model = quality_classifier.train(docs, labels.where(~held_out))
+    return quality_classifier.scored(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def pages_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page and its length in code points."""
+    return site_style_tree.extracted(read_table(spark, folder, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
