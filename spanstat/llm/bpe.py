@@ -209,6 +209,19 @@ def decoded(docs: DataFrame, path: str, ids: str = "ids", id_col: str = "doc_id"
         decode, f"doc_id {kind}, data binary, text string")
 
 
+def token_ids(text: Column, spark, path: str) -> Column:
+    """Ids of each whole text as an array of integers; null and empty texts have none."""
+    shared = SharedBpe(spark, path)
+
+    @F.pandas_udf("array<int>")
+    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        bpe = shared.get()
+        for batch in batches:
+            yield pd.Series([np.frombuffer(bpe.encode(t), "<i4") for t in batch], dtype=object)
+
+    return ids(text)
+
+
 def round_trip(text: Column, spark, path: str) -> Column:
     """Encode and decode each whole text in one step, keeping digests of both.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spanstat.llm import (
     bpe,
     decontamination,
+    language_id,
     pii,
     quality_classifier,
     quality_rules,
@@ -92,3 +93,9 @@ def pages_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each web page and its length in code points."""
     return site_style_tree.extracted(read_table(spark, folder, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def pages_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each web page; the text model learns from documents."""
+    model = language_id.train(read_table(spark, folder, "documents"))
+    return language_id.identified(read_table(spark, folder, "pages"), model)
