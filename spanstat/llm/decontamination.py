@@ -86,13 +86,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8,
              .select("doc_id", "text_key", F.xxhash64(F.split(F.rtrim("block"), " ")).alias("h"))
              .join(keys, "h", "left_semi").select("doc_id", "text_key").distinct(), "candidates")
 
-    # Second pass: all windows of the candidates, with the words behind them.
+    # Second pass: all windows of the candidates, with the words behind them. An outer
+    # explode, or Spark would filter by its array and so prepare every text before the join.
     c = _small(candidates).toDF("c_id", "c_key")
     chosen = texts.join(c, F.col("doc_id").eqNullSafe(F.col("c_id")) & (F.col("text_key") == F.col("c_key")), "left_semi")
     chosen = (chosen.select("doc_id", "text_key", _marked(F.col("text")).alias("marked")).distinct()
                     .withColumn("template", _template(F.col("marked")))
                     .select("doc_id", "text_key", F.split("marked", " ").alias("words"), _windows("template").alias("windows"))
-                    .select("doc_id", "text_key", F.posexplode("windows").alias("j", "h"), "words")
+                    .select("doc_id", "text_key", F.posexplode_outer("windows").alias("j", "h"), "words")
                     .select("doc_id", "text_key", "j", "h", F.slice("words", F.col("j") + 1, WINDOW).alias("words")))
     places = items.select("item", F.posexplode("windows").alias("i", "h"), "item_words").select(
         "item", "i", "h", F.slice("item_words", F.col("i") + 1, WINDOW).alias("item_words"))
