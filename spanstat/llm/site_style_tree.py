@@ -165,8 +165,9 @@ def site_tree(pages: DataFrame) -> DataFrame:
         F.sum(F.when(~F.col("is_text"), c * F.ln(c))).alias("layout_sum"),
         F.sum(F.when(F.col("is_text"), F.ln(c))).alias("text_sum")), "site-tree")
     m = F.greatest("m", F.col("most").cast("double"))
-    content = F.when(F.col("texts") > 0, 1 - F.col("text_sum") / F.col("texts") / F.ln(m)).otherwise(0.0)
-    presentation = F.greatest(F.lit(0.0), F.ln("m") - F.col("layout_sum") / F.col("m")) / F.ln(m)
+    scale = F.when(m > 1, F.ln(m)).otherwise(1.0)
+    content = F.when(F.col("texts") > 0, 1 - F.col("text_sum") / F.col("texts") / scale).otherwise(0.0)
+    presentation = F.greatest(F.lit(0.0), F.ln("m") - F.col("layout_sum") / F.col("m")) / scale
     weight = F.pow(F.lit(0.9), F.col("layouts"))
     importance = F.when(m <= 1, 1.0).otherwise((1 - weight) * presentation + weight * content)
     return sums.select("host", "path", m.cast("long").alias("pages"), F.greatest(importance, content).alias("importance"))
