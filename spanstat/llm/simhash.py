@@ -62,6 +62,11 @@ def segments(distance: int) -> list[int]:
     return [sum(1 << b for b in range(a, z)) for a, z in zip(cuts, cuts[1:])]
 
 
+def _dealt(prints: DataFrame) -> DataFrame:
+    """Fingerprints over all tasks: their table is small, their variants are many."""
+    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+
+
 def linked(prints: DataFrame, distance: int = 4, known: bool = False) -> DataFrame:
     """Pairs (a, b), a < b, of distinct fingerprints within ``distance`` bits.
 
@@ -74,7 +79,7 @@ def linked(prints: DataFrame, distance: int = 4, known: bool = False) -> DataFra
                                   F.lit(i).alias("segment"))
                          for i, m in enumerate(masks) for b in range(64) if m >> b & 1])
     label = ["component"] if known else []
-    rows = (prints.select("fp", *label, F.explode(variants).alias("v"))
+    rows = (_dealt(prints).select("fp", *label, F.explode(variants).alias("v"))
                   .select("fp", *label, F.col("v.segment").alias("segment"), F.col("v.bit").alias("bit"),
                           F.col("fp").bitwiseAND(F.col("v.keep")).alias("rest")))
     x, y = rows.alias("x"), rows.alias("y")
@@ -102,7 +107,7 @@ def near_groups(prints: DataFrame, distance: int = 4) -> DataFrame:
     variants = F.array(*[F.struct(F.lit(_signed(m & ~(1 << b))).alias("keep"), F.lit(b).alias("bit"))
                          for m in masks for b in range(64) if m >> b & 1])
     # Stars: every fingerprint and the smallest of its variant.
-    keyed = prints.select("fp", F.explode(variants).alias("v")).select(
+    keyed = _dealt(prints).select("fp", F.explode(variants).alias("v")).select(
         "fp", F.col("v.bit").alias("bit"), F.col("fp").bitwiseAND(F.col("v.keep")).alias("rest"))
     least = keyed.groupBy("bit", "rest").agg(F.min("fp").alias("low"), F.count("*").alias("n")).where("n > 1")
     stars = (keyed.join(least, ["bit", "rest"])
