@@ -13,6 +13,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,7 +28,7 @@ MEMORY_CHUNKS = 600_000
 
 #: A single blank between two other characters always starts a new token.
 _BLANK = re.compile(r"(?<=\S) (?=\S)")
-_MARKS = frozenset(".,;:!?")
+_MARKS = tuple(".,;:!?")
 
 
 def byte_characters() -> list[str]:
@@ -70,28 +71,41 @@ def read_definition(path: str) -> str:
 
 
 class _Chunks(dict):
-    """Ids, as little-endian 32-bit bytes, of words that follow a blank."""
+    """Ids, as little-endian 32-bit bytes, of words that follow a blank (or, without one, a line end)."""
 
-    def __init__(self, tokenizer, chars):
+    def __init__(self, tokenizer, chars, blank: str = " "):
         super().__init__()
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.tokenizer, self.model, self.blank = tokenizer, tokenizer.model, blank
         self.chars = {b: c for b, c in enumerate(chars)}
+        self.first = _Chunks(tokenizer, chars, "") if blank else self
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMORY_CHUNKS:
             self.clear()
-        if word.isalpha() and max(word) < "ɐ":
-            named = (" " + word).encode().decode("latin-1").translate(self.chars)
-            ids = [t.id for t in self.model.tokenize(named)]
-        elif word[-1] in _MARKS and word[:-1].isalpha() and max(word) < "ɐ":
-            ids = [t.id for t in self.model.tokenize(word[-1])]
-            self[word] = out = self[word[:-1]] + np.array(ids, "<u4").tobytes()
-            return out
+        head, line_end, tail = word.partition("\n")
+        if word.isalpha() and (word.isascii() or max(word) < "ɐ"):
+            out = self._piece(self.blank + word)
+        elif word[-1:] in _MARKS and word[:-1].isalpha() and (word.isascii() or max(word) < "ɐ"):
+            out = self[word[:-1]] + self._piece(word[-1])
+        elif line_end and head and tail and not (head[-1].isspace() or tail[0].isspace()):
+            out = self[head] + self._piece(line_end) + self.first[tail]
         else:
-            ids = self.tokenizer.encode(" " + word, add_special_tokens=False).ids
-        self[word] = out = np.array(ids, "<u4").tobytes()
+            out = array("I", self.tokenizer.encode(self.blank + word, add_special_tokens=False).ids).tobytes()
+        self[word] = out
         return out
 
+    def _piece(self, text: str) -> bytes:
+        """Ids of letters, one mark or a line end: nothing that the split pattern would cut."""
+        named = text.encode().decode("latin-1").translate(self.chars)
+        return array("I", [t.id for t in self.model.tokenize(named)]).tobytes()
+
+
+def _words(text: str) -> list[str]:
+    """Cut at every single blank between two other characters."""
+    if len(text.split()) == text.count(" ") + text.count("\n") + 1:  # no other white space, and none in a row
+        return text.split(" ")
+    return _BLANK.split(text)
+
 
 class ByteBpe:
     """One tokenizer in one Python process."""
@@ -118,11 +132,8 @@ class ByteBpe:
         out, at, text = [], 0, text or ""
         while at < len(text):
             cut = _BLANK.search(text, at + PIECE_CHARS) if len(text) - at > PIECE_CHARS else None
-            first, *rest = _BLANK.split(text[at:cut.start() if cut else len(text)])
-            if at:
-                out.append(self.chunks[first])
-            else:
-                out.append(np.array(self.tokenizer.encode(first, add_special_tokens=False).ids, "<u4").tobytes())
+            first, *rest = _words(text[at:cut.start() if cut else len(text)])
+            out.append((self.chunks if at else self.chunks.first)[first])
             out += map(self.chunks.__getitem__, rest)
             at = cut.end() if cut else len(text)
         return b"".join(out)
