@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanstat.functions.columns import equal_width_bin, floor_quotient, require_finite
+from spanstat.workspace import broadcast_if_small, checkpoint_root
 
 
 def _keys(by: str | Sequence[str] | None) -> list[str]:
@@ -51,7 +52,10 @@ def value_ranges(df: DataFrame, col: str, bins: int, by: Sequence[str] = (),
 def _attach_ranges(df: DataFrame, rng: DataFrame, by: Sequence[str]) -> DataFrame:
     if not by:
         return df.crossJoin(F.broadcast(rng))
-    return df.join(rng.withColumnsRenamed({k: f"_r_{k}" for k in by}),
+    # One row per group: kept, counted and sent to the rows, so these don't move for it.
+    checkpoint_root(df.sparkSession)
+    few = broadcast_if_small(rng.checkpoint().withColumnsRenamed({k: f"_r_{k}" for k in by}))
+    return df.join(few,
                    [df[k].eqNullSafe(F.col(f"_r_{k}")) for k in by]).drop(
         *[f"_r_{k}" for k in by])
 

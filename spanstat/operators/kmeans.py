@@ -21,6 +21,8 @@ import uuid
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,12 +30,9 @@ from pyspark.sql import functions as F
 from spanstat.functions.columns import guard
 from spanstat.workspace import checkpoint_root
 
-# Most coordinates (k * d) collected to the driver as literal centroids.
-MAX_CENTROID_VALUES = 4_000_000
-# Most centroid rows fetched to the driver at once.
-MAX_CENTROID_ROWS = 100_000
-# Largest k * d for which the distance arithmetic is unrolled.
-UNROLL_LIMIT = 2_048
+# Largest k * d for which the distance arithmetic is unrolled into generated
+# code. The JVM does not compile longer methods, so more goes to a NumPy kernel.
+UNROLL_LIMIT = 48
 # Longest vectors a fit caches as separate double columns.
 FLATTEN_LIMIT = 128
 
@@ -42,25 +41,18 @@ Centroids = list[tuple[int, list[float]]]
 
 def collect_centroids(centroids: DataFrame, cluster: str = "cluster",
                       centroid: str = "centroid") -> Centroids:
-    """Bring a (small) centroid table to the driver, checked for size and shape.
+    """Bring a centroid table (k rows, chosen by the caller) to the driver.
 
-    At most ``MAX_CENTROID_ROWS + 1`` rows are ever fetched, so an oversized
-    table fails instead of flooding the driver. Fails on a repeated cluster id
-    or on vectors of different lengths.
+    Fails on a repeated cluster id or on vectors of different lengths.
     """
-    rows = centroids.select(F.col(cluster).cast("int"), F.col(centroid)) \
-        .limit(MAX_CENTROID_ROWS + 1).collect()
+    rows = centroids.select(F.col(cluster).cast("int"), F.col(centroid)).collect()
     return _checked_centroids(rows)
 
 
 def _checked_centroids(rows: Sequence) -> Centroids:
     if not rows:
         raise ValueError("no centroids given")
-    if len(rows) > MAX_CENTROID_ROWS:
-        raise ValueError(f"more than {MAX_CENTROID_ROWS} centroids")
     out: Centroids = sorted((int(r[0]), [float(x) for x in r[1]]) for r in rows)
-    if len(out) * len(out[0][1]) > MAX_CENTROID_VALUES:
-        raise ValueError(f"{len(out)} centroids exceed the literal limit")
     ids = [c for c, _ in out]
     if len(set(ids)) != len(ids):
         raise ValueError("centroid ids repeat")
@@ -72,13 +64,10 @@ def _checked_centroids(rows: Sequence) -> Centroids:
 
 def collect_centroid_sets(sets: DataFrame, set_ids: Sequence[int], by: str = "set_id",
                           cluster: str = "cluster", centroid: str = "centroid") -> dict[int, Centroids]:
-    """Several centroid sets in one bounded fetch, each checked as by :func:`collect_centroids`."""
+    """Several centroid sets in one fetch, each checked as by :func:`collect_centroids`."""
     wanted = [int(s) for s in set_ids]
     rows = sets.where(F.col(by).isin(wanted)).select(
-        F.col(by).cast("bigint"), F.col(cluster).cast("int"), F.col(centroid)) \
-        .limit(MAX_CENTROID_ROWS + 1).collect()
-    if len(rows) > MAX_CENTROID_ROWS:
-        raise ValueError(f"more than {MAX_CENTROID_ROWS} centroids")
+        F.col(by).cast("bigint"), F.col(cluster).cast("int"), F.col(centroid)).collect()
     grouped: dict[int, list] = {s: [] for s in wanted}
     for r in rows:
         grouped[int(r[0])].append((r[1], r[2]))
@@ -101,8 +90,38 @@ def nearest(vector: str, cents: Centroids) -> Column:
 
     The caller guarantees the vector length (see :func:`check_dims`).
     """
-    return F.expr(nearest_sql(vector, cents))
+    d = dims_of(cents)
+    if len(cents) * d <= UNROLL_LIMIT:
+        return F.expr(nearest_sql(vector, cents))
+    return nearest_kernel(cents)(*[F.col(vector)[i] for i in range(d)] if d <= FLATTEN_LIMIT else [F.col(vector)])
+
 
+def nearest_kernel(cents: Centroids):
+    """:func:`nearest` as an Arrow-batch function of the components, or of one array.
+
+    Sums run over the components in order, as in the generated code, so both
+    forms give the same distances.
+    """
+    for _, c in cents:
+        for x in c:
+            _sql_double(x)  # fails on coordinates that are not finite
+    ids, table = np.array([c for c, _ in cents], np.int32), np.array([c for _, c in cents], float)
+
+    @F.pandas_udf("sq_dist double, cluster int")
+    def kernel(*columns: pd.Series) -> pd.DataFrame:
+        parts = [c.to_numpy() for c in columns]
+        if len(parts) == 1 and parts[0].dtype == object:
+            parts = list(np.stack(parts[0]).T) if len(parts[0]) else [np.zeros(0)] * table.shape[1]
+        best, which = np.full(len(parts[0]), np.inf), np.zeros(len(parts[0]), np.int64)
+        for j, c in enumerate(table):
+            total = np.zeros(len(parts[0]))
+            for x, y in zip(parts, c):
+                total += (x - y) * (x - y)
+            closer = total < best  # a tie stays with the lower id
+            best[closer], which[closer] = total[closer], j
+        return pd.DataFrame({"sq_dist": best, "cluster": ids[which]})
+
+    return kernel
 
 def nearest_sql(vector: str, cents: Centroids, columns: Sequence[str] | None = None) -> str:
     """SQL text of :func:`nearest`, built in one piece so that a fit building a
@@ -114,30 +133,24 @@ def nearest_sql(vector: str, cents: Centroids, columns: Sequence[str] | None = N
     d = dims_of(cents)
     if columns is not None:
         comp = [f"`{c}`" for c in columns]
-        v = f"array({', '.join(comp)})"
     else:
-        v = f"`{vector}`"
-        comp = [f"{v}[{i}]" for i in range(d)]
-    if len(cents) * d <= UNROLL_LIMIT:
-        cands = []
-        for cid, c in cents:
-            terms = [f"({comp[i]} - {_sql_double(x)}) * ({comp[i]} - {_sql_double(x)})"
-                     for i, x in enumerate(c)]
-            cands.append(f"named_struct('sq_dist', {' + '.join(terms)}, 'cluster', {int(cid)})")
-        return cands[0] if len(cands) == 1 else f"least({', '.join(cands)})"
-    table = ", ".join(
-        f"named_struct('cluster', {int(cid)}, 'c', array({', '.join(_sql_double(x) for x in c)}))"
-        for cid, c in cents)
-    return (f"array_min(transform(array({table}), t -> named_struct('sq_dist', "
-            f"aggregate(zip_with({v}, t.c, (a, b) -> (a - b) * (a - b)), 0D, (acc, x) -> acc + x), "
-            f"'cluster', t.cluster)))")
+        comp = [f"`{vector}`[{i}]" for i in range(d)]
+    cands = []
+    for cid, c in cents:
+        terms = [f"({comp[i]} - {_sql_double(x)}) * ({comp[i]} - {_sql_double(x)})"
+                 for i, x in enumerate(c)]
+        cands.append(f"named_struct('sq_dist', {' + '.join(terms)}, 'cluster', {int(cid)})")
+    return cands[0] if len(cands) == 1 else f"least({', '.join(cands)})"
 
 
 def check_dims(points: DataFrame, d: int, vector: str = "features") -> DataFrame:
-    """Filter that fails the job on any vector whose length is not ``d``."""
+    """Filter that fails the job on any vector whose length is not ``d`` or that has
+    a null, NaN or infinite coordinate."""
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False)))
     return points.filter(guard(
         F.size(vector) == d,
-        F.concat(F.lit(f"vector length differs from {d}: "), F.size(vector).cast("string"))))
+        F.concat(F.lit(f"vector length differs from {d}: "), F.size(vector).cast("string")))).filter(guard(
+            finite, F.concat(F.lit("coordinate that is not finite: "), F.col(vector).cast("string"))))
 
 
 def non_empty(points: DataFrame, vector: str = "features") -> DataFrame:
@@ -173,8 +186,13 @@ def vector_length(points: DataFrame, vector: str = "features") -> int:
 
 def update_centroids(assigned: DataFrame, cluster: str = "cluster",
                      vector: str = "features") -> DataFrame:
-    """Per cluster: n and the component-wise mean ``centroid``; any vector length."""
+    """Per cluster: n and the component-wise mean ``centroid``; any vector length.
+
+    Rows without a cluster count for no mean, but their vectors must have the
+    same length as all others.
+    """
     d = vector_length(assigned, vector)
+    assigned = assigned.where(F.col(cluster).isNotNull())
     return assigned.groupBy(F.col(cluster).cast("int").alias("cluster")).agg(
         F.count(F.lit(1)).alias("n"), mean_vector(vector, max(d, 1)).alias("centroid"))
 
@@ -217,15 +235,20 @@ class FitState:
     stopped: bool = False
 
 
-def _iteration(view: str, active: Mapping[Hashable, FitState], d: int,
-               vector: str, columns: Sequence[str] | None) -> dict[Hashable, list]:
+def _iteration(spark: SparkSession, view: str, active: Mapping[Hashable, FitState], d: int,
+               vector: str, columns: Sequence[str] | None, compare: bool) -> dict[Hashable, list]:
     """One pass over the points scoring every active fit; k rows per fit come back.
 
-    Besides sizes, variations and new means, each cluster reports how many of
-    its points were in another cluster under the previous centroids. The pass
-    is one SQL statement over the view of the persisted points.
+    With ``compare`` each cluster also reports how many of its points were in
+    another cluster under the previous centroids, which scores the points twice.
+    The pass is one SQL statement over the view of the persisted points.
     """
-    spark = SparkSession.getActiveSession()
+    def nearest_call(cents: Centroids, name: str) -> str:
+        if len(cents) * d <= UNROLL_LIMIT:
+            return nearest_sql(vector, cents, columns)
+        spark.udf.register(name, nearest_kernel(cents))
+        return f"{name}({carried})"
+
     keys = list(active)
     if columns is not None:
         carried = ", ".join(f"`{c}`" for c in columns)
@@ -236,12 +259,12 @@ def _iteration(view: str, active: Mapping[Hashable, FitState], d: int,
     scored, structs = [], []
     for idx, key in enumerate(keys):
         st = active[key]
-        scored.append(f"{nearest_sql(vector, st.centroids, columns)} AS b{idx}")
-        prev = st.last_assign_centroids
+        scored.append(f"{nearest_call(st.centroids, f'spanstat_nearest_{idx}')} AS b{idx}")
+        prev = st.last_assign_centroids if compare else None
         if prev is None:
             changed = "0"
         else:
-            scored.append(f"{nearest_sql(vector, prev, columns)}.cluster AS p{idx}")
+            scored.append(f"{nearest_call(prev, f'spanstat_previous_{idx}')}.cluster AS p{idx}")
             changed = f"CAST(p{idx} != b{idx}.cluster AS INT)"
         structs.append(f"named_struct('fit', {idx}, 'cluster', b{idx}.cluster, "
                        f"'sq', b{idx}.sq_dist, 'changed', {changed})")
@@ -269,10 +292,8 @@ def fit_many(points: DataFrame, starts: Mapping[Hashable, Centroids], iterations
 
     With ``until_stable`` a fit stops after the first iteration whose assignment
     equals the previous one for every point (``iterations`` is then a cap).
-    Otherwise every fit runs exactly ``iterations`` iterations; once a fit's
-    assignment repeats, it is at a fixed point (the same assignment gives the
-    same means, which give the same assignment), so its remaining iterations
-    are recorded from that one without another pass over the data.
+    Otherwise every fit runs exactly ``iterations`` passes, without a test for
+    convergence.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
@@ -303,7 +324,7 @@ def fit_many(points: DataFrame, starts: Mapping[Hashable, Centroids], iterations
             active = {k: s for k, s in states.items() if not s.stopped}
             if not active:
                 break
-            results = _iteration(view, active, d, vector, columns)
+            results = _iteration(pts.sparkSession, view, active, d, vector, columns, until_stable)
             for key, st in active.items():
                 rows = results[key]
                 counts = {int(r["cluster"]): (int(r["n"]), float(r["variation"])) for r in rows}
@@ -315,14 +336,8 @@ def fit_many(points: DataFrame, starts: Mapping[Hashable, Centroids], iterations
                 st.iterations = i + 1
                 changed = sum(int(r["changed"]) for r in rows)
                 st.changes.append(changed)
-                if i > 0 and changed == 0:
+                if until_stable and i > 0 and changed == 0:
                     st.stopped = True
-        if not until_stable:
-            for st in states.values():
-                while st.iterations < iterations:
-                    st.history.append((st.iterations, st.history[-1][1]))
-                    st.changes.append(0)
-                    st.iterations += 1
     finally:
         pts.sparkSession.catalog.dropTempView(view)
         if persist:

@@ -24,10 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanstat.functions.columns import require_finite
-from spanstat.workspace import checkpoint_root
+from spanstat.workspace import broadcast_if_small, checkpoint_root
 
 DEFAULT_FANOUT = 1024
-DEFAULT_SORT_LIMIT = 100_000
 
 
 def _keys(by: str | Sequence[str] | None) -> list[str]:
@@ -41,7 +40,7 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     if not keys:
         return left.crossJoin(F.broadcast(right)) if how == "inner" else left.join(
             right, F.lit(True), how)
-    renamed = right.withColumnsRenamed({k: f"_j_{k}" for k in keys})
+    renamed = broadcast_if_small(right.withColumnsRenamed({k: f"_j_{k}" for k in keys}))
     cond = [left[k].eqNullSafe(F.col(f"_j_{k}")) for k in keys]
     return left.join(renamed, cond, how).drop(*[f"_j_{k}" for k in keys])
 
@@ -52,8 +51,7 @@ def clean_values(df: DataFrame, col: str, keys: Sequence[str] = ()) -> DataFrame
 
 
 def values_at_ranks(values: DataFrame, targets: DataFrame, keys: Sequence[str] = (),
-                    fanout: int = DEFAULT_FANOUT,
-                    sort_limit: int = DEFAULT_SORT_LIMIT) -> DataFrame:
+                    fanout: int = DEFAULT_FANOUT) -> DataFrame:
     """Exact value at each requested 0-based rank of the ascending order.
 
     ``values`` has the key columns and ``_v`` (non-null, finite). ``targets`` has
@@ -75,20 +73,24 @@ def values_at_ranks(values: DataFrame, targets: DataFrame, keys: Sequence[str] =
         open_ = state.where(F.col("answer").isNull())
         resolved_parts.append(state.where(F.col("answer").isNotNull())
                               .select(*keys, "rank", F.col("answer").alias("value")))
-        wide = open_.where(F.col("cnt") > sort_limit)
-        if wide.isEmpty():
+        if open_.isEmpty():
             break
-        narrow = open_.where(F.col("cnt") <= sort_limit)
-        state = _narrow(values, wide, keys, fanout).unionByName(narrow).checkpoint()
-    small = state.where(F.col("answer").isNull())
-    if not small.isEmpty():
-        resolved_parts.append(_sort_small(values, small, keys))
+        state = _narrow(values, open_, keys, fanout).checkpoint()
     out = resolved_parts[0]
     for part in resolved_parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def _bucket(v, lo, hi, fanout: int):
+    """Bucket of a value between two different ends, which never share one: every
+    pass tells apart at least the smallest and the largest value of an interval."""
+    # Halves keep (hi - lo) finite even for ranges near the double limits.
+    scaled = (v * 0.5 - lo * 0.5) / (hi * 0.5 - lo * 0.5)
+    inner = F.least(F.floor(scaled * fanout), F.lit(fanout - 1)).cast("int")
+    return F.when(v <= lo, 0).when(v >= hi, fanout - 1).otherwise(inner)
+
+
 def _intervals(targets: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct (key, interval) pairs: ranks sharing an interval read the data once."""
     return targets.select(*keys, "lo", "hi", "below").dropDuplicates([*keys, "lo", "hi", "below"])
@@ -108,9 +110,7 @@ def _narrow(values: DataFrame, wide: DataFrame, keys: list[str], fanout: int) ->
     intervals = _intervals(wide, keys)
     joined = _join_on_keys(values, intervals, keys).where(
         (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-    # Halves keep (hi - lo) finite even for ranges near the double limits.
-    scaled = (F.col("_v") * 0.5 - F.col("lo") * 0.5) / (F.col("hi") * 0.5 - F.col("lo") * 0.5)
-    bucket = F.least(F.floor(scaled * fanout), F.lit(fanout - 1)).cast("int")
+    bucket = _bucket(F.col("_v"), F.col("lo"), F.col("hi"), fanout)
     counts = joined.groupBy(*keys, "lo", "hi", "below", bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("c"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax"))
     per_target = _back_to_targets(wide.select(*keys, "rank", "lo", "hi", "below"), counts, keys)
@@ -126,19 +126,6 @@ def _narrow(values: DataFrame, wide: DataFrame, keys: list[str], fanout: int) ->
     )
 
 
-def _sort_small(values: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
-    """Resolve targets whose interval holds a bounded number of values by sorting them."""
-    intervals = _intervals(small, keys)
-    joined = _join_on_keys(values, intervals, keys).where(
-        (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-    gathered = joined.groupBy(*keys, "lo", "hi", "below").agg(
-        F.array_sort(F.collect_list("_v")).alias("vs"))
-    per_target = _back_to_targets(small.select(*keys, "rank", "lo", "hi", "below"), gathered, keys)
-    return per_target.select(
-        *keys, "rank",
-        F.element_at("vs", (F.col("rank") - F.col("below") + 1).cast("int")).alias("value"))
-
-
 def key_ranges(values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per key (or one row): ``_n``, ``_lo`` and ``_hi`` of ``_v``."""
     aggs = [F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")]
@@ -146,7 +133,7 @@ def key_ranges(values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def select_global(values: DataFrame, ranks: Sequence[int], lo: float, hi: float, n: int,
-                  fanout: int = DEFAULT_FANOUT, sort_limit: int = DEFAULT_SORT_LIMIT) -> dict:
+                  fanout: int = DEFAULT_FANOUT) -> dict:
     """Exact values at ranks of the whole column, the per-rank state kept on the driver.
 
     Without grouping keys the state is a handful of numbers per requested rank,
@@ -156,15 +143,14 @@ def select_global(values: DataFrame, ranks: Sequence[int], lo: float, hi: float,
     state = {int(r): [lo, hi, 0, n] for r in sorted(set(ranks))}
     answers = {r: lo for r in state if lo == hi}
     while True:
-        wide = {r: st for r, st in state.items() if r not in answers and st[3] > sort_limit}
+        wide = {r: st for r, st in state.items() if r not in answers}
         if not wide:
             break
         keyed = list(wide.items())
         v = F.col("_v")
         parts = []
         for idx, (_, (a, b, _, _)) in enumerate(keyed):
-            scaled = (v * 0.5 - F.lit(a * 0.5)) / F.lit(b * 0.5 - a * 0.5)
-            bucket = F.least(F.floor(scaled * fanout), F.lit(fanout - 1)).cast("int")
+            bucket = _bucket(v, F.lit(a), F.lit(b), fanout)
             parts.append(F.when((v >= F.lit(a)) & (v <= F.lit(b)),
                                 F.struct(F.lit(idx).alias("t"), bucket.alias("b"))))
         counted = (values.select("_v", F.explode(F.array(*parts)).alias("s"))
@@ -184,27 +170,11 @@ def select_global(values: DataFrame, ranks: Sequence[int], lo: float, hi: float,
                         answers[r] = row["bmin"]
                     break
                 below += row["c"]
-    small = [(r, st) for r, st in state.items() if r not in answers]
-    if small:
-        v = F.col("_v")
-        parts = [F.when((v >= F.lit(st[0])) & (v <= F.lit(st[1])), F.lit(idx))
-                 for idx, (_, st) in enumerate(small)]
-        offset = None
-        for idx, (r, st) in enumerate(small):
-            cond = F.col("t") == idx
-            offset = F.when(cond, F.lit(r - st[2] + 1)) if offset is None else \
-                offset.when(cond, F.lit(r - st[2] + 1))
-        rows = (values.select("_v", F.explode(F.array(*parts)).alias("t"))
-                .where(F.col("t").isNotNull())
-                .groupBy("t").agg(F.array_sort(F.collect_list("_v")).alias("vs"))
-                .select("t", F.element_at("vs", offset.cast("int")).alias("value")).collect())
-        for row in rows:
-            answers[small[row["t"]][0]] = row["value"]
     return answers
 
 
 def exact_median(df: DataFrame, col: str = "value", by: str | Sequence[str] | None = None,
-                 fanout: int = DEFAULT_FANOUT, sort_limit: int = DEFAULT_SORT_LIMIT,
+                 fanout: int = DEFAULT_FANOUT,
                  method: str = "select") -> DataFrame:
     """Exact median ([keys...], n, median): the middle value, or the mean of the two.
 
@@ -230,7 +200,7 @@ def exact_median(df: DataFrame, col: str = "value", by: str | Sequence[str] | No
         median = None
         if n > 0:
             a, b = (n - 1) // 2, n // 2
-            found = select_global(values, [a, b], r["_lo"], r["_hi"], n, fanout, sort_limit)
+            found = select_global(values, [a, b], r["_lo"], r["_hi"], n, fanout)
             median = found[a] if found[a] == found[b] else (found[a] + found[b]) / 2
         return df.sparkSession.createDataFrame([(n, median)], "n bigint, median double")
     # One aggregate per key (keys with only nulls included) serves both the
@@ -244,7 +214,7 @@ def exact_median(df: DataFrame, col: str = "value", by: str | Sequence[str] | No
         *keys, "_n", "_lo", "_hi",
         F.explode(F.array_distinct(F.array(
             F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)))).alias("rank"))
-    found = values_at_ranks(values, targets, keys, fanout, sort_limit)
+    found = values_at_ranks(values, targets, keys, fanout)
     mids = found.groupBy(*keys).agg(F.min("value").alias("_a"), F.max("value").alias("_b"))
     median = F.when(F.col("_a") == F.col("_b"), F.col("_a")).otherwise(
         (F.col("_a") + F.col("_b")) / 2)
@@ -254,7 +224,7 @@ def exact_median(df: DataFrame, col: str = "value", by: str | Sequence[str] | No
 
 def value_at_rank(df: DataFrame, col: str = "value",
                   fractions: Sequence[float] = (0.0, 0.25, 0.5, 0.75, 1.0),
-                  fanout: int = DEFAULT_FANOUT, sort_limit: int = DEFAULT_SORT_LIMIT) -> DataFrame:
+                  fanout: int = DEFAULT_FANOUT) -> DataFrame:
     """Exact values at positions ``floor(f * (N - 1))``: fraction, position, value."""
     values = clean_values(df, col)
     r = key_ranges(values).first()
@@ -263,15 +233,14 @@ def value_at_rank(df: DataFrame, col: str = "value",
     if n > 0:
         positions = [(float(f), int(math.floor(float(f) * (n - 1)))) for f in fractions]
         found = select_global(values, [p for _, p in positions], r["_lo"], r["_hi"], n,
-                              fanout, sort_limit)
+                              fanout)
         rows = [(f, p, found[p]) for f, p in positions]
     return df.sparkSession.createDataFrame(rows, "fraction double, position bigint, value double")
 
 
 def group_value_at_rank(df: DataFrame, col: str = "value", by: str | Sequence[str] = "group_id",
                         fractions: Sequence[float] = (0.0, 0.25, 0.5, 0.75, 1.0),
-                        fanout: int = DEFAULT_FANOUT,
-                        sort_limit: int = DEFAULT_SORT_LIMIT) -> DataFrame:
+                        fanout: int = DEFAULT_FANOUT) -> DataFrame:
     """Per key, exact values at positions ``floor(f * (N - 1))`` of its ascending
     values: [keys...], fraction, position, value. Keys without values give no rows.
 
@@ -280,13 +249,14 @@ def group_value_at_rank(df: DataFrame, col: str = "value", by: str | Sequence[st
     """
     keys = _keys(by)
     values = clean_values(df, col, keys)
-    ranges = key_ranges(values, keys).where(F.col("_n") > 0)
+    checkpoint_root(df.sparkSession)
+    ranges = key_ranges(values, keys).where(F.col("_n") > 0).checkpoint()
     fr = F.array(*[F.lit(float(f)) for f in fractions])
     targets = ranges.select(*keys, "_n", "_lo", "_hi", F.explode(fr).alias("fraction")).withColumn(
         "rank", F.floor(F.col("fraction") * (F.col("_n") - 1)).cast("bigint"))
     distinct_targets = targets.select(*keys, "_n", "_lo", "_hi", "rank").dropDuplicates(
         [*keys, "rank"])
-    found = values_at_ranks(values, distinct_targets, keys, fanout, sort_limit)
+    found = values_at_ranks(values, distinct_targets, keys, fanout)
     renamed = found.withColumnsRenamed({k: f"_f_{k}" for k in keys}).withColumnRenamed(
         "rank", "_f_rank")
     cond = [targets[k].eqNullSafe(F.col(f"_f_{k}")) for k in keys] + [

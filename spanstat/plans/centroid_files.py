@@ -6,13 +6,15 @@ steps and write centroids back as keyed text so that rounds can be chained.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanstat.operators import kmeans as K
 from spanstat.plans.points import ITERATIONS, centroid_set, load_points
 from spanstat.sources import text as T
-from spanstat.workspace import job_folder, table_path
+from spanstat.workspace import job_folder, lasting_folder, path_exists, table_path
 
 DEFAULT_CENTROID_FILE = "start-01.txt"
 
@@ -141,12 +143,13 @@ SELECT cluster, [avg(f[1]), avg(f[2])] AS centroid FROM a GROUP BY cluster
 """
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(path).limit(1).collect()
-        return True
-    except Exception:
+def _is_done(spark: SparkSession, path: str, start: str) -> bool:
+    """Whether a round's marker exists; one left by other starting centroids fails the job."""
+    if not path_exists(spark, path):
         return False
+    if [r["value"] for r in spark.read.text(path).collect()] != [start]:
+        raise ValueError(f"{path} belongs to a run from other starting centroids")
+    return True
 
 
 def chained_kmeans(points: DataFrame, start: K.Centroids, rounds: int, out: str) -> DataFrame:
@@ -154,20 +157,22 @@ def chained_kmeans(points: DataFrame, start: K.Centroids, rounds: int, out: str)
 
     Round r writes ``out/round-NNNN`` and then a marker ``out/round-NNNN.done``;
     a restart skips every round whose marker exists and continues from its file,
-    so a stopped run finishes with the same outputs as an uninterrupted one.
+    so a stopped run finishes with the same outputs as an uninterrupted one. The
+    marker names the starting centroids, so no other run takes the rounds over.
     Returns round, cluster, centroid for every round.
     """
     if rounds < 1:
         raise ValueError("rounds must be at least 1")
     spark = points.sparkSession
     pts = points.persist()
+    mark = hashlib.sha256(repr(start).encode()).hexdigest()
     try:
         cents = start
         for r in range(1, rounds + 1):
             path = f"{out}/round-{r:04d}"
-            if not _exists(spark, f"{path}.done"):
+            if not _is_done(spark, f"{path}.done", mark):
                 kmeans_text_step(pts, cents, path)
-                spark.createDataFrame([(path,)], "line string").coalesce(1).write.mode(
+                spark.createDataFrame([(mark,)], "line string").coalesce(1).write.mode(
                     "overwrite").text(f"{path}.done")
             cents = K.collect_centroids(
                 T.read_centroids(spark, path, keyed_only=True).select("cluster", "centroid"))
@@ -187,7 +192,8 @@ def point_files_chained_kmeans(spark: SparkSession, root: str,
     """Chained steps over the point files from a centroid file."""
     cents = _file_centroids(spark, root, centroid_file)
     points = T.parse_points(load_point_lines(spark, root))
-    return chained_kmeans(points, cents, rounds, out or job_folder(spark, "chained-kmeans"))
+    return chained_kmeans(points, cents, rounds, out or lasting_folder(
+        spark, "chained-kmeans", table_path(root, "point_lines"), cents))
 
 
 def point_files_score(spark: SparkSession, root: str, set_id: int = 1,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spanstat.operators import stats as S
 from spanstat.sources import text as T
-from spanstat.workspace import checkpoint_root, job_folder, table_path
+from spanstat.workspace import checkpoint_root, lasting_folder, path_exists, table_path
 
 
 def load_inbox_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -246,11 +246,10 @@ def _replace_by_file(rows: DataFrame, path: str) -> None:
 
 
 def _loaded_copies(spark: SparkSession, typed_path: str, quarantine_path: str) -> DataFrame | None:
-    try:
-        typed = spark.read.parquet(typed_path).select("file", "arrived_at")
-        quarantine = spark.read.parquet(quarantine_path).select("file", "arrived_at")
-    except Exception:
+    if not (path_exists(spark, typed_path) and path_exists(spark, quarantine_path)):
         return None
+    typed = spark.read.parquet(typed_path).select("file", "arrived_at")
+    quarantine = spark.read.parquet(quarantine_path).select("file", "arrived_at")
     # Cut from the tables' lineage: the ingest then overwrites their partitions.
     checkpoint_root(spark)
     return typed.unionByName(quarantine).groupBy("file").agg(
@@ -265,7 +264,7 @@ FROM k WHERE k.defect IS NULL
 
 
 def inbox_quarantine_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Ingest the inbox into a fresh folder and return the typed table."""
+    """Ingest the inbox and return the typed table; later runs replace re-delivered files."""
     typed, _ = ingest_measurements(load_inbox_lines(spark, root),
-                                   out or job_folder(spark, "inbox-ingest"))
+                                   out or lasting_folder(spark, "inbox-ingest", table_path(root, "inbox_lines")))
     return typed

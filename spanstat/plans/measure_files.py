@@ -16,7 +16,7 @@ from spanstat.operators import histogram as H
 from spanstat.operators import ranks as R
 from spanstat.operators import stats as S
 from spanstat.sources import text as T
-from spanstat.workspace import job_folder, table_path
+from spanstat.workspace import checkpoint_root, lasting_folder, table_path
 
 BINS = 10
 
@@ -65,16 +65,16 @@ SELECT count(value) AS n, avg(value) AS mean, stddev_pop(value) AS std,
 
 
 def timed_summary(spark: SparkSession, lines: DataFrame, log_dir: str,
-                  workers: int | None = None) -> DataFrame:
-    """The summary job, timed from call to result, appending ``workers seconds``
+                  workers: int | None = None, start: float | None = None) -> DataFrame:
+    """The summary job, timed from ``start`` (a ``time.time()``, by default the call) to the result, appending ``workers seconds``
     to the timing log folder ``log_dir`` (one new file per run, never rewriting
     earlier ones). Returns the statistics with workers and seconds."""
-    start = time.perf_counter()
+    start = time.time() if start is None else start
     workers = int(workers or spark.sparkContext.defaultParallelism)
     if workers < 1:
         raise ValueError("workers must be positive")
     row = summary_of(T.parse_measurements(lines)).first()
-    seconds = time.perf_counter() - start
+    seconds = time.time() - start
     append_timing(spark, log_dir, workers, seconds)
     return spark.createDataFrame(
         [(row["n"], row["mean"], row["std"], row["min"], row["max"], workers, seconds)],
@@ -100,10 +100,15 @@ def read_timing_log(spark: SparkSession, log_dir: str, name: str = "timing.log")
 
 
 def measure_files_timed_summary(spark: SparkSession, root: str, workers: int | None = None,
-                                log_dir: str | None = None) -> DataFrame:
-    """The timed summary job over the measurement lines."""
-    return timed_summary(spark, load_measure_lines(spark, root),
-                         log_dir or job_folder(spark, "timing-log"), workers)
+                                log_dir: str | None = None, start: float | None = None) -> DataFrame:
+    """The timed summary job over the measurement lines, opening the table included.
+
+    A job of its own passes the time at which its process began as ``start``, so
+    that Spark's start-up counts as well. Runs over the same table share one log.
+    """
+    start = time.time() if start is None else start
+    log_dir = log_dir or lasting_folder(spark, "timing-log", table_path(root, "measure_lines"))
+    return timed_summary(spark, load_measure_lines(spark, root), log_dir, workers, start)
 
 
 def _range_and_stats(values: DataFrame) -> DataFrame:
@@ -179,8 +184,12 @@ FROM r LEFT JOIN pick ON TRUE
 
 
 def measure_files_exact_median(spark: SparkSession, root: str) -> DataFrame:
-    """Exact median of the value field by distributed selection."""
-    return R.exact_median(parsed_measurements(spark, root).select("value"), "value")
+    """Exact median of the value field by distributed selection.
+
+    The text is parsed once; the passes of the selection read the kept values.
+    """
+    checkpoint_root(spark)
+    return R.exact_median(parsed_measurements(spark, root).select("value").checkpoint(), "value")
 
 
 EXACT_MEDIAN_SQL = _PARSED_SQL + "SELECT count(value) AS n, median(value) AS median FROM m"

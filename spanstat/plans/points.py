@@ -142,8 +142,7 @@ def points_cluster_scatter(spark: SparkSession, root: str, set_id: int = 1) -> D
 
 def points_update_centroids(spark: SparkSession, root: str) -> DataFrame:
     """Mean vector per label: cluster = label, n, centroid."""
-    labelled = _points(spark, root).where(F.col("label").isNotNull())
-    return K.update_centroids(labelled, "label")
+    return K.update_centroids(_points(spark, root), "label")
 
 
 UPDATE_CENTROIDS_SQL = """

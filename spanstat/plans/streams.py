@@ -1,8 +1,8 @@
 """Streaming versions of the statistics, bound to the tables.
 
-Each call runs its stream over the table with a fresh checkpoint folder under
-the session's checkpoint root and returns the final result; pass ``out`` to
-resume an earlier run instead.
+Each call continues its stream where the last one over the same table stopped, in
+a folder that follows from the query and its input, and returns the result over
+everything read so far; ``out`` names another folder.
 """
 
 from __future__ import annotations
@@ -15,49 +15,50 @@ from spanstat.plans import readings as reading_plans
 from spanstat.plans.points import centroid_set
 from spanstat.streaming import aggregates as A
 from spanstat.streaming import inbox as I
-from spanstat.workspace import job_folder, table_path
+from spanstat.workspace import lasting_folder, table_path
 
 
 def readings_streaming_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Running summary statistics of readings.value."""
     return A.streaming_summary(spark, table_path(root, "readings"),
-                               out or job_folder(spark, "stream-summary"))
+                               out or lasting_folder(spark, "stream-summary", table_path(root, "readings")))
 
 
 def readings_streaming_group_stats(spark: SparkSession, root: str,
                                    out: str | None = None) -> DataFrame:
     """Running per-group statistics of readings.value."""
     return A.streaming_group_stats(spark, table_path(root, "readings"),
-                                   out or job_folder(spark, "stream-groups"))
+                                   out or lasting_folder(spark, "stream-groups", table_path(root, "readings")))
 
 
 def readings_streaming_fixed_histogram(spark: SparkSession, root: str,
                                        out: str | None = None) -> DataFrame:
     """Running histogram of readings.value with edges at multiples of 25 from 0."""
     return A.streaming_fixed_histogram(spark, table_path(root, "readings"),
-                                       out or job_folder(spark, "stream-histogram"), 0.0, 25.0)
+                                       out or lasting_folder(spark, "stream-histogram", table_path(root, "readings")), 0.0, 25.0)
 
 
 def points_streaming_cluster_counts(spark: SparkSession, root: str, set_id: int = 1,
                                     out: str | None = None) -> DataFrame:
     """Running cluster sizes and variations of streamed points against set 1."""
+    cents = centroid_set(spark, root, set_id)
     return A.streaming_cluster_counts(spark, table_path(root, "points"),
-                                      centroid_set(spark, root, set_id),
-                                      out or job_folder(spark, "stream-clusters"))
+                                      cents, out or lasting_folder(
+                                          spark, "stream-clusters", table_path(root, "points"), cents))
 
 
 def inbox_streaming_daily_stats(spark: SparkSession, root: str,
                                 out: str | None = None) -> DataFrame:
     """Daily inbox statistics kept current as files arrive."""
     return I.streaming_daily_stats(spark, table_path(root, "inbox_lines"),
-                                   out or job_folder(spark, "stream-daily"))
+                                   out or lasting_folder(spark, "stream-daily", table_path(root, "inbox_lines")))
 
 
 def inbox_incremental_totals(spark: SparkSession, root: str,
                              out: str | None = None) -> DataFrame:
     """Per-file totals maintained as inbox files arrive."""
     return I.incremental_file_totals(spark, table_path(root, "inbox_lines"),
-                                     out or job_folder(spark, "stream-file-totals"))
+                                     out or lasting_folder(spark, "stream-file-totals", table_path(root, "inbox_lines")))
 
 
 # Reference SQL: after all rows, each stream equals its batch statement.

@@ -48,14 +48,15 @@ def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> Da
     if not numbered:
         return raw.select(name.alias("file"), F.lit(None).cast("bigint").alias("line_no"),
                           F.col("value").alias("line"))
-    rows = raw.select(name.alias("file"), F.col("_metadata.file_block_start").alias("_start"),
+    # Files of one name in different folders are numbered apart.
+    rows = raw.select(name.alias("file"), F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"),
                       F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
-    splits = rows.groupBy("file", "_start").agg(F.count(F.lit(1)).alias("_n"),
+    splits = rows.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_n"),
                                                 F.min("_id").alias("_first"))
-    in_file = Window.partitionBy("file").orderBy("_start").rowsBetween(
+    in_file = Window.partitionBy("_path").orderBy("_start").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     offsets = splits.withColumn("_offset", F.sum("_n").over(in_file) - F.col("_n"))
-    return rows.join(offsets, ["file", "_start"]).select(
+    return rows.join(offsets, ["_path", "_start"]).select(
         "file", (F.col("_offset") + F.col("_id") - F.col("_first")).alias("line_no"), "line")
 
 

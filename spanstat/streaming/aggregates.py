@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from spanstat.operators import kmeans as K
 from spanstat.operators.histogram import fixed_bin
 from spanstat.operators.stats import stats_columns
-from spanstat.workspace import stream_path
+from spanstat.workspace import path_exists, stream_path
 
 
 def read_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -46,10 +46,9 @@ def run_complete(result: DataFrame, out: str, schema: StructType | str) -> DataF
              .option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    try:
-        return spark.read.parquet(result_path)
-    except Exception:
+    if not path_exists(spark, result_path):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(result_path)
 
 
 def summary_stream(stream: DataFrame, col: str = "value") -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from spanstat.plans.inbox import copy_totals, daily_from_file_totals, merge_copies
 from spanstat.streaming.aggregates import read_stream
+from spanstat.workspace import path_exists
 
 FILE_TOTALS_SCHEMA = ("file string, arrived_at timestamp_ntz, n bigint, bad bigint, "
                       "total double, total_sq double, lo double, hi double, "
@@ -29,10 +30,9 @@ FILE_TOTALS_SCHEMA = ("file string, arrived_at timestamp_ntz, n bigint, bad bigi
 
 def _previous_version(spark: SparkSession, files_path: str, batch_id: int) -> DataFrame:
     empty = spark.createDataFrame([], FILE_TOTALS_SCHEMA)
-    try:
-        versions = spark.read.parquet(files_path)
-    except Exception:
+    if not path_exists(spark, files_path):
         return empty
+    versions = spark.read.parquet(files_path)
     older = versions.where(F.col("batch") < batch_id)
     last = older.agg(F.max("batch")).first()[0]
     if last is None:

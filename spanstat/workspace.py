@@ -8,10 +8,13 @@ setting is absent and the session runs in local mode (as in tests).
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,6 +40,41 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/spanstat/{name}-{uuid.uuid4().hex}"
 
 
+def _status(spark: SparkSession, path: str):
+    """Spark's file status of a path, or None if there is no such path."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.getFileStatus(place) if store.exists(place) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists. A store that can't be read fails the job."""
+    return _status(spark, path) is not None
+
+
+def lasting_folder(spark: SparkSession, name: str, source: str, *parameters) -> str:
+    """The folder to which every run of a job with this input returns.
+
+    It follows from the job's name, its input path and its parameters, so a run
+    after a stop, also one in a new session, finds what the last one left. If
+    the input is a single file, another file in its place gets another folder.
+    """
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a folder shared by all executors")
+        root = os.path.join(tempfile.gettempdir(), "spanstat-jobs")
+    status = _status(spark, source)
+    version = (status.getLen(), status.getModificationTime()) if status and status.isFile() else ()
+    key = hashlib.sha256(repr((source, version, parameters)).encode()).hexdigest()[:24]
+    return f"{root.rstrip('/')}/spanstat/{name}-{key}"
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """Mark a checkpointed side table for broadcast if it has few rows; else leave it as it is."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def table_path(root: str, table: str) -> str:
     """Path of one Parquet table inside a folder of tables."""
     return f"{root.rstrip('/')}/{table}.parquet"

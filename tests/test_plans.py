@@ -65,7 +65,7 @@ def test_results_survive_repartitioning(spark, parts):
     rnd = random.Random(5)
     df = spark.createDataFrame([(rnd.choice("abc"), round(rnd.expovariate(0.1), 2)) for _ in range(3000)],
                                "group_id string, value double").repartition(parts)
-    med = sorted(tuple(r) for r in R.exact_median(df, by="group_id", fanout=8, sort_limit=100).collect())
+    med = sorted(tuple(r) for r in R.exact_median(df, by="group_id", fanout=8).collect())
     hist = sorted(tuple(r) for r in H.histogram(df).collect())
     base = df.coalesce(1)
     assert med == sorted(tuple(r) for r in R.exact_median(base, by="group_id", method="builtin").collect())

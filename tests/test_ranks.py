@@ -33,9 +33,9 @@ def test_forced_narrowing_matches_sort(spark, seed):
     # Skewed values with heavy duplicates and a few far outliers.
     vals = [round(rnd.expovariate(0.05), 2) for _ in range(3000)] + [7.0] * 900 + [1e6, -3e5]
     df = values_df(spark, vals).repartition(5)
-    r = R.exact_median(df, fanout=4, sort_limit=50).first()
+    r = R.exact_median(df, fanout=4).first()
     assert r["median"] == python_median(vals)
-    ranks = R.value_at_rank(df, fanout=3, sort_limit=20).collect()
+    ranks = R.value_at_rank(df, fanout=3).collect()
     s = sorted(vals)
     for row in ranks:
         pos = int(row["fraction"] * (len(vals) - 1))
@@ -49,7 +49,7 @@ def test_group_median_with_hot_group(spark):
     rows += [(None, 5.0), (None, 6.0), ("nulls", None)]
     df = spark.createDataFrame(rows, "group_id string, value double")
     got = {r["group_id"]: (r["n"], r["median"])
-           for r in R.exact_median(df, by="group_id", fanout=4, sort_limit=30).collect()}
+           for r in R.exact_median(df, by="group_id", fanout=4).collect()}
     groups = {}
     for g, v in rows:
         groups.setdefault(g, [])
@@ -91,7 +91,7 @@ def test_approx_quantiles_within_rank_error(spark):
 def test_builtin_method_agrees(spark):
     vals = [float(i % 17) for i in range(301)]
     df = values_df(spark, vals)
-    a = R.exact_median(df, fanout=2, sort_limit=10).first()
+    a = R.exact_median(df, fanout=2).first()
     b = R.exact_median(df, method="builtin").first()
     assert a["median"] == b["median"] == python_median(vals)
 
@@ -102,7 +102,7 @@ def test_group_value_at_rank_with_hot_group(spark):
     rows += [(f"g{i % 7}", float(i % 13)) for i in range(70)] + [(None, 1.0), ("empty", None)]
     df = spark.createDataFrame(rows, "group_id string, value double")
     got = {(r["group_id"], r["fraction"]): (r["position"], r["value"])
-           for r in R.group_value_at_rank(df, fanout=3, sort_limit=25).collect()}
+           for r in R.group_value_at_rank(df, fanout=3).collect()}
     groups = {}
     for g, v in rows:
         if v is not None:
@@ -129,10 +129,10 @@ def test_selection_matches_sorting(spark, rows):
         if v is not None:
             groups[g].append(v)
     got = {r["group_id"]: (r["n"], r["median"])
-           for r in R.exact_median(df, by="group_id", fanout=2, sort_limit=3).collect()}
+           for r in R.exact_median(df, by="group_id", fanout=2).collect()}
     assert got == {g: (len(vs), python_median(vs) if vs else None) for g, vs in groups.items()}
     every = [v for _, v in rows if v is not None]
-    whole = R.exact_median(df, fanout=2, sort_limit=3).first()
+    whole = R.exact_median(df, fanout=2).first()
     assert (whole["n"], whole["median"]) == (len(every), python_median(every) if every else None)
 
 
