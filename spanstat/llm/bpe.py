@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 #: Characters per piece of a long text, and remembered chunks per Python worker.
 PIECE_CHARS = 1_000_000
-MEMORY_CHUNKS = 600_000
+MEMORY_CHUNKS = 1_200_000
 
 #: A single blank between two other characters always starts a new token.
 _BLANK = re.compile(r"(?<=\S) (?=\S)")
