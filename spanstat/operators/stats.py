@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from spanstat.workspace import broadcast_if_small, checkpoint_root
 
 
 def stats_columns(value: Column, variance: bool = False) -> list[Column]:
@@ -96,3 +97,36 @@ def component_stats(df: DataFrame, vector: str = "features") -> DataFrame:
         F.min("x").alias("min"),
         F.max("x").alias("max"),
     ).select(F.col("dim").cast("int").alias("dim"), "n", "mean", "std", "min", "max")
+
+
+def outliers(df: DataFrame, by: str, col: str = "value", limit: float = 3.0) -> DataFrame:
+    """Rows whose value lies over ``limit`` population standard deviations from its group's mean.
+
+    Adds ``score``, that distance with its sign, to the columns of ``df``. Groups
+    compare exactly and a null key is one group; null values and groups of equal
+    values give no rows. The group statistics are counted first and sent to the
+    rows if they are few, so a large group stays where it is.
+    """
+    checkpoint_root(df.sparkSession)
+    groups = group_stats(df, by, col).where("min < max").select(
+        F.col(by).alias("_by"), F.col("mean").alias("_mean"), F.col("std").alias("_std")).checkpoint()
+    score = (F.col(col) - F.col("_mean")) / F.col("_std")
+    return (df.join(broadcast_if_small(groups), df[by].eqNullSafe(F.col("_by")))
+              .withColumn("score", score).where(F.abs("score") > limit).drop("_by", "_mean", "_std"))
+
+
+def group_shift(new: DataFrame, known: DataFrame, by: str, col: str = "value") -> DataFrame:
+    """How far each group's new mean lies from the known one, in known standard deviations.
+
+    One row per group of either side. ``shift`` is null if a side has no values
+    or all known values are equal.
+    """
+    a = group_stats(new, by, col).select(F.col(by).alias("_a"), F.col("n").alias("new_n"), F.col("mean").alias("new_mean"), F.lit(True).alias("_new"))
+    b = group_stats(known, by, col).select(
+        F.col(by).alias("_b"), F.col("n").alias("known_n"), F.col("mean").alias("known_mean"),
+        F.col("std").alias("known_std"), (F.col("min") < F.col("max")).alias("_varies"))
+    shift = F.when(F.col("_varies"), (F.col("new_mean") - F.col("known_mean")) / F.col("known_std"))
+    return a.join(b, F.col("_a").eqNullSafe(F.col("_b")), "full").select(
+        F.when(F.col("_new"), F.col("_a")).otherwise(F.col("_b")).alias(by),
+        F.coalesce("new_n", F.lit(0)).alias("new_n"), "new_mean",
+        F.coalesce("known_n", F.lit(0)).alias("known_n"), "known_mean", "known_std", shift.alias("shift"))

@@ -268,3 +268,22 @@ def inbox_quarantine_ingest(spark: SparkSession, root: str, out: str | None = No
     typed, _ = ingest_measurements(load_inbox_lines(spark, root),
                                    out or lasting_folder(spark, "inbox-ingest", table_path(root, "inbox_lines")))
     return typed
+
+
+def inbox_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Level of newly arrived values against the known readings, group by group."""
+    kept = T.classify_measurements(latest_copies(load_inbox_lines(spark, root)))
+    known = spark.read.parquet(table_path(root, "readings"))
+    return S.group_shift(kept.where(F.col("defect").isNull()), known, "group_id")
+
+
+INBOX_SHIFT_SQL = _CLASSIFIED_SQL + """
+, a AS (SELECT group_id, count(value) AS n, avg(value) AS m FROM k WHERE defect IS NULL GROUP BY group_id),
+b AS (SELECT group_id, count(value) AS n, avg(value) AS m, stddev_pop(value) AS s,
+             min(value) < max(value) AS varies FROM readings GROUP BY group_id),
+i AS (SELECT group_id FROM a UNION SELECT group_id FROM b)
+SELECT i.group_id, coalesce(a.n, 0) AS new_n, a.m AS new_mean, coalesce(b.n, 0) AS known_n,
+       b.m AS known_mean, b.s AS known_std, CASE WHEN b.varies THEN (a.m - b.m) / b.s END AS shift
+FROM i LEFT JOIN a ON i.group_id IS NOT DISTINCT FROM a.group_id
+       LEFT JOIN b ON i.group_id IS NOT DISTINCT FROM b.group_id
+"""

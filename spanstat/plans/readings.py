@@ -346,3 +346,17 @@ f AS (SELECT * FROM (VALUES (0.0), (0.25), (0.5), (0.75), (1.0)) t(fraction))
 SELECT v.group_id, f.fraction, CAST(v.pos AS BIGINT) AS position, v.value
 FROM v, f WHERE v.pos = floor(f.fraction * (v.n - 1))
 """
+
+
+def readings_group_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Readings over three standard deviations from their group's mean."""
+    return S.outliers(load_readings(spark, root), "group_id").select("reading_id", "group_id", "value", "score")
+
+
+GROUP_OUTLIERS_SQL = """
+WITH g AS (SELECT group_id, avg(value) AS m, stddev_pop(value) AS s FROM readings
+           GROUP BY group_id HAVING min(value) < max(value))
+SELECT r.reading_id, r.group_id, r.value, (r.value - g.m) / g.s AS score
+FROM readings r JOIN g ON r.group_id IS NOT DISTINCT FROM g.group_id
+WHERE abs((r.value - g.m) / g.s) > 3
+"""

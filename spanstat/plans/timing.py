@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spanstat.operators import runs as U
 from spanstat.sources import text as T
@@ -90,3 +91,14 @@ GROUP BY s.log, s.experiment
 def run_logs_amdahl_fit(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares serial fraction of Amdahl's law per experiment."""
     return U.amdahl_fit(load_run_logs(spark, root))
+
+
+def run_logs_scaling_report(spark: SparkSession, root: str) -> DataFrame:
+    """Speedup and throughput for every data size and number of workers."""
+    sizes = spark.read.parquet(table_path(root, "run_log_sizes"))
+    runs = U.speedup(load_run_logs(spark, root)).withColumn("experiment", F.col("experiment").cast("bigint"))
+    timed = F.col("seconds") > 0
+    return runs.join(sizes, ["log", "experiment"], "left").groupBy("data_rows", "workers").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if(timed).alias("timed"),
+        F.avg(F.when(timed, F.col("speedup"))).alias("mean_speedup"),
+        F.try_divide(F.col("data_rows") * F.count_if(timed), F.sum(F.when(timed, F.col("seconds")))).alias("throughput"))
