@@ -29,6 +29,7 @@ MEMORY_CHUNKS = 1_200_000
 #: A single blank between two other characters always starts a new token.
 _BLANK = re.compile(r"(?<=\S) (?=\S)")
 _MARKS = tuple(".,;:!?")
+_RARE_SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"]
 
 
 def byte_characters() -> list[str]:
@@ -102,7 +103,8 @@ class _Chunks(dict):
 
 def _words(text: str) -> list[str]:
     """Cut at every single blank between two other characters."""
-    if len(text.split()) == text.count(" ") + text.count("\n") + 1:  # no other white space, and none in a row
+    # With blanks and line ends only, and none in a row, every blank is such a cut.
+    if len(text.split()) == text.count(" ") + text.count("\n") + 1 and not any(c in text for c in _RARE_SPACES):
         return text.split(" ")
     return _BLANK.split(text)
 

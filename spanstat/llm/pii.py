@@ -21,15 +21,15 @@ from spanstat.llm.tables import numbered, saved
 KINDS = ("email", "ip", "card", "phone")
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")  # long numbers are tried from their start only
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 #: A stretch that may hold an IP address, card or phone number: all of their characters.
 _NUMERIC = re.compile(r"[+0-9][\x20().0-9+-]{5,}")
-_AT = re.compile(r"[^\s@]*@[^\s]*")
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 #: Words that may be identifiers: at least 6 characters with a digit in them.
-_CODE = re.compile(r"[0-9A-Za-z_+/=-]*[0-9][0-9A-Za-z_+/=-]*")
+_CODE = re.compile(r"(?<![0-9A-Za-z_+/=-])[A-Za-z_+/=-]*+[0-9][0-9A-Za-z_+/=-]*")
 _WORD = re.compile(r"[^\W\d_]+|[^\s\w]")
 #: Seeds besides the base kinds: long hexadecimal strings with letters and digits.
 _SECRET = re.compile(r"(?=[0-9]*[a-f])[0-9a-f]{32,}")
@@ -43,6 +43,11 @@ def _luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _byte(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of the base patterns, by kind in the order of KINDS, then start.
 
@@ -51,18 +56,19 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     is dropped.
     """
     found: dict[str, list[tuple[int, int]]] = {k: [] for k in KINDS}
-    at = text.find("@")
+    at, done = text.find("@"), 0
     while at >= 0:
-        # No match holds white space, so each word with an @ is searched by itself.
+        # A match holds one @, so each is tried once, from the first character that can belong to it.
         left = at
-        while left and not text[left - 1].isspace():
+        while left > done and text[left - 1] in _LOCAL:
             left -= 1
-        right = _AT.match(text, at).end()
-        found["email"] += [m.span() for m in EMAIL.finditer(text, left, right)]
-        at = text.find("@", right)
+        if left < at and (m := EMAIL.match(text, left)):
+            found["email"].append(m.span())
+            done = m.end()
+        at = text.find("@", at + 1)
     for zone in _NUMERIC.finditer(text):
         a, b = zone.span()
-        found["ip"] += [m.span() for m in IP.finditer(text, a, b) if max(map(int, m[0].split("."))) <= 255]
+        found["ip"] += [m.span() for m in IP.finditer(text, a, b) if all(map(_byte, m[0].split(".")))]
         for m in CARD.finditer(text, a, b):
             digits = m[0].replace(" ", "").replace("-", "")
             if 16 <= len(digits) <= 19 and _luhn(digits):

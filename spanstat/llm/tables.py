@@ -34,6 +34,6 @@ def numbered(df: DataFrame, name: str = "row_key") -> DataFrame:
 
 def words_of(text: Column) -> Column:
     """Words of a text: runs of anything but ASCII white space; none for null."""
-    trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), f"^[{SPACE_CLASS}]+|[{SPACE_CLASS}]+$", "")
+    trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), f"^[{SPACE_CLASS}]++|(?<![{SPACE_CLASS}])[{SPACE_CLASS}]++$", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, f"[{SPACE_CLASS}]+"))

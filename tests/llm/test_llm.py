@@ -210,6 +210,15 @@ def test_personal_data(spark):
     assert clean[13] == "mail [EMAIL] or [EMAIL], call [PHONE]"
 
 
+def test_personal_data_in_very_long_words():
+    # Made-up runs of one character: a search that starts anew at each of them would take hours.
+    n = 500_000
+    for text in ("9" * n + ".1.1.1", "a" * n, "1" * n, "a" * n + "!", "@" * n):
+        assert pii.base_spans(text) == [] and len(pii.mentions(text, [])) <= 1
+    assert pii.base_spans("0" * n + "7.1.1.1") == [("ip", 0, n + 7)]
+    assert pii.base_spans("x@y.zz_w@v.uu") == [("email", 0, 6), ("email", 6, 13)]
+
+
 def test_main_text_of_pages(spark):
     page = ("<html><head><title>T</title></head><body><nav><a href=x>Menu</a></nav><article><h1>Head &amp; more</h1>"
             "<p>One <b>bold</b>\n text {0}<p>Two<script>x('</p>')</script><section class='comments'><p>Nice!</p></section></article>"
