@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanstat.operators import kmeans as K
+from spanstat.operators.seeding import kmeans_plus_plus
 from spanstat.plans.points import ITERATIONS, centroid_set, load_points
 from spanstat.sources import text as T
 from spanstat.workspace import job_folder, lasting_folder, path_exists, table_path
@@ -204,3 +205,22 @@ def point_files_score(spark: SparkSession, root: str, set_id: int = 1,
     points = T.parse_points(load_point_lines(spark, root))
     return K.assign_clusters(points, fitted.centroids).select(
         "file", "line_no", "cluster", "sq_dist")
+
+
+def point_files_kmeans_model(spark: SparkSession, root: str, k: int = 3, seed: int = 0,
+                             iterations: int = ITERATIONS, out: str | None = None) -> DataFrame:
+    """Cluster the point files: draw spread-out starts, fit, and save the model.
+
+    Returns cluster, start, centroid, n and variation. ``out`` (by default a
+    fresh folder) receives ``centroids``, a plain centroid file, and
+    ``assignments`` with file, line_no and cluster of every point.
+    """
+    points = K.non_empty(T.parse_points(load_point_lines(spark, root)))
+    starts = kmeans_plus_plus(points.select(F.struct("file", "line_no").alias("place"), "features"), k, seed, "place")
+    state = K.fit(points, K.collect_centroids(starts), iterations)
+    out = out or job_folder(spark, "kmeans-model")
+    T.write_centroids_plain(spark.createDataFrame(state.centroids, "cluster int, centroid array<double>"),
+                            f"{out}/centroids")
+    K.assign_clusters(points, state.last_assign_centroids).select(
+        "file", "line_no", "cluster").write.parquet(f"{out}/assignments")
+    return starts.select("cluster", F.col("centroid").alias("start")).join(K.fit_summary(spark, state), "cluster")

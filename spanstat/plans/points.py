@@ -8,12 +8,15 @@ expressions, so the points are scored where they lie.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanstat.operators import kmeans as K
 from spanstat.operators.datagen import generate_blobs
+from spanstat.operators.seeding import kmeans_plus_plus
+from spanstat.operators.silhouette import silhouette
 from spanstat.operators.stats import component_stats
 from spanstat.workspace import job_folder, table_path
 
@@ -312,3 +315,18 @@ def points_blob_kmeans(spark: SparkSession, root: str) -> DataFrame:
     p = K.non_empty(load_points(spark, root))
     shape = p.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("d")).first()
     return blob_kmeans(spark, int(shape["n"]), 3, int(shape["d"] or 2))
+
+
+def points_kmeans_plus_plus(spark: SparkSession, root: str, k: int = 3, seed: int = 0) -> DataFrame:
+    """k rows drawn as starting centroids that lie far from each other."""
+    return kmeans_plus_plus(load_points(spark, root), k, seed)
+
+
+def points_silhouette_by_k(spark: SparkSession, root: str, set_ids: Sequence[int] = (1, 2, 3),
+                           iterations: int = ITERATIONS) -> DataFrame:
+    """Silhouette of every cluster of fits from several starting sets, to choose k."""
+    points = _points(spark, root)
+    states = K.fit_many(points, centroid_sets(spark, root, set_ids), iterations)
+    parts = [silhouette(points, state).select(F.lit(set_id).cast("long").alias("set_id"), "*")
+             for set_id, state in states.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spanstat.operators import histogram as H
 from spanstat.operators import ranks as R
 from spanstat.operators import stats as S
-from spanstat.workspace import table_path
+from spanstat.workspace import job_folder, table_path
 
 BINS = 10
 
@@ -360,3 +360,31 @@ SELECT r.reading_id, r.group_id, r.value, (r.value - g.m) / g.s AS score
 FROM readings r JOIN g ON r.group_id IS NOT DISTINCT FROM g.group_id
 WHERE abs((r.value - g.m) / g.s) > 3
 """
+
+
+def clean_readings(readings: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write one row per reading id to ``out/clean`` and contradictory ids to ``out/conflicts``.
+
+    Both have reading_id, group_id, value and copies, the number of equal rows.
+    An id whose rows differ in group or value is a conflict; each of its distinct
+    rows is kept there. Fails if ``out`` holds tables already.
+    """
+    spark = readings.sparkSession
+    distinct = readings.groupBy("reading_id", "group_id", "value").agg(F.count("*").alias("copies"))
+    row = F.struct("group_id", "value", "copies")
+    # One value per id is enough, since only ids with a single distinct row use it.
+    ids = distinct.groupBy("reading_id").agg(F.count("*").alias("versions"), F.min(row).alias("row"))
+    ids.where("versions = 1").select("reading_id", "row.*").write.parquet(f"{out}/clean")
+    distinct.join(ids.where("versions > 1").select("reading_id"), "reading_id", "left_semi").write.parquet(f"{out}/conflicts")
+    return spark.read.parquet(f"{out}/clean"), spark.read.parquet(f"{out}/conflicts")
+
+
+def readings_cleanup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Readings without repeats and contradictory ids; each run writes its own folder."""
+    return clean_readings(load_readings(spark, root), out or job_folder(spark, "readings-cleanup"))[0]
+
+
+CLEANUP_SQL = """
+WITH d AS (SELECT reading_id, group_id, value, count(*) AS copies FROM readings GROUP BY ALL)
+SELECT * FROM d QUALIFY count(*) OVER (PARTITION BY reading_id) = 1
+"""

@@ -16,7 +16,8 @@ def same(spark_rows, sql_rows):
 
 
 @pytest.mark.parametrize("query,sql", [(readings.readings_group_outliers, readings.GROUP_OUTLIERS_SQL),
-                                       (inbox.inbox_shift, inbox.INBOX_SHIFT_SQL)])
+                                       (inbox.inbox_shift, inbox.INBOX_SHIFT_SQL),
+                                       (readings.readings_cleanup, readings.CLEANUP_SQL)])
 def test_equals_reference_sql(spark, data_root, query, sql):
     root = f"{data_root}/sf0.001"
     db = duckdb.connect()
@@ -33,3 +34,14 @@ def test_scaling_report_counts_every_run(spark, data_root):
     for r in rows:
         assert (r["mean_speedup"] is None) == (r["timed"] == 0)
         assert (r["throughput"] is None) == (r["timed"] == 0 or r["data_rows"] is None)
+
+
+def test_cleanup_loses_no_reading(spark, scratch):
+    nan = float("nan")
+    rows = [("a", "g", 1.0)] * 3 + [("b", "g", 1.0), ("b", "g", 2.0), ("b", "g", 2.0), ("c", None, None),
+                                    ("c", None, None), ("d", "g", nan), ("d", "g", nan), ("e", "g", 0.0), ("e", "G", 0.0)]
+    table = spark.createDataFrame(rows, "reading_id string, group_id string, value double")
+    clean, conflicts = readings.clean_readings(table, f"{scratch}/out")
+    assert {r["reading_id"]: r["copies"] for r in clean.collect()} == {"a": 3, "c": 2, "d": 2}
+    assert sorted((r["reading_id"], r["group_id"], r["value"], r["copies"]) for r in conflicts.collect()) == [
+        ("b", "g", 1.0, 1), ("b", "g", 2.0, 2), ("e", "G", 0.0, 1), ("e", "g", 0.0, 1)]
