@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -66,12 +66,17 @@ def experiment_summary(runs: DataFrame, block: int = 6) -> DataFrame:
         (-F.col("_best.neg")).alias("best_speedup"), F.col("_best.w").alias("best_workers"))
 
 
-def _amdahl_sse(usable: DataFrame, s: str) -> DataFrame:
-    """Sum of squared residuals of Amdahl's curve at serial fraction ``s``."""
-    pred = F.lit(1.0) / (F.col(s) + (F.lit(1.0) - F.col(s)) / F.col("ratio"))
-    resid = F.col("speedup") - pred
-    return usable.groupBy("log", "experiment", s).agg(
-        F.sum(resid * resid).alias("sse"), F.count(F.lit(1)).alias("m"))
+def _amdahl_best(runs: Column, grid: Column) -> Column:
+    """The (sse, serial) with the smallest sum of squared residuals of Amdahl's
+    curve over ``runs``, an array of (speedup, ratio), among the serial fractions
+    in ``grid``; the lowest fraction wins a tie."""
+    def sse(s: Column) -> Column:
+        def add(total: Column, run: Column) -> Column:
+            residual = run["speedup"] - F.lit(1.0) / (s + (F.lit(1.0) - s) / run["ratio"])
+            return total + residual * residual
+        return F.aggregate(runs, F.lit(0.0), add)
+
+    return F.array_min(F.transform(grid, lambda s: F.struct(sse(s).alias("sse"), s.alias("serial"))))
 
 
 def amdahl_fit(runs: DataFrame, block: int = 6, coarse: int = 1000, fine: int = 2000) -> DataFrame:
@@ -82,27 +87,24 @@ def amdahl_fit(runs: DataFrame, block: int = 6, coarse: int = 1000, fine: int =
     are left out and experiments need two usable runs. The search is a grid of
     ``coarse + 1`` points followed by a grid of ``fine + 1`` points over the two
     coarse cells around the best, giving the minimiser to 1e-6 for the smooth
-    one-dimensional objective. All of it is explode-and-aggregate on at most
-    ``block`` runs per experiment.
+    one-dimensional objective. An experiment's runs, at most ``block``, are
+    gathered in one array and both grids are searched within that row.
     """
-    sp = speedup(runs, block=block).where(F.col("seconds") != 0)
-    usable = sp.select("log", "experiment", "speedup",
-                       (F.col("workers") / F.col("baseline_workers")).alias("ratio"))
-    enough = usable.groupBy("log", "experiment").agg(F.count(F.lit(1)).alias("m")).where(
-        F.col("m") >= 2).select("log", "experiment")
-    usable = usable.join(enough, ["log", "experiment"], "left_semi")
-    grid = usable.withColumn("_g", F.explode(F.sequence(F.lit(0), F.lit(coarse)))).withColumn(
-        "s", F.col("_g") / coarse).drop("_g")
-    sse = _amdahl_sse(grid, "s")
-    best = sse.groupBy("log", "experiment").agg(F.min_by("s", F.struct("sse", "s")).alias("s0"))
+    usable = speedup(runs, block=block).where(F.col("seconds") != 0).select(
+        "log", "experiment", F.struct(
+            "speedup", (F.col("workers") / F.col("baseline_workers")).alias("ratio")).alias("run"))
+    fits = usable.groupBy("log", "experiment").agg(
+        F.sort_array(F.collect_list("run")).alias("runs")).where(F.size("runs") >= 2)
     step = 1.0 / coarse
-    refined = usable.join(best, ["log", "experiment"]).withColumn(
-        "s", F.explode(F.sequence(F.lit(0), F.lit(fine))))
-    refined = refined.withColumn(
-        "s", F.least(F.lit(1.0), F.greatest(F.lit(0.0),
-                                              F.col("s0") - step + F.col("s") * (2 * step / fine))))
-    sse2 = _amdahl_sse(refined.drop("s0"), "s")
-    return sse2.groupBy("log", "experiment").agg(
-        F.min_by(F.struct("s", "sse", "m"), F.struct("sse", "s")).alias("b")).select(
-        "log", "experiment", F.col("b.s").alias("serial"),
-        F.sqrt(F.col("b.sse") / F.col("b.m")).alias("rmse"))
+    everywhere = F.transform(F.sequence(F.lit(0), F.lit(coarse)), lambda g: g / F.lit(coarse))
+
+    def closer(near: Column) -> Column:
+        around = F.transform(F.sequence(F.lit(0), F.lit(fine)), lambda g: F.least(F.lit(1.0), F.greatest(
+            F.lit(0.0), near - step + g * (2 * step / fine))))
+        return _amdahl_best(F.col("runs"), around)
+
+    # As an array's only element the coarse result is computed once, not per grid point.
+    near = F.array(_amdahl_best(F.col("runs"), everywhere)["serial"])
+    return fits.withColumn("best", F.transform(near, closer)[0]).select(
+        "log", "experiment", F.col("best.serial").alias("serial"),
+        F.sqrt(F.col("best.sse") / F.size("runs")).alias("rmse"))

@@ -51,6 +51,18 @@ def test_amdahl_fit_matches_brute_force(spark):
         assert got[e][1] == pytest.approx(np.sqrt(sse.min() / 6), rel=1e-3)
 
 
+def test_amdahl_fit_searches_within_the_row(spark):
+    fit = U.amdahl_fit(runs_df(spark, TIMES))
+    plan = fit._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Join" not in plan
+
+
+def test_amdahl_fit_needs_two_usable_runs(spark):
+    times = [(1, 8.0), (2, 0.0)] + [(4, 0.0)] * 4 + [(1, 8.0), (2, 4.0)]
+    (row,) = U.amdahl_fit(runs_df(spark, times)).collect()
+    assert row["experiment"] == 1 and row["serial"] == 0.0 and row["rmse"] == pytest.approx(0)
+
+
 def test_read_run_log_files(spark, scratch):
     from spanstat.sources import text as T
     for name, times in [("a.log", TIMES[:6]), ("b.log", TIMES[6:9])]:
