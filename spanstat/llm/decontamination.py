@@ -76,14 +76,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8,
                                _windows("template").alias("windows")).where(F.size("windows") > 0), "items")
     keys = _small(saved(items.select(F.explode("windows").alias("h")).distinct(), "item-windows"))
 
-    # First pass: any shared run of 2 * WINDOW - 1 words holds one whole block of
-    # WINDOW words counted from the start of the text, so only blocks are joined.
+    # First pass: which documents share any window with an item.
     texts = docs.select(F.col("doc_id").alias("doc_id"), _text_key().alias("text_key"), F.col("text").alias("text"))
-    blocks = F.regexp_extract_all(F.concat(_template(_marked(F.col("text"))), F.lit(" ")),
-                                  F.lit(rf"(?:[^ ]+ ){{{WINDOW}}}"), F.lit(0))
     candidates = saved(
-        texts.select("doc_id", "text_key", F.explode(blocks).alias("block"))
-             .select("doc_id", "text_key", F.xxhash64(F.split(F.rtrim("block"), " ")).alias("h"))
+        texts.select("doc_id", "text_key", _template(_marked(F.col("text"))).alias("template"))
+             .select("doc_id", "text_key", F.explode(_windows("template")).alias("h"))
              .join(keys, "h", "left_semi").select("doc_id", "text_key").distinct(), "candidates")
 
     # Second pass: all windows of the candidates, with the words behind them. An outer

@@ -193,6 +193,15 @@ def test_benchmark_items_with_other_values(spark):
     assert sorted(r["doc_id"] for r in decontamination.drop_contaminated(docs, items).collect()) == [3, 4, 5]
 
 
+def test_short_benchmark_items_at_any_place(spark):
+    words = "before all of it there stood some other plain words".split()
+    items = spark.createDataFrame([(1, "which planet has most moons"), (2, "which metal melts in a warm hand")], "item_id long, text string")
+    rows = [(10 * n + i, " ".join([*words[:n], text, "and so on"])) for n in range(10)
+            for i, text in ((1, "which planet has most moons"), (2, "which metal melts in a warm hand"))]
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i % 10) for i, _ in rows}
+
+
 def test_personal_data(spark):
     # All addresses, numbers and keys are made up for this test.
     key = lambda i: f"{i:02d}" + "ab12cd34" * 4
