@@ -122,9 +122,14 @@ def main_text(html: str | None, dropped=frozenset()) -> str:
     ``dropped`` holds paths of unimportant branches. A page with an article or
     main element gives that element's text, any other page what is left of it.
     """
-    blocks = [(node, text) for node, text in parse(html or "")[0] if not node.aside]
+    return _joined(parse(html or "")[0], dropped)
+
+
+def _joined(blocks: list[tuple[_Node, str]], dropped=frozenset()) -> str:
+    blocks = [b for b in blocks if not b[0].aside]
+    # Repetition alone says nothing against an article: it may have copies.
     if any(node.main for node, _ in blocks):
-        blocks = [b for b in blocks if b[0].main]
+        return "\n\n".join(text for node, text in blocks if node.main)
     return "\n\n".join(text for node, text in blocks if not dropped.intersection(node.above))
 
 
@@ -136,6 +141,7 @@ def host_of(url: Column) -> Column:
 def site_tree(pages: DataFrame) -> DataFrame:
     """Merge the pages of each host: (host, path, pages, importance).
 
+    Pages of one host with the same main text are copies and count as one page.
     For a path on m pages, a text block found on c of them has the entropy
     log c / log m: 0 if it is unique, 1 if it is everywhere. Content importance
     is 1 minus the mean over the distinct blocks below the path. Presentation
@@ -151,12 +157,13 @@ def site_tree(pages: DataFrame) -> DataFrame:
                 blocks, nodes = parse(html or "")
                 layouts = {(n.path, False, _digest(*n.children)) for n in nodes[1:]}
                 texts = {(path, True, key) for n, t in blocks for key in [_digest(t)] for path in n.above}
-                rows += [(host, *x) for x in layouts | texts]
-            yield pd.DataFrame(rows, columns=["host", "path", "is_text", "value"])
+                content = _digest(_joined(blocks))
+                rows += [(host, *x, content) for x in layouts | texts]
+            yield pd.DataFrame(rows, columns=["host", "path", "is_text", "value", "content"])
 
     seen = (pages.select(host_of(F.col("url")).alias("host"), F.col("html").alias("html"))
-                 .mapInPandas(elements, "host string, path long, is_text boolean, value long")
-                 .groupBy("host", "path", "is_text", "value").agg(F.count("*").alias("c")))
+                 .mapInPandas(elements, "host string, path long, is_text boolean, value long, content long")
+                 .groupBy("host", "path", "is_text", "value").agg(F.count_distinct("content").alias("c")))
     # Elements of a path may repeat within a page, so its layouts count elements' distinct kinds a page.
     c = F.col("c").cast("double")
     sums = saved(seen.groupBy("host", "path").agg(

@@ -243,6 +243,18 @@ def test_main_text_of_pages(spark):
     assert got[90] == "" and got[91] == "" and got[92] == "unclosed"
 
 
+def main_texts(spark, rows):
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    return [r["text"] for r in site_style_tree.extracted(pages).orderBy("page_id").collect()]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    article = "<body><article id=post-7><h2>Summary</h2><p>One story</article></body>"
+    plain = "<body><div class=x><p>Another story</p></div></body>"
+    rows = [(f"http://a.example/?from={i}", article) for i in range(12)] + [(f"http://b.example/?from={i}", plain) for i in range(12)]
+    assert main_texts(spark, rows) == ["Summary\n\nOne story"] * 12 + ["Another story"] * 12
+
+
 def test_quality_classifier(spark):
     rng = np.random.default_rng(4)
     good = lambda: " ".join(rng.choice(["calm", "water", "under", "green", "hills"], 40))
