@@ -4,7 +4,8 @@ The pages of one host are laid over each other. An element of the merged tree is
 important if its layout or its text differs from page to page, and unimportant
 if the same few variants come back everywhere, as in menus and notices. Branches
 of low importance go from every page, and so do elements that their tag, class
-or role declares as menu, advert, form or comments.
+or role declares as menu, advert, form or comments. A class may also describe the
+layout around the article, so it never takes the article or a page's last text.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ ASIDE_WORDS = re.compile(
     r"comment-?list|disqus|respond|reply|replies|cookies?|consent|gdpr|notices?|alert|footer|header|masthead|menu|nav|navbar|"
     r"navigation|newsletter|subscribe|subscription|pagination|pager|popup|modal|overlay|related|recommended|share|sharing|"
     r"social|sidebar|side-?bar|widgets?|toolbar|search|login|signup|contentinfo|complementary|skip-?link)(?:$|[\s_-])", re.I)
+#: Classes that say what an element has beside its text, not what it is.
+LAYOUT_WORDS = re.compile(r"(?<![^\s_-])(?:has|have|with|without|no|hide|show)[_-][^\s]+", re.I)
 MAIN = {"article", "main"}
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|"
@@ -50,10 +53,13 @@ def _digest(*parts) -> int:
 
 
 class _Node:
-    __slots__ = ("tag", "path", "above", "aside", "main", "children")
+    """An element. ``marks`` counts the elements from the root to it whose class, id or role declares an aside."""
 
-    def __init__(self, tag, path, above, aside, main):
-        self.tag, self.path, self.above, self.aside, self.main, self.children = tag, path, above, aside, main, []
+    __slots__ = ("tag", "path", "above", "aside", "marks", "main", "children")
+
+    def __init__(self, tag, path, above, aside, marks, main):
+        self.tag, self.path, self.above, self.aside, self.marks, self.main = tag, path, above, aside, marks, main
+        self.children = []
 
 
 def parse(html: str) -> tuple[list[tuple[_Node, str]], list[_Node]]:
@@ -62,7 +68,7 @@ def parse(html: str) -> tuple[list[tuple[_Node, str]], list[_Node]]:
     An element's path is a hash of the tags, classes and ids from the root to
     it; equal paths are one node of the site's tree.
     """
-    root = _Node("", 0, (), False, False)
+    root = _Node("", 0, (), False, 0, False)
     stack, blocks, nodes, held, at = [root], [], [root], [], 0
 
     def flush():
@@ -102,9 +108,10 @@ def parse(html: str) -> tuple[list[tuple[_Node, str]], list[_Node]]:
         up = stack[-1]
         path = _digest(up.path, tag, marks)
         up.children.append(path)
-        aside = (up.aside or hidden or tag in ASIDE or tag == "header" and not up.main
-                 or bool(marks and tag not in ("html", "body") and ASIDE_WORDS.search(marks)))
-        node = _Node(tag, path, (*up.above, path), aside, up.main or tag in MAIN)
+        aside = up.aside or hidden or tag in ASIDE or tag == "header" and not up.main
+        marked = bool(marks and tag not in ("html", "body") and ASIDE_WORDS.search(marks)
+                      and ASIDE_WORDS.search(LAYOUT_WORDS.sub("", marks)))
+        node = _Node(tag, path, (*up.above, path), aside, up.marks + marked, up.main or tag in MAIN)
         nodes.append(node)
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
@@ -128,9 +135,20 @@ def main_text(html: str | None, dropped=frozenset()) -> str:
 def _joined(blocks: list[tuple[_Node, str]], dropped=frozenset()) -> str:
     blocks = [b for b in blocks if not b[0].aside]
     # Repetition alone says nothing against an article: it may have copies.
-    if any(node.main for node, _ in blocks):
-        return "\n\n".join(text for node, text in blocks if node.main)
-    return "\n\n".join(text for node, text in blocks if not dropped.intersection(node.above))
+    article = _least_marked([b for b in blocks if b[0].main])
+    if article and not article[0][0].marks:
+        return "\n\n".join(text for _, text in article)
+    rest = _least_marked([b for b in blocks if not b[0].main and not dropped.intersection(b[0].above)])
+    # An article inside a marked element: the page's own, or comments and teasers beside a longer text.
+    if article and rest and not rest[0][0].marks and sum(len(t) for _, t in rest) > sum(len(t) for _, t in article):
+        article = []
+    return "\n\n".join(text for _, text in article or rest)
+
+
+def _least_marked(blocks: list[tuple[_Node, str]]) -> list[tuple[_Node, str]]:
+    """The blocks inside the fewest marked elements."""
+    least = min((node.marks for node, _ in blocks), default=0)
+    return [b for b in blocks if b[0].marks == least]
 
 
 def host_of(url: Column) -> Column:

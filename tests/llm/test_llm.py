@@ -255,6 +255,17 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert main_texts(spark, rows) == ["Summary\n\nOne story"] * 12 + ["Another story"] * 12
 
 
+def test_layout_classes_keep_the_article(spark):
+    pages = ["<div class=with-sidebar><article><p>Story</article><div class=sidebar>Links</div></div>",
+             "<main class=has-sidebar><p>Story</p><div class=comments>Nice</div></main>",
+             "<article class='post has-comments'><p>Story</article>",
+             "<div class='page sidebar-right'><article><p>Story</article></div><p>2020",
+             "<article class='comments-open'><p>Story<div class=share>Send</div></article>",
+             "<div class='page sidebar-right'><div class=text><p>Story</div><div class=sidebar>Links</div></div>",
+             "<div class=post><p>Story</div><ol class=comments><li><article class=comment>Nice</article></ol>"]
+    assert main_texts(spark, [(f"http://{i}.example/", p) for i, p in enumerate(pages)]) == ["Story"] * len(pages)
+
+
 def test_quality_classifier(spark):
     rng = np.random.default_rng(4)
     good = lambda: " ".join(rng.choice(["calm", "water", "under", "green", "hills"], 40))
