@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanstat.llm.tables import saved
+from spanstat.llm.tables import numbered, saved
 
 #: Elements whose content is no markup, and elements without content.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp", "noembed", "noframes"}
@@ -132,6 +132,11 @@ def main_text(html: str | None, dropped=frozenset()) -> str:
     return _joined(parse(html or "")[0], dropped)
 
 
+def _has_article(blocks: list[tuple[_Node, str]]) -> bool:
+    """Whether a page's text is its article's, whatever repeats on the site."""
+    return any(node.main and not node.aside and not node.marks for node, _ in blocks)
+
+
 def _joined(blocks: list[tuple[_Node, str]], dropped=frozenset()) -> str:
     blocks = [b for b in blocks if not b[0].aside]
     # Repetition alone says nothing against an article: it may have copies.
@@ -198,25 +203,43 @@ def site_tree(pages: DataFrame) -> DataFrame:
     return sums.select("host", "path", m.cast("long").alias("pages"), F.greatest(importance, content).alias("importance"))
 
 
-def extracted(pages: DataFrame, least: float = 0.3, min_pages: int = 10, min_share: float = 0.05) -> DataFrame:
+def extracted(pages: DataFrame, least: float = 0.3, min_pages: int = 10) -> DataFrame:
     """The main text of every page: (page_id, url, text), one row per input row.
 
     Branches with an importance below ``least`` go, if at least ``min_pages``
-    pages and ``min_share`` of the host's pages have them; the share bounds how
-    many branches a host can lose. Null and empty pages have empty text. Other
-    columns are not read.
+    pages have them. Null and empty pages have empty text. Other columns are not
+    read.
     """
-    tree = site_tree(pages)
-    hosts = pages.groupBy(host_of(F.col("url")).alias("host")).count()
-    low = (tree.where((F.col("importance") < least) & (F.col("pages") >= min_pages)).join(hosts, "host")
-               .where(F.col("pages") >= min_share * F.col("count")))
-    low = saved(low.groupBy("host").agg(F.collect_set("path").alias("dropped")), "site-branches")
-    if low.count() <= 20_000:  # a few hundred bytes per host; more hosts are joined by shuffling
-        low = F.broadcast(low)
+
+    @F.pandas_udf("text string, paths array<long>")
+    def read(html: pd.Series) -> pd.DataFrame:
+        """The text, or for a page that needs the site's tree the paths to look up in it."""
+        rows = []
+        for page in html:
+            blocks = parse(page or "")[0]
+            if not blocks or _has_article(blocks):
+                rows.append((_joined(blocks), None))
+            else:
+                rows.append((None, list({path for node, _ in blocks if not node.aside for path in node.above})))
+        return pd.DataFrame(rows, columns=["text", "paths"], dtype=object)
 
     @F.pandas_udf("string")
-    def text(html: pd.Series, dropped: pd.Series) -> pd.Series:
+    def cleaned(html: pd.Series, dropped: pd.Series) -> pd.Series:
         return pd.Series([main_text(h, frozenset(() if d is None else d)) for h, d in zip(html, dropped)], dtype=object)
 
-    rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    return rows.join(low, "host", "left").select("page_id", "url", text("html", "dropped").alias("text"))
+    rows = pages.select("page_id", "url", "html", read("html").alias("read"))
+    rows = saved(numbered(rows.select("page_id", "url", F.col("read.text").alias("text"), F.col("read.paths").alias("paths"),
+                                      F.when(F.col("read.text").isNull(), F.col("html")).alias("html"))), "page-texts")
+    done, open_pages = rows.where("text IS NOT NULL"), rows.where("text IS NULL")
+    # Only sites with such pages need a tree; it is made of all pages of the site.
+    sites = saved(open_pages.select(host_of(F.col("url")).alias("site")).distinct(), "open-sites")
+    members = pages.select("url", "html").join(F.broadcast(sites) if sites.count() <= 500_000 else sites,
+                                               host_of(F.col("url")) == F.col("site"), "left_semi")
+    low = saved(site_tree(members).where((F.col("importance") < least) & (F.col("pages") >= min_pages))
+                                .select("host", "path"), "site-branches")
+    # One row per page and branch, so a site may have any number of branches.
+    dropped = (open_pages.select("row_key", host_of(F.col("url")).alias("host"), F.explode("paths").alias("path"))
+                         .join(F.broadcast(low) if low.count() <= 500_000 else low, ["host", "path"])
+                         .groupBy("row_key").agg(F.collect_set("path").alias("dropped")))
+    texts = open_pages.join(dropped, "row_key", "left").select("page_id", "url", cleaned("html", "dropped").alias("text"))
+    return done.select("page_id", "url", "text").union(texts)

@@ -266,6 +266,12 @@ def test_layout_classes_keep_the_article(spark):
     assert main_texts(spark, [(f"http://{i}.example/", p) for i, p in enumerate(pages)]) == ["Story"] * len(pages)
 
 
+def test_rare_notices_of_large_sites_go(spark):
+    page = "<body><div class=a{0}>{1}</div><div class=text><p>Story {2}</p></div></body>"
+    rows = [("http://a.example/", page.format(i % 25, f"Section {i % 25}", i)) for i in range(300)]
+    assert main_texts(spark, rows) == [f"Story {i}" for i in range(300)]
+
+
 def test_quality_classifier(spark):
     rng = np.random.default_rng(4)
     good = lambda: " ".join(rng.choice(["calm", "water", "under", "green", "hills"], 40))
