@@ -131,20 +131,25 @@ def confident_patterns(edges: DataFrame, passes: int = 3, support: int = 5, prec
 
     ``edges`` has (pattern, value, kind); kind is null for values that are no
     seed. A seed scores 1. A pattern scores the mean of its distinct values; any
-    other value then gets the best score of a pattern that at least ``support``
-    distinct values support, weakened by 0.9 a pass. A reliable pattern has that
-    support, seeds among it, and a score of at least ``precision``.
+    other value then gets the kind and score of the best pattern that at least
+    ``support`` distinct values support, weakened by 0.9 a pass. A pattern has
+    the most common kind of its values. A reliable one has that support and a
+    score of at least ``precision``.
     """
     graph = saved(edges.groupBy("pattern", "value").agg(F.max("kind").alias("kind")), "pattern-graph")
     # A pattern without any seed or supported value can't score; the rest may.
-    values = graph.groupBy("value").agg(F.max(F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)).alias("score"))
+    values = graph.groupBy("value").agg(F.max("kind").alias("kind")).withColumn(
+        "score", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0))
     for k in range(passes):
-        scored = graph.join(values, "value").groupBy("pattern").agg(
-            F.avg("score").alias("score"), F.count("*").alias("n"), F.mode("kind").alias("kind"))
+        scored = graph.select("pattern", "value").join(values, "value").groupBy("pattern").agg(
+            F.avg("score").alias("score"), F.count("*").alias("n"), F.mode("kind", True).alias("kind"))
         patterns = saved(scored.where((F.col("n") >= support) & (F.col("score") > 0)), "pattern-scores")
         if k + 1 < passes:
-            values = saved(graph.join(patterns.select("pattern", "score"), "pattern", "left").groupBy("value").agg(
-                F.max(F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.9 * F.coalesce("score", F.lit(0.0)))).alias("score")),
+            best = patterns.select("pattern", F.struct("score", "kind").alias("best"))
+            values = saved(graph.join(best, "pattern", "left").groupBy("value").agg(
+                F.max("kind").alias("seed"), F.max("best").alias("best")).select(
+                "value", F.coalesce("seed", "best.kind").alias("kind"),
+                F.when(F.col("seed").isNotNull(), 1.0).otherwise(0.9 * F.coalesce("best.score", F.lit(0.0))).alias("score")),
                 "value-scores")
     return patterns.where((F.col("score") >= precision) & F.col("kind").isNotNull()).select("pattern", "kind", "score")
 

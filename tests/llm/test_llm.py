@@ -219,6 +219,14 @@ def test_personal_data(spark):
     assert clean[13] == "mail [EMAIL] or [EMAIL], call [PHONE]"
 
 
+def test_personal_data_found_through_found_data(spark):
+    # All keys and codes are made up for this test.
+    texts = [f'my token = "{i:02d}{"ab12cd34" * 4}" here' for i in range(60)]
+    texts += [f'my token = "short{i}7key" here, then log in with short{i}7key' for i in range(10)] + ["so log in with other55code"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [s["kind"] for s in pii.found_spans(docs).where("doc_id = 70").first()["spans"]] == ["secret"]
+
+
 def test_personal_data_in_very_long_words():
     # Made-up runs of one character: a search that starts anew at each of them would take hours.
     n = 500_000
