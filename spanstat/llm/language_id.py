@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanstat.llm.features import SIZE, gram_codes
@@ -52,14 +52,16 @@ class TextModel:
         return (self.logs[:, codes] @ n) * (min(total, evidence) / total)
 
 
-def train(docs: DataFrame, sample_rows: int = 4000, min_rows: int = 5) -> TextModel:
-    """Learn from at most ``sample_rows`` documents with a language, chosen by a hash of doc_id.
+def train(docs: DataFrame, sample_rows: int = 1000, min_rows: int = 5) -> TextModel:
+    """Learn from at most ``sample_rows`` documents of each language, chosen by a hash of doc_id.
 
-    Languages with fewer than ``min_rows`` of them are not learnt. Each task
+    Languages with fewer than ``min_rows`` documents are not learnt. Each task
     sends one row of counts per language and chunk of texts.
     """
-    chosen = saved(docs.where("lang IS NOT NULL").select("doc_id", "lang")
-                       .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows), "language-sample")
+    # Each task keeps no more than the sample of a language before rows are exchanged.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = saved(docs.where("lang IS NOT NULL").select("doc_id", "lang", place.alias("place"))
+                       .where(F.col("place") <= sample_rows).select("doc_id", "lang"), "language-sample")
     known = [r["lang"] for r in chosen.groupBy("lang").count().where(F.col("count") >= min_rows).orderBy("lang").collect()]
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

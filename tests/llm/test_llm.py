@@ -301,6 +301,12 @@ def test_page_language(spark):
     assert got[90]["language"] == "de" and got[90]["text_language"] is None and len(got) == 42
 
 
+def test_rare_languages_are_learnt(spark):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"),
+                                    F.when(F.col("id") < 6, "de").otherwise("en").alias("lang"))
+    assert language_id.train(docs, sample_rows=100).languages == ["de", "en"]
+
+
 def test_pipeline_stages(spark, docs, data_root):
     plain = docs.select("doc_id", "text", "lang", "source", "n_chars")
     for rows in (plain, plain.limit(0)):
