@@ -65,7 +65,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8,
     doc_id, item_id, coverage (share of the item's words inside template windows
     that the document has as well), consistency (share of its placeholder words
     that stand for a single word of the document; 1 without placeholders) and
-    text_key, a hash of the text. Both shares must reach their limit. Items of
+    text_key, a hash of the text. Both shares must reach their limit at one place
+    of the document; the best such place is reported. Items of
     fewer than 5 words have no window and are never found. Null texts count as
     empty, repeated rows once; other columns are not read.
     """
@@ -93,24 +94,32 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8,
                     .select("doc_id", "text_key", F.posexplode_outer("windows").alias("j", "h"), "words")
                     .select("doc_id", "text_key", "j", "h", F.slice("words", F.col("j") + 1, WINDOW).alias("words")))
     places = items.select("item", F.posexplode("windows").alias("i", "h"), "item_words").select(
-        "item", "i", "h", F.slice("item_words", F.col("i") + 1, WINDOW).alias("item_words"))
+        "item", "i", "h", F.size("item_words").alias("n"), F.slice("item_words", F.col("i") + 1, WINDOW).alias("item_words"))
     slots = F.expr("transform(filter(arrays_zip(item_words, words), p -> p.item_words rlike '^([@~]|[0-9])'), "
                    "p -> struct(p.item_words AS a, p.words AS b))")
     # One alignment: the item's words at a fixed distance from the document's.
     aligned = (chosen.join(_small(saved(places, "item-places")), "h")
-                     .groupBy("doc_id", "text_key", "item", (F.col("j") - F.col("i")).alias("shift"))
-                     .agg(F.collect_set("i").alias("at"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("pairs")))
-    single = ("size(filter(array_distinct(transform(pairs, p -> p.a)), a -> size(filter(pairs, p -> p.a = a)) = 1))")
-    found = (aligned.select("doc_id", "text_key", "item", "at", F.expr(single).alias("single"),
-                            F.size(F.array_distinct(F.col("pairs.a"))).alias("slots"))
-                    .groupBy("doc_id", "text_key", "item")
-                    .agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("at"),
-                         F.sum("single").alias("single"), F.sum("slots").alias("slots")))
+                     .groupBy("doc_id", "text_key", "item", "n", (F.col("j") - F.col("i")).alias("shift"))
+                     .agg(F.collect_set(F.struct("i", slots.alias("pairs"))).alias("hits")))
+    # One place: a single alignment, or all that start within a stretch of two item lengths.
+    # Stretches overlap by half, so alignments up to an item's length apart always share one.
+    stretch = F.floor(F.col("shift") / F.col("n"))
+    place = F.array(*[F.struct(F.lit(alone).alias("alone"), at.cast("long").alias("at"))
+                      for alone, at in ((True, F.col("shift")), (False, stretch), (False, stretch - 1))])
+    key = ["doc_id", "text_key", "item", "n", "place"]
+    # Each window of the item counts once a place, in the alignment that has the most windows.
+    found = (aligned.withColumn("place", F.explode(place))
+                    .select(*key, F.struct(F.size("hits").alias("size"), "shift").alias("rank"), F.explode("hits").alias("hit"))
+                    .groupBy(*key, F.col("hit.i").alias("i")).agg(F.max_by("hit.pairs", "rank").alias("pairs"))
+                    .groupBy(*key).agg(F.collect_list("i").alias("at"), F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs")))
     covered = F.expr(f"size(array_distinct(flatten(transform(at, i -> sequence(i, i + {WINDOW - 1})))))")
-    scored = found.join(items.select("item", F.size("item_words").alias("n")), "item").select(
-        "doc_id", "text_key", "item", (covered / F.col("n")).alias("coverage"),
-        F.when(F.col("slots") == 0, 1.0).otherwise(F.col("single") / F.col("slots")).alias("consistency"))
+    found = found.withColumn("slots", F.expr("array_distinct(pairs.a)"))
+    single = F.expr("size(filter(slots, a -> size(filter(pairs, p -> p.a = a)) = 1))")
+    scored = found.select("doc_id", "text_key", "item", (covered / F.col("n")).alias("coverage"),
+                          F.when(F.size("slots") == 0, 1.0).otherwise(single / F.size("slots")).alias("consistency"))
     return (scored.where((F.col("coverage") >= coverage) & (F.col("consistency") >= consistency))
+                  .groupBy("doc_id", "text_key", "item").agg(F.max(F.struct("coverage", "consistency")).alias("best"))
+                  .select("doc_id", "text_key", "item", "best.*")
                   .join(named.select("item_id", F.xxhash64("marked").alias("item")), "item")
                   .select("doc_id", "item_id", "coverage", "consistency", "text_key"))
 

@@ -202,6 +202,15 @@ def test_short_benchmark_items_at_any_place(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i % 10) for i, _ in rows}
 
 
+def test_scattered_windows_are_no_benchmark_item(spark):
+    words = [f"w{chr(97 + i)}" for i in range(20)]
+    scattered = " so ".join(" ".join(words[i:i + 5]) + " then" * 60 for i in range(0, 20, 5))
+    broken = " ".join([*words[:10], "then", "again", "as", "before", *words[10:]])
+    docs = spark.createDataFrame([(1, scattered), (2, broken)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    assert [r["doc_id"] for r in decontamination.contaminated(docs, items).collect()] == [2]
+
+
 def test_personal_data(spark):
     # All addresses, numbers and keys are made up for this test.
     key = lambda i: f"{i:02d}" + "ab12cd34" * 4
