@@ -23,29 +23,37 @@ UNITS = ("mm cm m km in ft yd mi miles mile metres meters g kg mg lb lbs oz tons
          "degrees °c °f c f w kw v a hz").split()
 
 
+#: Before a capitalised word that may be a name or the first word of a sentence.
+OPENER = "\x01"
+
+
 def _marked(text: Column) -> Column:
-    """Words of a text with ``@`` before names and ``~`` before units, one blank between them."""
+    """Words of a text, one blank between them, with ``@`` before names, OPENER before possible names and ``~`` before units."""
     units = "|".join(sorted((u for u in UNITS if u.isalpha()), key=len, reverse=True))
-    text = F.coalesce(text, F.lit(""))
-    # A name: a capitalised word after a word or comma, so not the first of a sentence.
-    text = F.regexp_replace(text, r"(?<=[\p{Ll},;] )(?=\p{Lu}\p{Ll})", "@")
-    text = F.regexp_replace(text, rf"(?<=[0-9])( ?)(?=(?:{units})(?![\p{{L}}0-9]))", " ~")
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<![\p{L}\p{M}\p{N}])(?=\p{Lu}\p{Ll})", OPENER)
+    # A capitalised word after a word or comma is no first word, so a name.
+    text = F.regexp_replace(text, rf"([\p{{Ll}},;][\s\p{{Z}}]++){OPENER}", "$1@")
+    text = F.regexp_replace(text, rf"(?<=[0-9])[\s\p{{Z}}]*+(?=(?:{units})(?![\p{{L}}0-9]))", " ~")
     text = F.regexp_replace(F.lower(text), r"(?<=[0-9])[.,](?=[0-9])", "")
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}@~]+", " "))
+    return F.trim(F.regexp_replace(text, rf"[^\p{{L}}\p{{M}}\p{{N}}@~{OPENER}]+", " "))
 
 
 def _template(marked: Column) -> Column:
-    """Placeholders for what stands behind the marks; as many words as before."""
+    """Placeholders for what stands behind the marks, but for possible names; as many words as before."""
     out = F.regexp_replace(marked, r"@[^ ]*", "@")
     out = F.regexp_replace(out, r"~[^ ]*", "~")
     return F.regexp_replace(out, r"(?<![^ ])\p{N}[^ ]*", "0")
 
 
 def _windows(name: str) -> Column:
-    """Hashes of all windows of a template column, in order of their first word."""
-    words = f"split({name}, ' ')"
-    return F.expr(f"transform(array({words}), w -> if(size(w) < {WINDOW}, array(), transform("
-                  f"sequence(1, size(w) - {WINDOW - 1}), i -> xxhash64(slice(w, i, {WINDOW})))))[0]")
+    """Hashes of all windows of a template column, in order of their first word.
+
+    Each is an array: the hash with possible names as words and, if there are
+    any, the one with them as names.
+    """
+    words = f"struct(split(translate({name}, '{OPENER}', ''), ' ') AS w, split(regexp_replace({name}, '{OPENER}[^ ]*', '@'), ' ') AS n)"
+    return F.expr(f"transform(array({words}), t -> if(size(t.w) < {WINDOW}, array(), transform(sequence(1, size(t.w) - {WINDOW - 1}), "
+                  f"i -> array_distinct(array(xxhash64(slice(t.w, i, {WINDOW})), xxhash64(slice(t.n, i, {WINDOW})))))))[0]")
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -75,13 +83,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8,
     items = saved(named.select("marked").distinct().withColumn("template", _template(F.col("marked")))
                        .select(F.xxhash64("marked").alias("item"), F.split("marked", " ").alias("item_words"),
                                _windows("template").alias("windows")).where(F.size("windows") > 0), "items")
-    keys = _small(saved(items.select(F.explode("windows").alias("h")).distinct(), "item-windows"))
+    keys = _small(saved(items.select(F.explode(F.flatten("windows")).alias("h")).distinct(), "item-windows"))
 
     # First pass: which documents share any window with an item.
     texts = docs.select(F.col("doc_id").alias("doc_id"), _text_key().alias("text_key"), F.col("text").alias("text"))
     candidates = saved(
         texts.select("doc_id", "text_key", _template(_marked(F.col("text"))).alias("template"))
-             .select("doc_id", "text_key", F.explode(_windows("template")).alias("h"))
+             .select("doc_id", "text_key", F.explode(F.flatten(_windows("template"))).alias("h"))
              .join(keys, "h", "left_semi").select("doc_id", "text_key").distinct(), "candidates")
 
     # Second pass: all windows of the candidates, with the words behind them. An outer
@@ -91,12 +99,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8,
     chosen = (chosen.select("doc_id", "text_key", _marked(F.col("text")).alias("marked")).distinct()
                     .withColumn("template", _template(F.col("marked")))
                     .select("doc_id", "text_key", F.split("marked", " ").alias("words"), _windows("template").alias("windows"))
-                    .select("doc_id", "text_key", F.posexplode_outer("windows").alias("j", "h"), "words")
+                    .select("doc_id", "text_key", F.posexplode_outer("windows").alias("j", "hashes"), "words")
+                    .select("doc_id", "text_key", "j", F.explode_outer("hashes").alias("h"), "words")
                     .select("doc_id", "text_key", "j", "h", F.slice("words", F.col("j") + 1, WINDOW).alias("words")))
-    places = items.select("item", F.posexplode("windows").alias("i", "h"), "item_words").select(
+    places = items.select("item", F.posexplode("windows").alias("i", "hashes"), "item_words").select(
+        "item", "i", F.explode("hashes").alias("h"), "item_words").select(
         "item", "i", "h", F.size("item_words").alias("n"), F.slice("item_words", F.col("i") + 1, WINDOW).alias("item_words"))
-    slots = F.expr("transform(filter(arrays_zip(item_words, words), p -> p.item_words rlike '^([@~]|[0-9])'), "
-                   "p -> struct(p.item_words AS a, p.words AS b))")
+    # A first word that stayed the same is evidence about a name, but no value of its own.
+    slots = F.expr(f"transform(filter(arrays_zip(item_words, words), p -> p.item_words rlike '^([@~{OPENER}]|[0-9])'), p -> struct("
+                   f"ltrim('@{OPENER}', p.item_words) AS a, ltrim('@{OPENER}', p.words) AS b, "
+                   f"NOT (p.item_words LIKE '{OPENER}%' AND ltrim('@{OPENER}', p.words) = substr(p.item_words, 2)) AS counts))")
     # One alignment: the item's words at a fixed distance from the document's.
     aligned = (chosen.join(_small(saved(places, "item-places")), "h")
                      .groupBy("doc_id", "text_key", "item", "n", (F.col("j") - F.col("i")).alias("shift"))
@@ -113,8 +125,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8,
                     .groupBy(*key, F.col("hit.i").alias("i")).agg(F.max_by("hit.pairs", "rank").alias("pairs"))
                     .groupBy(*key).agg(F.collect_list("i").alias("at"), F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs")))
     covered = F.expr(f"size(array_distinct(flatten(transform(at, i -> sequence(i, i + {WINDOW - 1})))))")
-    found = found.withColumn("slots", F.expr("array_distinct(pairs.a)"))
-    single = F.expr("size(filter(slots, a -> size(filter(pairs, p -> p.a = a)) = 1))")
+    found = found.withColumn("slots", F.expr("array_distinct(filter(pairs, p -> p.counts).a)"))
+    single = F.expr("size(filter(slots, a -> size(array_distinct(filter(pairs, p -> p.a = a).b)) = 1))")
     scored = found.select("doc_id", "text_key", "item", (covered / F.col("n")).alias("coverage"),
                           F.when(F.size("slots") == 0, 1.0).otherwise(single / F.size("slots")).alias("consistency"))
     return (scored.where((F.col("coverage") >= coverage) & (F.col("consistency") >= consistency))

@@ -211,6 +211,15 @@ def test_scattered_windows_are_no_benchmark_item(spark):
     assert [r["doc_id"] for r in decontamination.contaminated(docs, items).collect()] == [2]
 
 
+def test_benchmark_items_with_names_at_sentence_starts(spark):
+    item = "Tom buys 4 apples. Tom eats 2. Tom sells 1. How many apples does Tom have?"
+    rows = [(1, item.replace("Tom", "Anna")), (2, "Well, " + item.replace("Tom", "Anna").replace(" ", "\n")),
+            (3, "Tom buys 4 apples. Anna eats 2. Maria sells 1. How many apples does Peter have?")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"), consistency=1.0)
+    assert sorted(r["doc_id"] for r in found.collect()) == [1, 2]
+
+
 def test_personal_data(spark):
     # All addresses, numbers and keys are made up for this test.
     key = lambda i: f"{i:02d}" + "ab12cd34" * 4
