@@ -15,6 +15,7 @@ from spanstat.llm import (
     bpe,
     decontamination,
     language_id,
+    nearest,
     pii,
     quality_classifier,
     quality_rules,
@@ -22,6 +23,7 @@ from spanstat.llm import (
     simhash,
     site_style_tree,
     wavelet,
+    whitening,
 )
 from spanstat.llm.tables import read_table
 from spanstat.workspace import job_folder
@@ -99,3 +101,15 @@ def pages_language(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each web page; the text model learns from documents."""
     model = language_id.train(read_table(spark, folder, "documents"))
     return language_id.identified(read_table(spark, folder, "pages"), model)
+
+
+def embeddings_whitened(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on the 16 main directions of all embeddings, with variance one."""
+    return whitening.whitened(read_table(spark, folder, "embeddings")).withColumn(
+        "deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def embeddings_nearest(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings, by inner product, of every fiftieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
