@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spanstat.llm import (
     bpe,
+    collocations,
     decontamination,
     language_id,
     nearest,
@@ -113,3 +114,8 @@ def embeddings_nearest(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings, by inner product, of every fiftieth one."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def documents_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language in the documents."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
