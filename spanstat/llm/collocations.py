@@ -108,27 +108,32 @@ def _phrase_hash(lang: str, words: list[bytes]) -> np.uint64:
     return start[0]
 
 
-class _Numbers(dict):
-    """Numbers for words in the order of their first appearance."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = n = len(self)
-        return n
+def _numbered_words(data: bytes) -> tuple[np.ndarray, list[bytes]]:
+    """A number for each word of a text, and the words of these numbers. Number 0 is a stop."""
+    text = np.frombuffer(b"." + data, np.uint8)
+    blank, stop = (text == 32) | (text == 9), text == 46
+    begins = ~blank
+    begins[1:] &= stop[1:] | stop[:-1] | blank[:-1]
+    # Without blanks, each word reaches from its own beginning to the next one's.
+    offsets = np.flatnonzero(begins[~blank])
+    packed = text[~blank]
+    ends = np.append(offsets, len(packed)).astype(np.int64)
+    words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets), [None, pa.py_buffer(ends), pa.py_buffer(packed)])
+    encoded = words.dictionary_encode()
+    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary.to_pylist()
 
 
 def _phrase_counts(lang: str, data: bytes, context: int, frequent: PhraseFilter, before: PhraseFilter | None):
     """(words, phrases, counts) of a text, for each length of phrase.
 
     Counts every phrase whose beginning and end ``frequent`` holds, but not those
-    of which ``before`` held both. Without ``before``, also counts all words. The
-    last ``context`` words only complete phrases that begin before them.
+    of which ``before`` held both. Without ``before``, also counts all words; with
+    it, phrases that were never counted pass for frequent, so their extensions
+    count at once. The last ``context`` words only complete phrases that begin
+    before them.
     """
-    numbers = _Numbers()
-    numbers[b"."] = 0
-    words = data.replace(b".", b" . ").split()
-    text = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-    del words
-    starts, names = len(text) - context, np.array(list(numbers), object)
+    text, words = _numbered_words(data)
+    starts, names = len(text) - context, np.array(words, object)
     word_hashes = _word_hashes(names)
     hashes = _extended(_extended(np.zeros(1, np.uint64), _word_hashes([lang.encode()])), word_hashes)
     if before is None:
@@ -136,7 +141,7 @@ def _phrase_counts(lang: str, data: bytes, context: int, frequent: PhraseFilter,
         counts[0] = 0
         yield 0, np.array([b""], object), counts.sum(keepdims=True)
         yield 1, names[counts > 0], counts[counts > 0]
-    before = before or PhraseFilter()
+    first_pass, before = before is None, before or PhraseFilter()
 
     singles = names
     # For each place in the text: the number of the phrase that starts there, and who holds it.
@@ -159,7 +164,8 @@ def _phrase_counts(lang: str, data: bytes, context: int, frequent: PhraseFilter,
             return
         number, is_held, is_known = np.zeros(len(text), np.int64), np.zeros(len(text), bool), np.zeros(len(text), bool)
         # An earlier pass only came to a phrase if it also held both of its parts.
-        number[at], is_held[at], is_known[at] = code, frequent.holds(hashes)[code], old & before.holds(hashes)[code]
+        number[at], is_known[at] = code, old & before.holds(hashes)[code]
+        is_held[at] = frequent.holds(hashes)[code] | (False if first_pass or not len(before.bits) else ~old)
         held, known = is_held, is_known
 
 
