@@ -238,7 +238,10 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int = LONGEST,
         if grown is None:
             return found
         latest = saved(_counted(texts, grown, held).where(enough), "phrases")
-        held, found = grown, found.unionByName(latest)
+        found = found.unionByName(latest)
+        if len(held.bits):
+            return found  # that pass counted whatever hangs on a missed phrase, so nothing is left
+        held = grown
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, absorbed: int = 80,
@@ -261,7 +264,7 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, absorbed: in
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     sample = texts.sample(SAMPLED, seed=1)
-    likely = frequent_phrases(sample, max(1, int(least * SAMPLED) // 2), LONGEST - 1).where(
+    likely = frequent_phrases(sample, max(1, int(least * SAMPLED * 0.75)), LONGEST - 1).where(
         F.col("words").between(1, LONGEST - 1))
     guess = PhraseFilter.for_phrases(likely.count()).with_phrases(likely)
     found = saved(frequent_phrases(texts, least, guess=guess), "frequent-phrases")
