@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanstat.functions.columns import equal_width_bin, floor_quotient, require_finite
-from spanstat.workspace import broadcast_if_small, checkpoint_root
+from spanstat.workspace import broadcast_if_small, stored
 
 
 def _keys(by: str | Sequence[str] | None) -> list[str]:
@@ -52,9 +52,8 @@ def value_ranges(df: DataFrame, col: str, bins: int, by: Sequence[str] = (),
 def _attach_ranges(df: DataFrame, rng: DataFrame, by: Sequence[str]) -> DataFrame:
     if not by:
         return df.crossJoin(F.broadcast(rng))
-    # One row per group: kept, counted and sent to the rows, so these don't move for it.
-    checkpoint_root(df.sparkSession)
-    few = broadcast_if_small(rng.checkpoint().withColumnsRenamed({k: f"_r_{k}" for k in by}))
+    # One row per group: counted and sent to the rows, so these don't move for it.
+    few = broadcast_if_small(rng.withColumnsRenamed({k: f"_r_{k}" for k in by}))
     return df.join(few,
                    [df[k].eqNullSafe(F.col(f"_r_{k}")) for k in by]).drop(
         *[f"_r_{k}" for k in by])
@@ -69,7 +68,7 @@ def assign_bins(df: DataFrame, col: str = "value", bins: int = 10,
     _check_bins(bins)
     keys = _keys(by)
     rng = value_ranges(df, col, bins, keys)
-    joined = _attach_ranges(df, rng, keys)
+    joined = _attach_ranges(df, stored(rng, "ranges") if keys else rng, keys)
     return joined.withColumn(
         "bin", equal_width_bin(F.col(col), F.col("_lo"), F.col("_w"))
     ).drop("_n", "_lo", "_hi", "_w")
@@ -85,6 +84,8 @@ def _binned_counts(df: DataFrame, col: str, bins: int, keys: list[str],
     if rng is None:
         rng = value_ranges(df, col, bins, keys)
     values = df.select(*keys, F.col(col).alias("_v")).where(F.col("_v").isNotNull())
+    if keys:
+        rng = stored(rng, "ranges")  # also read by callers
     joined = _attach_ranges(values, rng, keys)
     counted = joined.groupBy(
         *keys, equal_width_bin(F.col("_v"), F.col("_lo"), F.col("_w")).alias("bin")

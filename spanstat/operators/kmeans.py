@@ -85,13 +85,15 @@ def _sql_double(x: float) -> str:
     return f"{float(x)!r}D"
 
 
-def nearest(vector: str, cents: Centroids) -> Column:
+def nearest(vector: str, cents: Centroids, compiled: int = 0) -> Column:
     """struct(sq_dist, cluster) of the nearest centroid; ties go to the lowest id.
 
+    ``compiled`` counts the coordinates of all centroid sets that one stage scores:
+    the JVM only compiles generated code up to a certain length.
     The caller guarantees the vector length (see :func:`check_dims`).
     """
     d = dims_of(cents)
-    if len(cents) * d <= UNROLL_LIMIT:
+    if max(len(cents) * d, compiled) <= UNROLL_LIMIT:
         return F.expr(nearest_sql(vector, cents))
     return nearest_kernel(cents)(*[F.col(vector)[i] for i in range(d)] if d <= FLATTEN_LIMIT else [F.col(vector)])
 
@@ -244,12 +246,13 @@ def _iteration(spark: SparkSession, view: str, active: Mapping[Hashable, FitStat
     The pass is one SQL statement over the view of the persisted points.
     """
     def nearest_call(cents: Centroids, name: str) -> str:
-        if len(cents) * d <= UNROLL_LIMIT:
+        if compiled <= UNROLL_LIMIT:
             return nearest_sql(vector, cents, columns)
         spark.udf.register(name, nearest_kernel(cents))
         return f"{name}({carried})"
 
     keys = list(active)
+    compiled = sum(len(state.centroids) for state in active.values()) * d * (1 + compare)
     if columns is not None:
         carried = ", ".join(f"`{c}`" for c in columns)
         comps = [f"`{c}`" for c in columns]

@@ -2,17 +2,19 @@
 
 Exact selection never gathers a column, or one group of it, into one task.
 Each target rank keeps a value interval known to hold its answer. A pass over
-the data counts, per target, the values of its interval in ``fanout``
-equal-width buckets together with each bucket's own min and max (a partial
-aggregate, so a hot key is spread over every task). The bucket holding the rank
-becomes the next interval, tightened to the values actually present. A target
-is resolved when its interval holds a single distinct value, or when it holds
-at most ``sort_limit`` values, which are then sorted in one bounded task.
-Because the interval always drops at least the values equal to one of its ends,
-every pass makes progress; on real data two or three passes suffice.
-
-The small per-target state is cut from its lineage with ``checkpoint()`` each
-pass, so a lost executor only recomputes the current pass.
+the data counts, per target, the values of its interval in ``fanout`` buckets
+together with each bucket's own min and max (a partial aggregate, so a hot key
+is spread over every task). The bucket holding the rank becomes the next
+interval, tightened to the values actually present, until that is one value.
+
+Buckets have equal width, except in the second pass: an interval that still
+spans several powers of two is cut by exponent there. After that its ends share
+their exponent, and each pass settles another 13 bits of the fraction. With the
+pass for the range, no distribution of values takes more than 7 passes; most
+take 3.
+
+The small per-target state is written to the shared folder each pass, so a lost
+executor only recomputes the current pass.
 """
 
 from __future__ import annotations
@@ -24,9 +26,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanstat.functions.columns import require_finite
-from spanstat.workspace import broadcast_if_small, checkpoint_root
+from spanstat.workspace import broadcast_if_small, checkpoint_root, stored
 
-DEFAULT_FANOUT = 1024
+#: Buckets of a pass: 13 bits of a value.
+DEFAULT_FANOUT = 8192
 
 
 def _keys(by: str | Sequence[str] | None) -> list[str]:
@@ -61,32 +64,40 @@ def values_at_ranks(values: DataFrame, targets: DataFrame, keys: Sequence[str] =
     keys = list(keys)
     if fanout < 2:
         raise ValueError("fanout must be at least 2")
-    checkpoint_root(values.sparkSession)
-    state = targets.select(
+    state = stored(targets.select(
         *keys, F.col("rank").cast("bigint").alias("rank"),
         F.col("_lo").alias("lo"), F.col("_hi").alias("hi"),
         F.lit(0).cast("bigint").alias("below"), F.col("_n").cast("bigint").alias("cnt"),
         F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("answer"),
-    ).checkpoint()
-    resolved_parts = []
+    ), "ranks")
+    resolved_parts, turn = [], 0
     while True:
         open_ = state.where(F.col("answer").isNull())
         resolved_parts.append(state.where(F.col("answer").isNotNull())
                               .select(*keys, "rank", F.col("answer").alias("value")))
         if open_.isEmpty():
             break
-        state = _narrow(values, open_, keys, fanout).checkpoint()
+        turn += 1
+        state = stored(_narrow(values, open_, keys, fanout, turn), "ranks")
     out = resolved_parts[0]
     for part in resolved_parts[1:]:
         out = out.unionByName(part)
     return out
 
 
-def _bucket(v, lo, hi, fanout: int):
+def _exponent(v):
+    """A value's binary exponent with fraction and sign: rises with the value through all doubles."""
+    return F.coalesce(F.signum(v) * (F.log2(F.abs(v)) + 1075), F.lit(0.0))
+
+
+def _bucket(v, lo, hi, fanout: int, turn: int):
     """Bucket of a value between two different ends, which never share one: every
     pass tells apart at least the smallest and the largest value of an interval."""
     # Halves keep (hi - lo) finite even for ranges near the double limits.
-    scaled = (v * 0.5 - lo * 0.5) / (hi * 0.5 - lo * 0.5)
+    scaled = (v * 0.5 - lo * 0.5) / F.nullif(hi * 0.5 - lo * 0.5, F.lit(0.0))
+    if turn == 2:
+        a, b = _exponent(lo), _exponent(hi)
+        scaled = F.when(b - a > 1, (_exponent(v) - a) / F.nullif(b - a, F.lit(0.0))).otherwise(scaled)
     inner = F.least(F.floor(scaled * fanout), F.lit(fanout - 1)).cast("int")
     return F.when(v <= lo, 0).when(v >= hi, fanout - 1).otherwise(inner)
 
@@ -105,12 +116,12 @@ def _back_to_targets(targets: DataFrame, per_interval: DataFrame, keys: list[str
     return targets.join(renamed, cond).drop(*[f"_i_{c}" for c in [*keys, "lo", "hi", "below"]])
 
 
-def _narrow(values: DataFrame, wide: DataFrame, keys: list[str], fanout: int) -> DataFrame:
+def _narrow(values: DataFrame, wide: DataFrame, keys: list[str], fanout: int, turn: int) -> DataFrame:
     """One pass: move each wide target's interval to the bucket holding its rank."""
     intervals = _intervals(wide, keys)
     joined = _join_on_keys(values, intervals, keys).where(
         (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-    bucket = _bucket(F.col("_v"), F.col("lo"), F.col("hi"), fanout)
+    bucket = _bucket(F.col("_v"), F.col("lo"), F.col("hi"), fanout, turn)
     counts = joined.groupBy(*keys, "lo", "hi", "below", bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("c"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax"))
     per_target = _back_to_targets(wide.select(*keys, "rank", "lo", "hi", "below"), counts, keys)
@@ -141,16 +152,16 @@ def select_global(values: DataFrame, ranks: Sequence[int], lo: float, hi: float,
     ``len(ranks) * fanout`` bucket rows; no checkpoints are needed.
     """
     state = {int(r): [lo, hi, 0, n] for r in sorted(set(ranks))}
-    answers = {r: lo for r in state if lo == hi}
+    answers, turn = {r: lo for r in state if lo == hi}, 0
     while True:
         wide = {r: st for r, st in state.items() if r not in answers}
         if not wide:
             break
-        keyed = list(wide.items())
+        keyed, turn = list(wide.items()), turn + 1
         v = F.col("_v")
         parts = []
         for idx, (_, (a, b, _, _)) in enumerate(keyed):
-            bucket = _bucket(v, F.lit(a), F.lit(b), fanout)
+            bucket = _bucket(v, F.lit(a), F.lit(b), fanout, turn)
             parts.append(F.when((v >= F.lit(a)) & (v <= F.lit(b)),
                                 F.struct(F.lit(idx).alias("t"), bucket.alias("b"))))
         counted = (values.select("_v", F.explode(F.array(*parts)).alias("s"))
@@ -205,11 +216,10 @@ def exact_median(df: DataFrame, col: str = "value", by: str | Sequence[str] | No
         return df.sparkSession.createDataFrame([(n, median)], "n bigint, median double")
     # One aggregate per key (keys with only nulls included) serves both the
     # targets and the final row per key; it has one row per key, so it is
-    # checkpointed rather than recomputed from the data.
-    checkpoint_root(df.sparkSession)
+    # stored rather than recomputed from the data.
     v = require_finite(F.col(col))
-    per_key = df.select(*keys, v.alias("_v")).groupBy(*keys).agg(
-        F.count("_v").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")).checkpoint()
+    per_key = stored(df.select(*keys, v.alias("_v")).groupBy(*keys).agg(
+        F.count("_v").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")), "key-ranges")
     targets = per_key.where(F.col("_n") > 0).select(
         *keys, "_n", "_lo", "_hi",
         F.explode(F.array_distinct(F.array(
@@ -249,8 +259,7 @@ def group_value_at_rank(df: DataFrame, col: str = "value", by: str | Sequence[st
     """
     keys = _keys(by)
     values = clean_values(df, col, keys)
-    checkpoint_root(df.sparkSession)
-    ranges = key_ranges(values, keys).where(F.col("_n") > 0).checkpoint()
+    ranges = stored(key_ranges(values, keys).where(F.col("_n") > 0), "key-ranges")
     fr = F.array(*[F.lit(float(f)) for f in fractions])
     targets = ranges.select(*keys, "_n", "_lo", "_hi", F.explode(fr).alias("fraction")).withColumn(
         "rank", F.floor(F.col("fraction") * (F.col("_n") - 1)).cast("bigint"))

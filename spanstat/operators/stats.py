@@ -13,7 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from spanstat.workspace import broadcast_if_small, checkpoint_root
+from spanstat.functions.columns import require_finite
+from spanstat.workspace import broadcast_if_small, stored
 
 
 def stats_columns(value: Column, variance: bool = False) -> list[Column]:
@@ -104,12 +105,12 @@ def outliers(df: DataFrame, by: str, col: str = "value", limit: float = 3.0) ->
 
     Adds ``score``, that distance with its sign, to the columns of ``df``. Groups
     compare exactly and a null key is one group; null values and groups of equal
-    values give no rows. The group statistics are counted first and sent to the
+    values give no rows. NaN and infinite values fail the job. The group statistics are counted first and sent to the
     rows if they are few, so a large group stays where it is.
     """
-    checkpoint_root(df.sparkSession)
-    groups = group_stats(df, by, col).where("min < max").select(
-        F.col(by).alias("_by"), F.col("mean").alias("_mean"), F.col("std").alias("_std")).checkpoint()
+    finite = df.withColumn(col, require_finite(F.col(col)))
+    groups = stored(group_stats(finite, by, col).where("min < max").select(
+        F.col(by).alias("_by"), F.col("mean").alias("_mean"), F.col("std").alias("_std")), "group-levels")
     score = (F.col(col) - F.col("_mean")) / F.col("_std")
     return (df.join(broadcast_if_small(groups), df[by].eqNullSafe(F.col("_by")))
               .withColumn("score", score).where(F.abs("score") > limit).drop("_by", "_mean", "_std"))
@@ -119,8 +120,9 @@ def group_shift(new: DataFrame, known: DataFrame, by: str, col: str = "value") -
     """How far each group's new mean lies from the known one, in known standard deviations.
 
     One row per group of either side. ``shift`` is null if a side has no values
-    or all known values are equal.
+    or all known values are equal. NaN and infinite values fail the job.
     """
+    new, known = (df.withColumn(col, require_finite(F.col(col))) for df in (new, known))
     a = group_stats(new, by, col).select(F.col(by).alias("_a"), F.col("n").alias("new_n"), F.col("mean").alias("new_mean"), F.lit(True).alias("_new"))
     b = group_stats(known, by, col).select(
         F.col(by).alias("_b"), F.col("n").alias("known_n"), F.col("mean").alias("known_mean"),

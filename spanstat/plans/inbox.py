@@ -266,7 +266,7 @@ FROM k WHERE k.defect IS NULL
 def inbox_quarantine_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Ingest the inbox and return the typed table; later runs replace re-delivered files."""
     typed, _ = ingest_measurements(load_inbox_lines(spark, root),
-                                   out or lasting_folder(spark, "inbox-ingest", table_path(root, "inbox_lines")))
+                                   out or lasting_folder(spark, "inbox-ingest", table_path(root, "inbox_lines"), grows=True))
     return typed
 
 

@@ -107,7 +107,7 @@ def measure_files_timed_summary(spark: SparkSession, root: str, workers: int | N
     that Spark's start-up counts as well. Runs over the same table share one log.
     """
     start = time.time() if start is None else start
-    log_dir = log_dir or lasting_folder(spark, "timing-log", table_path(root, "measure_lines"))
+    log_dir = log_dir or lasting_folder(spark, "timing-log", table_path(root, "measure_lines"), grows=True)
     return timed_summary(spark, load_measure_lines(spark, root), log_dir, workers, start)
 
 

@@ -211,9 +211,10 @@ def points_centroid_drift(spark: SparkSession, root: str,
         raise ValueError("centroid sets differ in vector length")
     dim = d.pop()
     pts = K.check_dims(_points(spark, root).select("features"), dim)
+    compiled = dim * sum(map(len, sets.values()))
     scored = pts.select("features", F.explode(F.array(*[
         F.struct(F.lit(s).cast("bigint").alias("set_id"),
-                 K.nearest("features", c)["cluster"].alias("cluster"))
+                 K.nearest("features", c, compiled)["cluster"].alias("cluster"))
         for s, c in sets.items()])).alias("a"))
     moved = scored.groupBy(F.col("a.set_id").alias("set_id"), F.col("a.cluster").alias("cluster")) \
         .agg(F.count(F.lit(1)).alias("n"), K.mean_vector("features", dim).alias("new_centroid"))

@@ -21,21 +21,21 @@ from spanstat.workspace import lasting_folder, table_path
 def readings_streaming_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Running summary statistics of readings.value."""
     return A.streaming_summary(spark, table_path(root, "readings"),
-                               out or lasting_folder(spark, "stream-summary", table_path(root, "readings")))
+                               out or lasting_folder(spark, "stream-summary", table_path(root, "readings"), grows=True))
 
 
 def readings_streaming_group_stats(spark: SparkSession, root: str,
                                    out: str | None = None) -> DataFrame:
     """Running per-group statistics of readings.value."""
     return A.streaming_group_stats(spark, table_path(root, "readings"),
-                                   out or lasting_folder(spark, "stream-groups", table_path(root, "readings")))
+                                   out or lasting_folder(spark, "stream-groups", table_path(root, "readings"), grows=True))
 
 
 def readings_streaming_fixed_histogram(spark: SparkSession, root: str,
                                        out: str | None = None) -> DataFrame:
     """Running histogram of readings.value with edges at multiples of 25 from 0."""
     return A.streaming_fixed_histogram(spark, table_path(root, "readings"),
-                                       out or lasting_folder(spark, "stream-histogram", table_path(root, "readings")), 0.0, 25.0)
+                                       out or lasting_folder(spark, "stream-histogram", table_path(root, "readings"), grows=True), 0.0, 25.0)
 
 
 def points_streaming_cluster_counts(spark: SparkSession, root: str, set_id: int = 1,
@@ -44,21 +44,21 @@ def points_streaming_cluster_counts(spark: SparkSession, root: str, set_id: int
     cents = centroid_set(spark, root, set_id)
     return A.streaming_cluster_counts(spark, table_path(root, "points"),
                                       cents, out or lasting_folder(
-                                          spark, "stream-clusters", table_path(root, "points"), cents))
+                                          spark, "stream-clusters", table_path(root, "points"), cents, grows=True))
 
 
 def inbox_streaming_daily_stats(spark: SparkSession, root: str,
                                 out: str | None = None) -> DataFrame:
     """Daily inbox statistics kept current as files arrive."""
     return I.streaming_daily_stats(spark, table_path(root, "inbox_lines"),
-                                   out or lasting_folder(spark, "stream-daily", table_path(root, "inbox_lines")))
+                                   out or lasting_folder(spark, "stream-daily", table_path(root, "inbox_lines"), grows=True))
 
 
 def inbox_incremental_totals(spark: SparkSession, root: str,
                              out: str | None = None) -> DataFrame:
     """Per-file totals maintained as inbox files arrive."""
     return I.incremental_file_totals(spark, table_path(root, "inbox_lines"),
-                                     out or lasting_folder(spark, "stream-file-totals", table_path(root, "inbox_lines")))
+                                     out or lasting_folder(spark, "stream-file-totals", table_path(root, "inbox_lines"), grows=True))
 
 
 # Reference SQL: after all rows, each stream equals its batch statement.

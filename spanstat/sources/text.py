@@ -28,6 +28,7 @@ from spanstat.functions.columns import (
     tokens_to_vector,
     whitespace_tokens,
 )
+from spanstat.workspace import broadcast_if_small, stored
 
 # Defect labels for measurement lines, in the order they are tested.
 DEFECTS = ("wrong_field_count", "empty_value", "bad_number")
@@ -38,16 +39,21 @@ def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> Da
 
     Files are read split across tasks however large they are. With
     ``numbered``, exact line numbers come from counting the lines of every
-    split (a table of one row per split), a running total of those counts per
-    file in split order, and each line's index inside its split; no task ever
-    holds a whole file. Without it ``line_no`` is null and the extra counting
-    pass is skipped.
+    split, a running total of those counts per file in split order, and each
+    line's index inside its split. The table of splits is counted and sent to the
+    lines, so these stay where they are read. Both passes must cut the files
+    alike; for that the session's ``spark.sql.files.minPartitionNum`` is set if it
+    isn't, and a line of an unknown split fails the job. Without ``numbered``
+    ``line_no`` is null and the counting pass is skipped.
     """
     name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1)
     raw = spark.read.text(path)
     if not numbered:
         return raw.select(name.alias("file"), F.lit(None).cast("bigint").alias("line_no"),
                           F.col("value").alias("line"))
+    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        # Else Spark cuts by the number of executors at hand, which may change between the passes.
+        spark.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
     # Files of one name in different folders are numbered apart.
     rows = raw.select(name.alias("file"), F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"),
                       F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
@@ -55,8 +61,9 @@ def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> Da
                                                 F.min("_id").alias("_first"))
     in_file = Window.partitionBy("_path").orderBy("_start").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    offsets = splits.withColumn("_offset", F.sum("_n").over(in_file) - F.col("_n"))
-    return rows.join(offsets, ["_path", "_start"]).select(
+    offsets = stored(splits.withColumn("_offset", F.sum("_n").over(in_file) - F.col("_n")), "splits")
+    known = guard(F.col("_offset").isNotNull(), F.concat(F.lit("files were cut anew while being read: "), F.col("_path")))
+    return rows.join(broadcast_if_small(offsets, 1_000_000), ["_path", "_start"], "left").where(known).select(
         "file", (F.col("_offset") + F.col("_id") - F.col("_first")).alias("line_no"), "line")
 
 
