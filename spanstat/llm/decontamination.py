@@ -51,7 +51,10 @@ def _windows(name: str) -> Column:
     Each is an array: the hash with possible names as words and, if there are
     any, the one with them as names.
     """
-    words = f"struct(split(translate({name}, '{OPENER}', ''), ' ') AS w, split(regexp_replace({name}, '{OPENER}[^ ]*', '@'), ' ') AS n)"
+    # Each word is hashed once, and a window is a hash of such numbers.
+    hashed = "transform(split({}, ' '), x -> xxhash64(x))".format
+    words = (f"struct({hashed(f"translate({name}, '{OPENER}', '')")} AS w, "
+             f"{hashed(f"regexp_replace({name}, '{OPENER}[^ ]*', '@')")} AS n)")
     return F.expr(f"transform(array({words}), t -> if(size(t.w) < {WINDOW}, array(), transform(sequence(1, size(t.w) - {WINDOW - 1}), "
                   f"i -> array_distinct(array(xxhash64(slice(t.w, i, {WINDOW})), xxhash64(slice(t.n, i, {WINDOW})))))))[0]")
 
@@ -137,7 +140,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8,
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Only the documents that hold no benchmark item, with the columns of ``docs``."""
-    found = saved(contaminated(docs, benchmark).select(F.col("doc_id").alias("c_id"), F.col("text_key").alias("c_key"))
-                  .distinct(), "contaminated")
-    return docs.join(_small(found), F.col("doc_id").eqNullSafe(F.col("c_id")) & (_text_key() == F.col("c_key")), "left_anti")
+    """Only the documents that hold no benchmark item, with the columns of ``docs``.
+
+    Null and empty texts hold none. Repeated rows stay or go together.
+    """
+    found = saved(contaminated(docs, benchmark).select("doc_id", "text_key").distinct(), "contaminated")
+    # Conditions name their table: documents may have columns of any name.
+    return docs.alias("docs").join(_small(found).alias("found"), F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id")) & (
+        F.xxhash64(F.coalesce(F.col("docs.text"), F.lit(""))) == F.col("found.text_key")), "left_anti")

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from spanstat.llm.features import SIZE, gram_codes
 from spanstat.llm.site_style_tree import host_of
 from spanstat.llm.tables import saved
+from spanstat.workspace import broadcast_if_small
 
-_HIDDEN = re.compile(r"<(script|style|title|nav|footer)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+_HIDDEN = re.compile(r"<(script|style|title|nav|footer)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>", re.S | re.I)
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -58,9 +59,12 @@ def train(docs: DataFrame, sample_rows: int = 1000, min_rows: int = 5) -> TextMo
     Languages with fewer than ``min_rows`` documents are not learnt. Each task
     sends one row of counts per language and chunk of texts.
     """
-    # Each task keeps no more than the sample of a language before rows are exchanged.
+    # A limit on the hash leaves about twice the sample of each language, so no language fills a task.
+    sizes = saved(docs.where("lang IS NOT NULL").groupBy("lang").agg(F.count("*").alias("size")), "language-sizes")
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
+    few = docs.select("doc_id", "lang").join(broadcast_if_small(sizes), "lang").where(share * F.col("size") <= 2 * sample_rows)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = saved(docs.where("lang IS NOT NULL").select("doc_id", "lang", place.alias("place"))
+    chosen = saved(few.select("doc_id", "lang", place.alias("place"))
                        .where(F.col("place") <= sample_rows).select("doc_id", "lang"), "language-sample")
     known = [r["lang"] for r in chosen.groupBy("lang").count().where(F.col("count") >= min_rows).orderBy("lang").collect()]
 
@@ -75,7 +79,7 @@ def train(docs: DataFrame, sample_rows: int = 1000, min_rows: int = 5) -> TextMo
     texts = docs.select("doc_id", "text").join(
         F.broadcast(chosen.where(F.col("lang").isin(known)).select("doc_id", F.col("lang").alias("language"))), "doc_id")
     totals = {lang: np.zeros(SIZE, np.int64) for lang in known}
-    for row in texts.coalesce(8).mapInPandas(count, "language string, counts binary").toLocalIterator():
+    for row in texts.repartition(8, "doc_id").mapInPandas(count, "language string, counts binary").toLocalIterator():
         totals[row["language"]] += np.frombuffer(row["counts"], np.int64)
     smooth = np.array([totals[lang] + 0.1 for lang in known]).reshape(len(known), SIZE)
     return TextModel(known, np.log(smooth / smooth.sum(axis=1, keepdims=True)).astype(np.float32))

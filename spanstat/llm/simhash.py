@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanstat.llm.components import components
-from spanstat.llm.tables import numbered, saved
+from spanstat.llm.tables import saved
 
 #: Shingles whose bits are counted at a time.
 _PART = 1 << 16
@@ -158,5 +158,5 @@ def drop_near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) ->
                           .select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
         return kept
-    once = numbered(kept.join(repeated, "doc_id", "left_semi")).dropDuplicates(["doc_id"]).select(*docs.columns)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
     return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)

@@ -3,15 +3,17 @@
 The pages of one host are laid over each other. An element of the merged tree is
 important if its layout or its text differs from page to page, and unimportant
 if the same few variants come back everywhere, as in menus and notices. Branches
-of low importance go from every page, and so do elements that their tag, class
-or role declares as menu, advert, form or comments. A class may also describe the
-layout around the article, so it never takes the article or a page's last text.
+of low importance go from every page, and texts that come back go from articles
+too. Tags, classes and roles that declare a menu, advert, form or comments add to
+that. A class may also describe the layout around the article, so it never takes
+the article or a page's last text.
 """
 
 from __future__ import annotations
 
 import html as html_lib
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -38,6 +40,12 @@ ASIDE_WORDS = re.compile(
 #: Classes that say what an element has beside its text, not what it is.
 LAYOUT_WORDS = re.compile(r"(?<![^\s_-])(?:has|have|with|without|no|hide|show)[_-][^\s]+", re.I)
 MAIN = {"article", "main"}
+#: Words that also name parts of an article; within one, they only count against texts that come back.
+UNSURE_WORDS = re.compile(r"(?:^|[\s_-])(?:notices?|alert|banner|footer|header|widgets?|respond|reply|search|modal|overlay|toolbar)(?=$|[\s_-])", re.I)
+#: Enclosing elements of a text that are looked up in the site's tree, from the inside.
+DEPTH = 32
+#: Repeats of a site that its pages get as one list.
+LISTED = 2000
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|"
                     r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>", re.S)
@@ -55,10 +63,11 @@ def _digest(*parts) -> int:
 class _Node:
     """An element. ``marks`` counts the elements from the root to it whose class, id or role declares an aside."""
 
-    __slots__ = ("tag", "path", "above", "aside", "marks", "main", "children")
+    __slots__ = ("tag", "path", "above", "aside", "marks", "unsure", "main", "children")
 
-    def __init__(self, tag, path, above, aside, marks, main):
-        self.tag, self.path, self.above, self.aside, self.marks, self.main = tag, path, above, aside, marks, main
+    def __init__(self, tag, path, above, aside, marks, unsure, main):
+        self.tag, self.path, self.above, self.aside, self.marks = tag, path, above, aside, marks
+        self.unsure, self.main = unsure, main  # in an element of unsure meaning; number of the article around it
         self.children = []
 
 
@@ -68,8 +77,9 @@ def parse(html: str) -> tuple[list[tuple[_Node, str]], list[_Node]]:
     An element's path is a hash of the tags, classes and ids from the root to
     it; equal paths are one node of the site's tree.
     """
-    root = _Node("", 0, (), False, 0, False)
+    root = _Node("", 0, (), False, 0, False, 0)
     stack, blocks, nodes, held, at = [root], [], [root], [], 0
+    opened, last, articles = Counter(), html.rfind(">") + 1, 0
 
     def flush():
         if held:
@@ -77,7 +87,7 @@ def parse(html: str) -> tuple[list[tuple[_Node, str]], list[_Node]]:
                 blocks.append((stack[-1], text))
             held.clear()
 
-    while m := _TOKEN.search(html, at):
+    while m := _TOKEN.search(html, at, last):  # what is never closed is text
         if m.start() > at:
             held.append(html_lib.unescape(html[at:m.start()]))
         at = m.end()
@@ -92,13 +102,14 @@ def parse(html: str) -> tuple[list[tuple[_Node, str]], list[_Node]]:
             continue
         flush()
         if closing:
-            k = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
-            if k:
-                del stack[k:]
+            while opened[tag]:
+                opened[(gone := stack.pop()).tag] -= 1
+                if gone.tag == tag:
+                    break
             continue
         # A paragraph ends where any block starts.
         if stack[-1].tag == "p" or stack[-1].tag in _CLOSES.get(tag, ()):
-            stack.pop()
+            opened[stack.pop().tag] -= 1
         marks, hidden = "", False
         if attributes:
             found = {a.lower(): v.strip("\"'") for a, v in _ATTRIBUTE.findall(attributes)}
@@ -111,36 +122,45 @@ def parse(html: str) -> tuple[list[tuple[_Node, str]], list[_Node]]:
         aside = up.aside or hidden or tag in ASIDE or tag == "header" and not up.main
         marked = bool(marks and tag not in ("html", "body") and ASIDE_WORDS.search(marks)
                       and ASIDE_WORDS.search(LAYOUT_WORDS.sub("", marks)))
-        node = _Node(tag, path, (*up.above, path), aside, up.marks + marked, up.main or tag in MAIN)
+        unsure = marked and up.main and not ASIDE_WORDS.search(UNSURE_WORDS.sub(" ", LAYOUT_WORDS.sub("", marks)))
+        articles += tag in MAIN and not up.main
+        node = _Node(tag, path, (*up.above[1 - DEPTH:], path), aside, up.marks + (marked and not unsure),
+                     up.unsure or bool(unsure), up.main or (articles if tag in MAIN else 0))
         nodes.append(node)
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif tag not in VOID and not attributes.endswith("/") or tag in MAIN:
             stack.append(node)
+            opened[tag] += 1
     held.append(html_lib.unescape(html[at:]))
     flush()
     return blocks, nodes
 
 
+def _key(block: tuple[_Node, str]) -> int:
+    """A text at its place in the site's tree."""
+    return _digest(block[0].path, block[1])
+
+
 def main_text(html: str | None, dropped=frozenset()) -> str:
     """Text of the article: its blocks in page order, joined by an empty line.
 
-    ``dropped`` holds paths of unimportant branches. A page with an article or
-    main element gives that element's text, any other page what is left of it.
+    ``dropped`` holds unimportant branches, and texts that come back at their
+    place. A page with article or main elements gives the longest one's text, any
+    other page what is left of it.
     """
     return _joined(parse(html or "")[0], dropped)
 
 
-def _has_article(blocks: list[tuple[_Node, str]]) -> bool:
-    """Whether a page's text is its article's, whatever repeats on the site."""
-    return any(node.main and not node.aside and not node.marks for node, _ in blocks)
-
-
 def _joined(blocks: list[tuple[_Node, str]], dropped=frozenset()) -> str:
     blocks = [b for b in blocks if not b[0].aside]
-    # Repetition alone says nothing against an article: it may have copies.
     article = _least_marked([b for b in blocks if b[0].main])
+    if article:
+        sizes = Counter()
+        for node, text in article:
+            sizes[node.main] += len(text)
+        article = _without_notices([b for b in article if b[0].main == max(sizes, key=sizes.get)], dropped)
     if article and not article[0][0].marks:
         return "\n\n".join(text for _, text in article)
     rest = _least_marked([b for b in blocks if not b[0].main and not dropped.intersection(b[0].above)])
@@ -150,6 +170,18 @@ def _joined(blocks: list[tuple[_Node, str]], dropped=frozenset()) -> str:
     return "\n\n".join(text for _, text in article or rest)
 
 
+def _without_notices(article: list[tuple[_Node, str]], dropped) -> list[tuple[_Node, str]]:
+    """An article without texts that come back on the site.
+
+    Its headings stay. So does everything if most of the text would go: then the
+    site has variants of one article, not notices.
+    """
+    kept = [b for b in article if re.fullmatch("h[1-6]", b[0].tag) or _key(b) not in dropped]
+    if 2 * sum(len(t) for _, t in kept) < sum(len(t) for _, t in article):
+        return article
+    return kept
+
+
 def _least_marked(blocks: list[tuple[_Node, str]]) -> list[tuple[_Node, str]]:
     """The blocks inside the fewest marked elements."""
     least = min((node.marks for node, _ in blocks), default=0)
@@ -161,33 +193,44 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def site_tree(pages: DataFrame) -> DataFrame:
-    """Merge the pages of each host: (host, path, pages, importance).
+#: One row per page: its host, a hash of its main text, and its part of the site's tree. An entry is
+#: an element (path) with its layout, or an element with a text below it; ``own`` tells the text's own element.
+_PARTS = "host string, content long, entries array<struct<path: long, value: long, is_text: boolean, own: long>>"
+
+
+def _tree_parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        contents, parts = [], []
+        for html in frame["html"]:
+            blocks, nodes = parse(html or "")
+            entries = {(n.path, _digest(*n.children), False, None) for n in nodes[1:] if not n.aside}
+            for node, text in blocks:
+                if not node.aside:
+                    value, own = _digest(text), _key((node, text))
+                    entries |= {(path, value, True, own if path == node.path else None) for path in node.above}
+            contents.append(_digest(_joined(blocks)))
+            parts.append([dict(zip(("path", "value", "is_text", "own"), e)) for e in entries])
+        yield pd.DataFrame({"host": frame["host"], "content": contents, "entries": parts})
+
+
+def site_tree(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge the pages of each host: branches (host, path, pages, importance) and
+    texts at their own place (host, own, pages, share of the pages there, importance).
 
     Pages of one host with the same main text are copies and count as one page.
-    For a path on m pages, a text block found on c of them has the entropy
-    log c / log m: 0 if it is unique, 1 if it is everywhere. Content importance
-    is 1 minus the mean over the distinct blocks below the path. Presentation
-    importance is the entropy of the layouts (orders of child elements), on the
-    same scale. With s layouts the two count 1 - 0.9**s and 0.9**s. A path on a
-    single page has importance 1.
+    For a path on m pages, a text found on c of them has the entropy log c / log
+    m: 0 if it is unique, 1 if it is everywhere; its importance is 1 minus that.
+    A branch's content importance is the mean over the distinct texts below it.
+    Presentation importance is the entropy of the layouts (orders of child
+    elements), on the same scale. With s layouts the two count 1 - 0.9**s and
+    0.9**s. A path on a single page has importance 1.
     """
-
-    def elements(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for host, html in zip(frame["host"], frame["html"]):
-                blocks, nodes = parse(html or "")
-                layouts = {(n.path, False, _digest(*n.children)) for n in nodes[1:]}
-                texts = {(path, True, key) for n, t in blocks for key in [_digest(t)] for path in n.above}
-                content = _digest(_joined(blocks))
-                rows += [(host, *x, content) for x in layouts | texts]
-            yield pd.DataFrame(rows, columns=["host", "path", "is_text", "value", "content"])
-
-    seen = (pages.select(host_of(F.col("url")).alias("host"), F.col("html").alias("html"))
-                 .mapInPandas(elements, "host string, path long, is_text boolean, value long, content long")
-                 .groupBy("host", "path", "is_text", "value").agg(F.count_distinct("content").alias("c")))
-    # Elements of a path may repeat within a page, so its layouts count elements' distinct kinds a page.
+    # One page of each content before its entries are counted.
+    once = (pages.select(host_of(F.col("url")).alias("host"), F.col("html").alias("html"))
+                 .mapInPandas(_tree_parts, _PARTS)
+                 .groupBy("host", "content").agg(F.first("entries").alias("entries")))
+    seen = saved(once.select("host", F.explode("entries").alias("e")).select("host", "e.*")
+                     .groupBy("host", "path", "is_text", "value", "own").agg(F.count("*").alias("c")), "site-entries")
     c = F.col("c").cast("double")
     sums = saved(seen.groupBy("host", "path").agg(
         F.sum(F.when(~F.col("is_text"), c)).alias("m"), F.max("c").alias("most"),
@@ -200,46 +243,52 @@ def site_tree(pages: DataFrame) -> DataFrame:
     presentation = F.greatest(F.lit(0.0), F.ln("m") - F.col("layout_sum") / F.col("m")) / scale
     weight = F.pow(F.lit(0.9), F.col("layouts"))
     importance = F.when(m <= 1, 1.0).otherwise((1 - weight) * presentation + weight * content)
-    return sums.select("host", "path", m.cast("long").alias("pages"), F.greatest(importance, content).alias("importance"))
+    branches = sums.select("host", "path", m.cast("long").alias("pages"), F.greatest(importance, content).alias("importance"))
+    texts = (seen.where("own IS NOT NULL AND c > 1").join(sums.select("host", "path", m.alias("m")), ["host", "path"])
+                 .select("host", "own", F.col("c").alias("pages"), (F.col("c") / F.col("m")).alias("share"),
+                         (1 - F.ln("c") / F.ln("m")).alias("importance")))
+    return branches, texts
 
 
 def extracted(pages: DataFrame, least: float = 0.3, min_pages: int = 10) -> DataFrame:
     """The main text of every page: (page_id, url, text), one row per input row.
 
-    Branches with an importance below ``least`` go, if at least ``min_pages``
-    pages have them. Null and empty pages have empty text. Other columns are not
-    read.
+    Every site with enough pages gets a tree. Branches outside articles and
+    texts inside them go if their importance is below ``least`` and at least
+    ``min_pages`` different pages have them. A text inside articles must also be
+    on most pages with that place: articles quote the same passages. Null and empty pages have empty text.
+    Repeated rows are copies of a page. Other columns are not read.
     """
-
-    @F.pandas_udf("text string, paths array<long>")
-    def read(html: pd.Series) -> pd.DataFrame:
-        """The text, or for a page that needs the site's tree the paths to look up in it."""
-        rows = []
-        for page in html:
-            blocks = parse(page or "")[0]
-            if not blocks or _has_article(blocks):
-                rows.append((_joined(blocks), None))
-            else:
-                rows.append((None, list({path for node, _ in blocks if not node.aside for path in node.above})))
-        return pd.DataFrame(rows, columns=["text", "paths"], dtype=object)
+    branches, texts = site_tree(pages)
+    low = (F.col("importance") < least) & (F.col("pages") >= min_pages)
+    low = saved(branches.where(low).select("host", F.col("path").alias("key"))
+                        .union(texts.where(low & (F.col("share") > 0.5)).select("host", "own")), "site-repeats")
 
     @F.pandas_udf("string")
     def cleaned(html: pd.Series, dropped: pd.Series) -> pd.Series:
         return pd.Series([main_text(h, frozenset(() if d is None else d)) for h, d in zip(html, dropped)], dtype=object)
 
-    rows = pages.select("page_id", "url", "html", read("html").alias("read"))
-    rows = saved(numbered(rows.select("page_id", "url", F.col("read.text").alias("text"), F.col("read.paths").alias("paths"),
-                                      F.when(F.col("read.text").isNull(), F.col("html")).alias("html"))), "page-texts")
-    done, open_pages = rows.where("text IS NOT NULL"), rows.where("text IS NULL")
-    # Only sites with such pages need a tree; it is made of all pages of the site.
-    sites = saved(open_pages.select(host_of(F.col("url")).alias("site")).distinct(), "open-sites")
-    members = pages.select("url", "html").join(F.broadcast(sites) if sites.count() <= 500_000 else sites,
-                                               host_of(F.col("url")) == F.col("site"), "left_semi")
-    low = saved(site_tree(members).where((F.col("importance") < least) & (F.col("pages") >= min_pages))
-                                .select("host", "path"), "site-branches")
-    # One row per page and branch, so a site may have any number of branches.
-    dropped = (open_pages.select("row_key", host_of(F.col("url")).alias("host"), F.explode("paths").alias("path"))
-                         .join(F.broadcast(low) if low.count() <= 500_000 else low, ["host", "path"])
-                         .groupBy("row_key").agg(F.collect_set("path").alias("dropped")))
-    texts = open_pages.join(dropped, "row_key", "left").select("page_id", "url", cleaned("html", "dropped").alias("text"))
-    return done.select("page_id", "url", "text").union(texts)
+    @F.pandas_udf("array<long>")
+    def keys(html: pd.Series) -> pd.Series:
+        return pd.Series([sorted({k for b in parse(h or "")[0] if not b[0].aside for k in (*b[0].above, _key(b))})
+                          for h in html], dtype=object)
+
+    host = host_of(F.col("url"))
+    # The repeats of a host are few for most sites: those travel as one list a host.
+    lists = saved(low.groupBy("host").agg(F.count("*").alias("n")), "repeats-per-site")
+    short = saved(low.join(lists.where(f"n <= {LISTED}"), "host", "left_semi").groupBy("host")
+                     .agg(F.collect_set("key").alias("dropped")), "site-lists")
+    few = short.count() <= 20_000
+    rows = pages.select("page_id", "url", "html", host.alias("host"))
+    long_sites = saved(lists.where(f"n > {LISTED}").select("host"), "long-sites")
+    listed = (rows.join(F.broadcast(short) if few else short, "host", "left")
+                  .select("page_id", "url", "host", "html", "dropped"))
+    if long_sites.isEmpty():
+        return listed.select("page_id", "url", cleaned("html", "dropped").alias("text"))
+    # Sites with many repeats look up each page's own branches and texts.
+    is_long = saved(numbered(rows.join(long_sites, "host", "left_semi")), "pages-of-long-sites")
+    found = (is_long.select("row_key", "host", F.explode(keys("html")).alias("key")).join(low, ["host", "key"])
+                    .groupBy("row_key").agg(F.collect_set("key").alias("dropped")))
+    texts = is_long.join(found, "row_key", "left").select("page_id", "url", cleaned("html", "dropped").alias("text"))
+    rest = listed.join(long_sites, "host", "left_anti")
+    return rest.select("page_id", "url", cleaned("html", "dropped").alias("text")).union(texts)

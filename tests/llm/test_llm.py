@@ -3,6 +3,7 @@
 import base64
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -333,3 +334,22 @@ def test_pipeline_stages(spark, docs, data_root):
             assert rows.columns == plain.columns
         assert "ids" in corpus_pipeline.STAGES[-1][1](spark, rows, f"{data_root}/sf0.001").columns
         rows.count()
+
+
+def test_site_tree_decides_inside_articles(spark):
+    # Made-up pages: one site repeats a notice without a class in each article, the other has copies of one page.
+    page = "<body><div>Home</div><article><h2>Summary</h2><p>Text {0} on {0}.</p><div>We use cookies.</div></article><article>Teaser</article></body>"
+    rows = [(i, f"http://a.org/{i}", page.format(i)) for i in range(30)]
+    rows += [(100 + i, f"http://b.org/?x={i}", "<article><p>One story.</p><div class=alert>Mind the gap.</div></article>") for i in range(20)]
+    pages = spark.createDataFrame(rows + [(200, None, None), (201, "http://a.org/x", "")], "page_id long, url string, html string")
+    texts = {r["page_id"]: r["text"] for r in site_style_tree.extracted(pages).collect()}
+    assert texts[3] == "Summary\n\nText 3 on 3."
+    assert texts[103] == "One story.\n\nMind the gap."
+    assert texts[200] == texts[201] == "" and len(texts) == 52
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<!--", "</p><div>"])
+def test_unclosed_markup_takes_linear_time(part):
+    began = time.process_time()
+    site_style_tree.main_text(part * (300_000 // len(part)))
+    assert time.process_time() - began < 5
