@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanstat.operators import stats as S
+from spanstat.operators.distribution import distribution_gap
 from spanstat.sources import text as T
 from spanstat.workspace import checkpoint_root, lasting_folder, path_exists, table_path
 
@@ -287,3 +288,29 @@ SELECT i.group_id, coalesce(a.n, 0) AS new_n, a.m AS new_mean, coalesce(b.n, 0)
 FROM i LEFT JOIN a ON i.group_id IS NOT DISTINCT FROM a.group_id
        LEFT JOIN b ON i.group_id IS NOT DISTINCT FROM b.group_id
 """
+
+
+def inbox_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """How each arrived file's values are distributed against the known readings.
+
+    One row per file and one with a null file for all files together. It finds
+    files that look wrong although their mean may not.
+    """
+    kept = T.classify_measurements(latest_copies(load_inbox_lines(spark, root))).select("file", "value")
+    known = spark.read.parquet(table_path(root, "readings"))
+    together = distribution_gap(kept, known).select(F.lit(None).cast("string").alias("file"), "*")
+    return distribution_gap(kept, known, "file").unionByName(together)
+
+
+INBOX_DISTRIBUTION_SQL = _CLASSIFIED_SQL + """
+, new AS (SELECT file, value FROM k WHERE defect IS NULL UNION ALL SELECT NULL, value FROM k WHERE defect IS NULL),
+files AS (SELECT DISTINCT file FROM k UNION ALL SELECT NULL),
+known AS (SELECT value FROM readings WHERE value IS NOT NULL),
+both_sides AS (SELECT file, value, 1 AS a, 0 AS b FROM new
+      UNION ALL SELECT files.file, known.value, 0, 1 FROM files, known),
+r AS (SELECT file, value, sum(sum(a)) OVER w AS a, sum(sum(b)) OVER w AS b,
+             sum(sum(a)) OVER (PARTITION BY file) AS n, sum(sum(b)) OVER (PARTITION BY file) AS m
+      FROM both_sides GROUP BY file, value WINDOW w AS (PARTITION BY file ORDER BY value))
+SELECT file, CAST(any_value(n) AS BIGINT) AS n, max(abs(a / nullif(n, 0) - b / nullif(m, 0))) AS gap
+FROM r GROUP BY file
+"""
