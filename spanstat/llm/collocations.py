@@ -27,7 +27,7 @@ LONGEST = 4
 #: Share of the documents in the sample.
 SAMPLED = 0.2
 #: Bytes of text whose phrases a task counts at once.
-CHUNK = 1 << 23
+CHUNK = 1 << 22
 #: Bits of a filter: per phrase, at least and at most (16 MB).
 BITS_EACH, LEAST_BITS, MOST_BITS = 16, 1 << 16, 1 << 27
 #: Parts in which the best phrases of a language are found first.
@@ -193,15 +193,16 @@ def _counted(texts: DataFrame, frequent: PhraseFilter, before: PhraseFilter | No
 
         def rows(lang: str, data: bytes, context: int = 0) -> Iterator[pa.RecordBatch]:
             for size, phrases, counts in _phrase_counts(lang, data, context, *filters.value):
-                for i in range(0, len(phrases), 200_000):
-                    n = len(phrases[i:i + 200_000])
+                for i in range(0, len(phrases), 50_000):
+                    n = len(phrases[i:i + 50_000])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * n, pa.string()), pa.array(np.full(n, size, np.int32)),
                          pa.array(phrases[i:i + n], pa.binary()).cast(pa.string()),
                          pa.array(counts[i:i + n].astype(np.int64))], ["lang", "words", "phrase", "count"])
 
         for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+            for lang, text in zip(batch["lang"], batch["text"]):
+                lang, text = lang.as_py(), text.as_py()  # one by one: a batch may be large
                 text = text.lower().translate(_STOPS)  # of bytes: A to Z only
                 if len(text) > CHUNK:
                     for part, context in _parts(text):
@@ -209,7 +210,7 @@ def _counted(texts: DataFrame, frequent: PhraseFilter, before: PhraseFilter | No
                     continue
                 waiting.setdefault(lang, []).append(text)
                 sizes[lang] = sizes.get(lang, 0) + len(text) + 1
-                if sizes[lang] > CHUNK or sum(sizes.values()) > 4 * CHUNK:
+                if sizes[lang] > CHUNK or sum(sizes.values()) > 2 * CHUNK:
                     largest = max(sizes, key=sizes.get)
                     del sizes[largest]
                     yield from rows(largest, b".".join(waiting.pop(largest)))
