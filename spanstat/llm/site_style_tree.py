@@ -91,6 +91,8 @@ def parse(html: str) -> tuple[list[tuple[_Node, str]], list[_Node]]:
         if m.start() > at:
             held.append(html_lib.unescape(html[at:m.start()]))
         at = m.end()
+        if html.startswith("<!--", m.start()) and not html.endswith("-->", m.start(), at):
+            at = len(html)  # a comment that is never closed hides the rest
         tag = m[2] or m[5]
         if not tag:
             continue
@@ -133,7 +135,7 @@ def parse(html: str) -> tuple[list[tuple[_Node, str]], list[_Node]]:
         elif tag not in VOID and not attributes.endswith("/") or tag in MAIN:
             stack.append(node)
             opened[tag] += 1
-    held.append(html_lib.unescape(html[at:]))
+    held.append(html_lib.unescape(html[at:].partition("<!--")[0]))
     flush()
     return blocks, nodes
 
