@@ -157,7 +157,8 @@ def check_dims(points: DataFrame, d: int, vector: str = "features") -> DataFrame
 
 def non_empty(points: DataFrame, vector: str = "features") -> DataFrame:
     """Rows whose vector has at least one component (blank input lines dropped)."""
-    return points.where(F.size(vector) > 0)
+    # Never null: checks that follow must not see a vector that is dropped.
+    return points.where(F.coalesce(F.size(vector), F.lit(0)) > 0)
 
 
 def assign_clusters(points: DataFrame, cents: Centroids, vector: str = "features") -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from spanstat.operators import kmeans as K
 from spanstat.operators.datagen import generate_blobs
+from spanstat.operators.density import density_clusters
+from spanstat.operators.mixture import fit_mixture, mixture_shares
 from spanstat.operators.seeding import kmeans_plus_plus
 from spanstat.operators.silhouette import silhouette
 from spanstat.operators.stats import component_stats
@@ -331,3 +333,26 @@ def points_silhouette_by_k(spark: SparkSession, root: str, set_ids: Sequence[int
     parts = [silhouette(points, state).select(F.lit(set_id).cast("long").alias("set_id"), "*")
              for set_id, state in states.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def points_density_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of any shape and number, and noise, by the density of the points."""
+    return density_clusters(load_points(spark, root))
+
+
+def points_mixture_model(spark: SparkSession, root: str, set_id: int = 1, iterations: int = ITERATIONS,
+                         out: str | None = None) -> DataFrame:
+    """Fit overlapping clusters and report them: cluster, weight, mean, covariance, log_likelihood.
+
+    Writes ``out/shares`` (each point's share in every cluster) and ``out/likelihood``
+    (iteration and log_likelihood, the start being iteration 0).
+    """
+    points = load_points(spark, root)
+    model = fit_mixture(points, centroid_set(spark, root, set_id), iterations)
+    out = out or job_folder(spark, "mixture")
+    mixture_shares(points, model).write.parquet(f"{out}/shares")
+    spark.createDataFrame(list(enumerate(model.log_likelihood)), "iteration int, log_likelihood double").write.parquet(f"{out}/likelihood")
+    rows = [(c, float(w), m.tolist(), v.tolist(), model.log_likelihood[-1])
+            for c, w, m, v in zip(model.clusters, model.weights, model.means, model.covariances)]
+    return spark.createDataFrame(
+        rows, "cluster int, weight double, mean array<double>, covariance array<array<double>>, log_likelihood double")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spanstat.operators import histogram as H
 from spanstat.operators import ranks as R
 from spanstat.operators import stats as S
+from spanstat.operators.fitted_bins import fitted_histogram
 from spanstat.workspace import job_folder, table_path
 
 BINS = 10
@@ -388,3 +389,8 @@ CLEANUP_SQL = """
 WITH d AS (SELECT reading_id, group_id, value, count(*) AS copies FROM readings GROUP BY ALL)
 SELECT * FROM d QUALIFY count(*) OVER (PARTITION BY reading_id) = 1
 """
+
+
+def readings_fitted_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """The ten bins of readings.value that vary least around their means."""
+    return fitted_histogram(load_readings(spark, root), "value", BINS)
