@@ -15,6 +15,7 @@ from spanstat.plans import readings as reading_plans
 from spanstat.plans.points import centroid_set
 from spanstat.streaming import aggregates as A
 from spanstat.streaming import inbox as I
+from spanstat.streaming import levels as L
 from spanstat.workspace import lasting_folder, table_path
 
 
@@ -61,6 +62,12 @@ def inbox_incremental_totals(spark: SparkSession, root: str,
                                      out or lasting_folder(spark, "stream-file-totals", table_path(root, "inbox_lines"), grows=True))
 
 
+def inbox_level_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Days on which a group's level departs from its past, kept current as files arrive."""
+    return L.streaming_level_changes(spark, table_path(root, "inbox_lines"),
+                                     out or lasting_folder(spark, "stream-levels", table_path(root, "inbox_lines"), grows=True))
+
+
 # Reference SQL: after all rows, each stream equals its batch statement.
 STREAMING_SUMMARY_SQL = """
 SELECT count(value) AS n, avg(value) AS mean, stddev_pop(value) AS std,
@@ -96,3 +103,16 @@ SELECT file, any_value(arrived_at) AS arrived_at,
        max(value) FILTER (WHERE defect IS NULL) AS hi
 FROM k GROUP BY file
 """
+
+LEVEL_CHANGES_SQL = inbox_plans._CLASSIFIED_SQL + """
+, v AS (SELECT group_id, value, CAST(strptime(regexp_extract(file, 'inbox-([0-9]{8})', 1), '%Y%m%d') AS DATE) AS day
+        FROM k WHERE defect IS NULL),
+days AS (SELECT group_id, day, count(*) AS n, avg(value) AS mean FROM v GROUP BY group_id, day),
+past AS (SELECT d.group_id, d.day, count(v.value) AS earlier_n, avg(v.value) AS earlier_mean,
+                stddev_pop(v.value) AS s, min(v.value) < max(v.value) AS varies
+         FROM days d LEFT JOIN v ON v.group_id = d.group_id AND v.day < d.day GROUP BY d.group_id, d.day),
+r AS (SELECT group_id, day, n, mean, earlier_n, earlier_mean,
+             CASE WHEN varies THEN (mean - earlier_mean) * sqrt(n) / s END AS score
+      FROM days JOIN past USING (group_id, day))
+SELECT *, coalesce(earlier_n >= 30 AND abs(score) > 3, false) AS changed FROM r
+"""
