@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from spanstat.llm.tables import saved
 from spanstat.operators.components import components
+from spanstat.workspace import broadcast_if_small
 
 #: Shingles whose bits are counted at a time.
 _PART = 1 << 16
@@ -72,7 +73,8 @@ def linked(prints: DataFrame, distance: int = 4, known: bool = False) -> DataFra
 
     Takes distinct values of ``fp``. Each pair comes out once: under the first
     segment that differs in at most one bit, with that bit blank (the lowest if
-    none differs). With ``known``, pairs of equal ``component`` are left out.
+    none differs). With ``known``, pairs of equal ``component`` are left out and
+    the components of both come along: (a, b, ca, cb).
     """
     masks = segments(distance)
     variants = F.array(*[F.struct(F.lit(_signed(m & ~(1 << b))).alias("keep"), F.lit(_signed(1 << b)).alias("bit"),
@@ -91,8 +93,9 @@ def linked(prints: DataFrame, distance: int = 4, known: bool = False) -> DataFra
     found = ((F.col("x.fp") < F.col("y.fp")) & (F.bit_count(differ) <= distance) & (F.col("x.bit") == first))
     if known:
         found &= F.col("x.component") != F.col("y.component")
-    return x.join(y, (F.col("x.bit") == F.col("y.bit")) & (F.col("x.rest") == F.col("y.rest")) & found).select(
-        F.col("x.fp").alias("a"), F.col("y.fp").alias("b"))
+    both = [F.col("x.component").alias("ca"), F.col("y.component").alias("cb")] if known else []
+    return x.join(y.hint("merge"), (F.col("x.bit") == F.col("y.bit")) & (F.col("x.rest") == F.col("y.rest")) & found).select(
+        F.col("x.fp").alias("a"), F.col("y.fp").alias("b"), *both)
 
 
 def near_groups(prints: DataFrame, distance: int = 4) -> DataFrame:
@@ -109,18 +112,16 @@ def near_groups(prints: DataFrame, distance: int = 4) -> DataFrame:
     # Stars: every fingerprint and the smallest of its variant.
     keyed = _dealt(prints).select("fp", F.explode(variants).alias("v")).select(
         "fp", F.col("v.bit").alias("bit"), F.col("fp").bitwiseAND(F.col("v.keep")).alias("rest"))
-    least = keyed.groupBy("bit", "rest").agg(F.min("fp").alias("low"), F.count("*").alias("n")).where("n > 1")
-    stars = (keyed.join(least, ["bit", "rest"])
+    least = saved(keyed.groupBy("bit", "rest").agg(F.min("fp").alias("low"), F.count("*").alias("n")).where("n > 1")
+                       .drop("n"), "shared-variants")
+    stars = (keyed.join(broadcast_if_small(least), ["bit", "rest"])
                   .where((F.col("fp") != F.col("low")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("low"))) <= distance))
                   .select(F.col("low").alias("a"), F.col("fp").alias("b")).distinct())
-    known = components(stars)
+    known = broadcast_if_small(components(stars))
     labelled = saved(prints.join(known, prints.fp == known.node, "left").select(
         "fp", F.coalesce("component", "fp").alias("component")), "fingerprints")
     # Links between different stars.
-    rest = linked(labelled, distance, known=True)
-    c = labelled.select(F.col("fp"), F.col("component"))
-    ends = rest.join(c.toDF("a", "ca"), "a").join(c.toDF("b", "cb"), "b").select("ca", "cb")
-    merged = components(ends, "ca", "cb")
+    merged = broadcast_if_small(components(linked(labelled, distance, known=True), "ca", "cb"))
     return labelled.join(merged, labelled.component == merged.node, "left").select(
         "fp", F.coalesce(merged.component, labelled.component).alias("component"))
 
@@ -138,10 +139,10 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
     groups = near_groups(prints, distance)
     # One row per distinct fingerprint before any row of a large group moves.
     low = prints.groupBy("fp").agg(F.min("doc_id").alias("low"))
-    named = saved(low.join(groups, "fp"), "simhash-groups")
-    ids = named.groupBy("component").agg(F.min("low").alias("component_id"))
-    of = named.join(ids, "component").select("fp", "component_id")
-    return prints.join(of, "fp").select(
+    named = saved(low.join(groups.hint("merge"), "fp"), "simhash-groups")
+    ids = saved(named.groupBy("component").agg(F.min("low").alias("component_id")), "simhash-ids")
+    of = saved(named.join(broadcast_if_small(ids), "component").select("fp", "component_id"), "simhash-groups")
+    return prints.join(broadcast_if_small(of), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -152,11 +153,12 @@ def drop_near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) ->
     Rows without a doc_id stay, since no decision can name them.
     """
     found = saved(near_duplicates(docs, words, distance), "near-duplicates")
-    drop = found.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(drop, "doc_id", "left_anti")
+    drop = saved(found.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
+    kept = docs.join(broadcast_if_small(drop), "doc_id", "left_anti")
     repeated = saved(found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
                           .select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
         return kept
+    repeated = broadcast_if_small(repeated)
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
     return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)

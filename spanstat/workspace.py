@@ -109,8 +109,12 @@ def _input_files(spark: SparkSession, source: str) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame, rows: int = 200_000) -> DataFrame:
-    """Mark a checkpointed side table for broadcast if it has few rows; else leave it as it is."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    """Mark a checkpointed side table for broadcast if it has few rows, else for a join by sorted keys.
+
+    Left to itself, Spark goes by compressed size. A few MB of repetitive keys can
+    be millions of rows, too many for the driver's memory.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df.hint("merge")
 
 
 def table_path(root: str, table: str) -> str:

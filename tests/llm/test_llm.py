@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from spanstat import workspace
 from spanstat.llm import (
     bpe,
     decontamination,
@@ -25,6 +26,7 @@ from spanstat.llm import (
     site_style_tree,
     wavelet,
 )
+from spanstat.operators import components as component_passes
 from spanstat.operators.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, words string, row_key string"
@@ -353,3 +355,18 @@ def test_unclosed_markup_takes_linear_time(part):
     began = time.process_time()
     site_style_tree.main_text(part * (300_000 // len(part)))
     assert time.process_time() - began < 5
+
+
+def test_near_duplicates_sort_tables_that_are_too_long_to_broadcast(spark):
+    table = workspace.stored(spark.range(1000).toDF("fp"), "test-prints")
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan(table.join(workspace.broadcast_if_small(table, 999), "fp"))
+    assert "BroadcastHashJoin" in plan(table.join(workspace.broadcast_if_small(table, 1000), "fp"))
+    assert "BroadcastHashJoin" not in plan(simhash.linked(table))
+
+
+def test_components_of_many_links(spark, monkeypatch):
+    monkeypatch.setattr(component_passes, "FEW", 2)
+    links = [(1, i) for i in range(2, 40)] + [(i, i + 1) for i in range(100, 130)] + [(39, 130)]
+    found = {r["node"]: r["component"] for r in component_passes.components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {n: 1 for pair in links for n in pair}
