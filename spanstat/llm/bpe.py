@@ -19,16 +19,18 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters per piece of a long text, and remembered chunks per Python worker.
+#: Characters per piece of a long text, and half the remembered chunks per Python worker.
 PIECE_CHARS = 1_000_000
-MEMORY_CHUNKS = 1_200_000
+MEMORY_CHUNKS = 400_000
 
 #: A single blank between two other characters always starts a new token.
 _BLANK = re.compile(r"(?<=\S) (?=\S)")
-_MARKS = tuple(".,;:!?")
+#: Letters that the split pattern keeps together, and marks after them that it cuts off in one piece.
+_LETTERS = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([]!\"#$%&()*+,./:;<=>?@[^_`{|}~-]*)")
 _RARE_SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"]
 
 
@@ -65,40 +67,48 @@ def ranks_to_json(lines: bytes) -> str:
 
 
 def read_definition(path: str) -> str:
-    """The tokenizer definition in a ``.json`` or ``.tiktoken`` file."""
+    """The tokenizer definition in a ``.json`` or ``.tiktoken`` file, without post-processing."""
     with open(path, "rb") as file:
         data = file.read()
-    return ranks_to_json(data) if path.endswith(".tiktoken") else data.decode()
+    return ranks_to_json(data) if path.endswith(".tiktoken") else json.dumps(json.loads(data) | {"post_processor": None})
 
 
 class _Chunks(dict):
-    """Ids, as little-endian 32-bit bytes, of words that follow a blank (or, without one, a line end)."""
+    """Ids, as little-endian 32-bit bytes, of words that follow a blank (or, without one, a line end).
+
+    When it is full, its words go to ``before``, where those still in use are found again.
+    """
 
     def __init__(self, tokenizer, chars, blank: str = " "):
         super().__init__()
         self.tokenizer, self.model, self.blank = tokenizer, tokenizer.model, blank
-        self.chars = {b: c for b, c in enumerate(chars)}
+        self.chars, self.before = dict(enumerate(chars)), {}
         self.first = _Chunks(tokenizer, chars, "") if blank else self
 
     def __missing__(self, word: str) -> bytes:
+        out = self.before.get(word)
+        if out is None:
+            out = self._encoded(word)
         if len(self) >= MEMORY_CHUNKS:
+            self.before = dict(self)
             self.clear()
-        head, line_end, tail = word.partition("\n")
-        if word.isalpha() and (word.isascii() or max(word) < "ɐ"):
-            out = self._piece(self.blank + word)
-        elif word[-1:] in _MARKS and word[:-1].isalpha() and (word.isascii() or max(word) < "ɐ"):
-            out = self[word[:-1]] + self._piece(word[-1])
-        elif line_end and head and tail and not (head[-1].isspace() or tail[0].isspace()):
-            out = self[head] + self._piece(line_end) + self.first[tail]
-        else:
-            out = array("I", self.tokenizer.encode(self.blank + word, add_special_tokens=False).ids).tobytes()
         self[word] = out
         return out
 
-    def _piece(self, text: str) -> bytes:
-        """Ids of letters, one mark or a line end: nothing that the split pattern would cut."""
-        named = text.encode().decode("latin-1").translate(self.chars)
-        return array("I", [t.id for t in self.model.tokenize(named)]).tobytes()
+    def _encoded(self, word: str) -> bytes:
+        if plain := _LETTERS.fullmatch(word):
+            letters, marks = plain.groups()
+            return self[letters] + self.first[marks] if marks else self._piece(word)
+        head, line_end, tail = word.partition("\n")
+        if line_end and head and tail and not (head[-1].isspace() or tail[0].isspace()):
+            return self[head] + self.first[line_end] + self.first[tail]
+        return array("I", self.tokenizer.encode(self.blank + word, add_special_tokens=False).ids).tobytes()
+
+    def _piece(self, letters: str) -> bytes:
+        """Ids of letters only, which the split pattern would not cut."""
+        named = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.chars)
+        blank = self.chars[32] if self.blank else ""
+        return array("I", [t.id for t in self.model.tokenize(blank + named)]).tobytes()
 
 
 def _words(text: str) -> list[str]:
@@ -116,13 +126,11 @@ class ByteBpe:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        parts = json.loads(definition)
-        parts["post_processor"] = None
-        self.tokenizer = Tokenizer.from_str(json.dumps(parts))
+        self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         chars = byte_characters()
         byte_of = {c: b for b, c in enumerate(chars)}
-        special = {t["content"] for t in parts["added_tokens"]}
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         vocab = self.tokenizer.get_vocab()
         self.token_bytes = [b""] * (max(vocab.values(), default=-1) + 1)
         for token, i in vocab.items():
@@ -223,14 +231,21 @@ def decoded(docs: DataFrame, path: str, ids: str = "ids", id_col: str = "doc_id"
 
 
 def token_ids(text: Column, spark, path: str) -> Column:
-    """Ids of each whole text as an array of integers; null and empty texts have none."""
+    """Ids of each whole text as an array of integers; null and empty texts have none.
+
+    A batch is held once as texts and once as ids.
+    """
     shared = SharedBpe(spark, path)
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = shared.get()
         for batch in batches:
-            yield pd.Series([np.frombuffer(bpe.encode(t), "<i4") for t in batch], dtype=object)
+            held, ends = bytearray(), [0]
+            for text in batch:
+                held += bpe.encode(text.as_py())
+                ends.append(len(held) // 4)
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(held, "<i4")))
 
     return ids(text)
 

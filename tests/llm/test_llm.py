@@ -357,6 +357,16 @@ def test_unclosed_markup_takes_linear_time(part):
     assert time.process_time() - began < 5
 
 
+def test_token_ids_after_the_memory_of_words_is_full(spark, monkeypatch):
+    b = bpe.ByteBpe(bpe.read_definition(vocabulary("byte_bpe_50k.json")))
+    monkeypatch.setattr(bpe, "MEMORY_CHUNKS", 3)
+    text = "été_** the,%% the.\nThe a-b don't, x<|>\n\n the été,' one two three four the (one) ªb, the"
+    for _ in range(2):
+        ids = np.frombuffer(b.encode(text), "<u4").tolist()
+        assert ids == b.tokenizer.encode(text, add_special_tokens=False).ids
+        assert max(len(b.chunks), len(b.chunks.before)) <= 3
+
+
 def test_near_duplicates_sort_tables_that_are_too_long_to_broadcast(spark):
     table = workspace.stored(spark.range(1000).toDF("fp"), "test-prints")
     plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
