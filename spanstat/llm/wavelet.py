@@ -41,8 +41,10 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         planes, ones = [], []
-        for level in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
-            bits = (ids >> level & 1).astype(bool)
+        levels = max(1, int(ids.max(initial=0)).bit_length())
+        ids = ids.astype(np.uint16 if levels <= 16 else np.uint32)  # half the bytes to move
+        for level in reversed(range(levels)):
+            bits = (ids & ids.dtype.type(1 << level)).astype(bool)
             packed = np.packbits(bits)
             counts = np.add.reduceat(np.bitwise_count(packed), np.arange(0, len(packed), BLOCK // 8),
                                      dtype=np.int64) if len(packed) else np.zeros(0, np.int64)
@@ -103,14 +105,14 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence, by undoing the planes from the last to the first."""
-        out = np.zeros(self.n, np.uint32)
+        out = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in reversed(range(len(self.planes))):
-            bits = np.unpackbits(self.planes[level], count=self.n).astype(bool)
+            bits = np.unpackbits(self.planes[level], count=self.n).view(bool)
             before = np.empty_like(out)
             before[~bits], before[bits] = out[:self.zeros[level]], out[self.zeros[level]:]
-            before |= bits.astype(np.uint32) << np.uint32(len(self.planes) - 1 - level)
+            before |= bits.astype(out.dtype) << out.dtype.type(len(self.planes) - 1 - level)
             out = before
-        return out
+        return out.astype(np.uint32)
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int | None = None,
