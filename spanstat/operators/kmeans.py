@@ -12,6 +12,10 @@ A fit loop collects only the k new centroids each round and rebuilds the plan
 from the persisted points, so the plan never grows with the number of rounds.
 Several fits (different starting sets) can advance together in one pass over
 the points.
+
+Fits over many points also sum them up by small boxes of space. A box that lies
+wholly nearest to one centroid counts as a whole, so that an iteration only scores
+the points of boxes that a border between clusters crosses.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +40,11 @@ from spanstat.workspace import checkpoint_root
 UNROLL_LIMIT = 48
 # Longest vectors a fit caches as separate double columns.
 FLATTEN_LIMIT = 128
+# From so many points on, a fit sums up boxes of space, at most so many, which the
+# driver holds. With more dimensions the boxes are too coarse to help.
+BOXES_FROM = 100_000
+MAX_BOXES = 16_384
+BOX_DIMS = 6
 
 Centroids = list[tuple[int, list[float]]]
 
@@ -238,6 +248,87 @@ class FitState:
     stopped: bool = False
 
 
+def _box_numbers(pts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``_box``, the number of the point's box: each dimension is cut into parts of about as many points."""
+    bins = min(int(MAX_BOXES ** (1 / len(columns)) + 1e-9), 512)
+    cuts = pts.approxQuantile(list(columns), [i / bins for i in range(1, bins)], 0.1 / bins)
+    splits = [[-math.inf, *sorted(set(c)), math.inf] for c in cuts]
+    names = [f"{c}_bin" for c in columns]
+    binned = Bucketizer(splitsArray=splits, inputCols=list(columns), outputCols=names).transform(pts)
+    number = F.lit(0)
+    for name in names:
+        number = number * bins + F.col(name).cast("int")
+    return binned.select(*columns, number.alias("_box"))
+
+
+class _Boxes:
+    """Number, mean, squared deviations and bounds of the points in each box."""
+
+    def __init__(self, pts: DataFrame, columns: Sequence[str]):
+        stats = [f(c) for f in (F.avg, F.min, F.max, F.var_pop) for c in columns]
+        rows = pts.groupBy("_box").agg(F.count(F.lit(1)), *stats).collect()
+        d = len(columns)
+        self.number = np.array([r[0] for r in rows])
+        self.n = np.array([r[1] for r in rows])
+        self.mean, self.lo, self.hi, variance = np.array([r[2:] for r in rows], float).reshape(-1, 4, d).swapaxes(0, 1)
+        self.deviation = self.n * variance.sum(axis=1)
+
+    def owners(self, cents: Centroids) -> np.ndarray:
+        """Position of the centroid that is nearest to every point of a box, -1 if there may be several."""
+        table = np.array([c for _, c in cents])
+        with np.errstate(over="ignore", invalid="ignore"):
+            owner = np.argmin([((self.mean - c) ** 2).sum(axis=1) for c in table], axis=0)
+            mine = table[owner]
+            def farthest(c):
+                return np.maximum((self.lo - c) ** 2, (self.hi - c) ** 2).sum(axis=1)
+            sole = np.isfinite(farthest(mine) + self.deviation)
+            for j, c in enumerate(table):
+                # The other centroid comes closest, compared with the owner, in this corner.
+                corner = np.where(c > mine, self.hi, self.lo)
+                lead = ((corner - c) ** 2).sum(axis=1) - ((corner - mine) ** 2).sum(axis=1)
+                # Rounding must not decide: such boxes are scored point by point.
+                sole &= (owner == j) | (lead > 1e-12 * (farthest(c) + farthest(mine)))
+        return np.where(sole, owner, -1)
+
+    def add(self, rows: Sequence, state: FitState, whole: np.ndarray, owner: np.ndarray,
+            before: np.ndarray | None) -> list[dict]:
+        """Per-cluster rows of the points scored one by one, and of the boxes counted as a whole."""
+        scored = {r["cluster"]: r for r in rows}
+        out = []
+        for j, (cluster, c) in enumerate(state.centroids):
+            own = whole & (owner == j)
+            parts = [(self.n[own], self.mean[own])]
+            variation = float((self.deviation[own] + self.n[own] * ((self.mean[own] - c) ** 2).sum(axis=1)).sum())
+            changed = 0 if before is None else int(self.n[own & (before != j)].sum())
+            r = scored.get(cluster)
+            if r is not None:
+                parts.append((np.array([r["n"]]), np.array([r["centroid"]])))
+                variation, changed = variation + r["variation"], changed + r["changed"]
+            n, mean = (np.concatenate(p) for p in zip(*parts))
+            if n.sum():
+                out.append({"cluster": cluster, "n": n.sum(), "variation": variation, "changed": changed,
+                            "centroid": (n[:, None] * mean).sum(axis=0) / n.sum()})
+        return out
+
+
+def _boxed_iteration(spark: SparkSession, view: str, active: Mapping[Hashable, FitState], d: int, vector: str,
+                     columns: Sequence[str], compare: bool, boxes: _Boxes) -> dict[Hashable, list]:
+    """:func:`_iteration` that only scores the points of boxes with several nearest centroids."""
+    owners = {key: boxes.owners(st.centroids) for key, st in active.items()}
+    before = {key: boxes.owners(st.last_assign_centroids) if compare and st.last_assign_centroids else None
+              for key, st in active.items()}
+    whole = np.all([o >= 0 for o in [*owners.values(), *before.values()] if o is not None], axis=0)
+    rows = {}
+    if not whole.all():
+        # A bit per box: far cheaper to look up than a list of numbers.
+        bits = np.zeros((MAX_BOXES + 31) // 32 * 32, np.int64)
+        bits[boxes.number[~whole]] = 1
+        words = ", ".join(f"{w}L" for w in bits.reshape(-1, 32) @ (1 << np.arange(32)))
+        rest = f"(SELECT * FROM {view} WHERE getbit(array({words})[shiftright(_box, 5)], _box & 31) = 1)"
+        rows = _iteration(spark, rest, active, d, vector, columns, compare)
+    return {key: boxes.add(rows.get(key, []), st, whole, owners[key], before[key]) for key, st in active.items()}
+
+
 def _iteration(spark: SparkSession, view: str, active: Mapping[Hashable, FitState], d: int,
                vector: str, columns: Sequence[str] | None, compare: bool) -> dict[Hashable, list]:
     """One pass over the points scoring every active fit; k rows per fit come back.
@@ -313,10 +404,14 @@ def fit_many(points: DataFrame, starts: Mapping[Hashable, Centroids], iterations
         # Flat double columns scan from the in-memory cache far faster than arrays.
         columns = [f"_x{i}" for i in range(d)]
         pts = pts.select(*[F.col(vector)[i].alias(c) for i, c in enumerate(columns)])
+    boxed = False
     if persist:
         # The points are reread every iteration: spread them over all task
         # slots once if the source has fewer partitions than that.
         slots = pts.sparkSession.sparkContext.defaultParallelism
+        boxed = d <= BOX_DIMS and iterations > 5 and pts.count() >= BOXES_FROM
+        if boxed:
+            pts = _box_numbers(pts, columns)
         if pts.rdd.getNumPartitions() < slots:
             pts = pts.repartition(slots)
         pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
@@ -324,11 +419,13 @@ def fit_many(points: DataFrame, starts: Mapping[Hashable, Centroids], iterations
     view = f"spanstat_points_{uuid.uuid4().hex}"
     pts.createOrReplaceTempView(view)
     try:
+        boxes = _Boxes(pts, columns) if boxed else None
         for i in range(iterations):
             active = {k: s for k, s in states.items() if not s.stopped}
             if not active:
                 break
-            results = _iteration(pts.sparkSession, view, active, d, vector, columns, until_stable)
+            results = (_boxed_iteration(pts.sparkSession, view, active, d, vector, columns, until_stable, boxes) if boxed
+                       else _iteration(pts.sparkSession, view, active, d, vector, columns, until_stable))
             for key, st in active.items():
                 rows = results[key]
                 counts = {int(r["cluster"]): (int(r["n"]), float(r["variation"])) for r in rows}

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -163,3 +165,28 @@ def test_sixty_four_dimensions_on_sample_embeddings(spark, data_root):
     state = K.fit(emb, start, iterations=5)
     assert [v for _, v in state.history] == pytest.approx(
         [885.2297, 486.6380, 485.5435, 484.8111, 484.2618], abs=1e-3)
+
+
+@pytest.mark.parametrize("until_stable", [False, True])
+def test_boxes_counted_as_a_whole_change_no_result(spark, monkeypatch, until_stable):
+    rng = random.Random(3)
+    # Groups, far outliers, repeated points and points on the border between two centroids.
+    data = [[rng.gauss(m, 1), rng.gauss(-m, 1)] for m in (0, 3, 9) for _ in range(700)]
+    data += [[1e3, -1e3], [-500.0, 4.0]] + [[0.5, 0.5]] * 40 + [[0.0, float(i)] for i in range(20)]
+    points = spark.createDataFrame([(x,) for x in data], "features array<double>")
+    starts = {1: [(0, [-1.0, 0.0]), (1, [1.0, 0.0])], 2: [(4, [0.0, 0.0]), (2, [2.0, -2.0]), (7, [1e6, 1e6])]}
+    plain = K.fit_many(points, starts, 12, until_stable=until_stable)
+    scored = []
+    iteration = K._iteration
+    monkeypatch.setattr(K, "_iteration", lambda spark, view, *args: (
+        scored.append(spark.sql(f"SELECT * FROM {view}").count()), iteration(spark, view, *args))[1])
+    monkeypatch.setattr(K, "BOXES_FROM", 1)
+    boxed = K.fit_many(points, starts, 12, until_stable=until_stable)
+    assert scored and max(scored) < len(data) / 2
+    for key, want in plain.items():
+        got = boxed[key]
+        assert (got.iterations, got.changes) == (want.iterations, want.changes)
+        assert {c: n for c, (n, _) in got.last_counts.items()} == {c: n for c, (n, _) in want.last_counts.items()}
+        assert [v for _, v in got.history] == pytest.approx([v for _, v in want.history], rel=1e-12)
+        for (a, x), (b, y) in zip(got.centroids, want.centroids):
+            assert a == b and x == pytest.approx(y, rel=1e-12)
