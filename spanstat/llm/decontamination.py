@@ -55,8 +55,11 @@ def _windows(name: str) -> Column:
     hashed = "transform(split({}, ' '), x -> xxhash64(x))".format
     words = (f"struct({hashed(f"translate({name}, '{OPENER}', '')")} AS w, "
              f"{hashed(f"regexp_replace({name}, '{OPENER}[^ ]*', '@')")} AS n)")
-    return F.expr(f"transform(array({words}), t -> if(size(t.w) < {WINDOW}, array(), transform(sequence(1, size(t.w) - {WINDOW - 1}), "
-                  f"i -> array_distinct(array(xxhash64(slice(t.w, i, {WINDOW})), xxhash64(slice(t.n, i, {WINDOW})))))))[0]")
+    # Words are taken one by one: within a lambda, a slice copies the whole array each time.
+    window = "xxhash64({})".format
+    w, n = (window(", ".join(f"t.{side}[i + {j}]" for j in range(WINDOW))) for side in "wn")
+    return F.expr(f"transform(array({words}), t -> if(size(t.w) < {WINDOW}, array(), transform(sequence(0, size(t.w) - {WINDOW}), "
+                  f"i -> array_distinct(array({w}, {n})))))[0]")
 
 
 def _small(df: DataFrame) -> DataFrame:

@@ -223,6 +223,15 @@ def test_benchmark_items_with_names_at_sentence_starts(spark):
     assert sorted(r["doc_id"] for r in found.collect()) == [1, 2]
 
 
+def test_window_hashes_of_a_long_text_take_time_in_proportion(spark):
+    text = spark.range(1).select(F.expr("array_join(transform(sequence(1, 80000), i -> concat('w', i)), ' ')").alias("text"))
+    start = time.monotonic()
+    row = text.select(F.size(decontamination._windows("text")), F.flatten(decontamination._windows("text"))[79995],
+                      F.expr("xxhash64(transform(sequence(79996, 80000), i -> xxhash64(concat('w', i))))")).first()
+    assert row[0] == 79996 and row[1] == row[2]
+    assert time.monotonic() - start < 20
+
+
 def test_personal_data(spark):
     # All addresses, numbers and keys are made up for this test.
     key = lambda i: f"{i:02d}" + "ab12cd34" * 4
