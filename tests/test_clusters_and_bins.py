@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spanstat.operators import density
 from spanstat.operators.fitted_bins import fitted_histogram
@@ -49,6 +50,24 @@ def test_density_clusters_equal_brute_force(spark, monkeypatch, d, radius_sq):
     assert {r["point_id"]: (r["cluster"], r["dense"]) for r in got} == _clusters(rows, radius_sq)
 
 
+@pytest.mark.parametrize("limits", [{}, {"HELD": 1, "DIRECT": 20}, {"HELD": 1, "PART": 60}])
+def test_density_clusters_in_tiles_and_crowded_cells(spark, monkeypatch, limits):
+    # Whole tiles; then also cells linked by boxes, and tiles dealt out in parts.
+    for name, value in limits.items():
+        monkeypatch.setattr(density, name, value)
+    rng = np.random.default_rng(8)
+    places = np.concatenate([rng.normal(0, 0.05, (200, 2)), rng.normal(1, 0.3, (200, 2)), rng.uniform(-9, 9, (100, 2))])
+    rows = [(1000 - i, [float(v) for v in p]) for i, p in enumerate(places)] + [(2000 + i, [9.5, 9.5]) for i in range(12)]
+    got = density.density_clusters(spark.createDataFrame(rows, POINTS), 0.03).collect()
+    assert {r["point_id"]: (r["cluster"], r["dense"]) for r in got} == _clusters(rows, 0.03)
+
+
+def test_density_search_copies_few_places(spark):
+    # Each place goes to its tile, and only near a border to others too: not to every neighbour cell.
+    places = spark.range(20_000).select(F.rand(1).alias("x0"), F.rand(2).alias("x1"))
+    assert density._Tiles(2, 0.003, 1.8e-5).around(places).count() < 1.5 * 20_000
+
+
 def test_density_of_odd_tables(spark):
     assert density.density_clusters(spark.createDataFrame([], POINTS)).collect() == []
     lone = density.density_clusters(spark.createDataFrame([(1, [0.0, -0.0]), (2, [1e3, 0.0])], POINTS)).collect()
