@@ -189,26 +189,34 @@ def redacted(docs: DataFrame) -> DataFrame:
 
     Returns the columns and rows of ``docs``; n_chars, if there, is counted
     again. Overlapping spans are replaced together under the first one's kind.
+
+    The texts are searched twice, for the patterns and then with them, which is
+    far cheaper than to keep and shuffle them. Only the reliable patterns, each
+    a few words, are sent to all executors.
     """
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "text")
-    rows = found_spans(whole, keep=["document"])
+    mention = _searched(docs.select("text")).select(F.explode("found.mentions").alias("m"))
+    patterns = confident_patterns(mention.select("m.pattern", "m.value", "m.kind"))
+    kind_of = docs.sparkSession.sparkContext.broadcast({r["pattern"]: r["kind"] for r in patterns.toLocalIterator()})
+
+    def replaced(text: str | None) -> str | None:
+        base = base_spans(text or "")
+        # Seeds of the base kinds are in the base spans already.
+        spans = base + [(kind_of.value[pattern], a, b) for pattern, _, kind, a, b in mentions(text or "", base)
+                        if kind in (None, "secret") and pattern in kind_of.value]
+        if not spans:
+            return text
+        parts, at = [], 0
+        for kind, a, b in sorted(spans, key=lambda s: (s[1], -s[2])):
+            if a >= at:
+                parts += [text[at:a], f"[{kind.upper()}]"]
+            at = max(at, b)
+        return "".join(parts) + text[at:]
 
     @F.pandas_udf("string")
-    def replace(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        out = []
-        for text, found in zip(texts, spans):
-            if text is not None and len(found):
-                parts, at = [], 0
-                for s in sorted(found, key=lambda s: (s["start"], -s["stop"])):
-                    if s["start"] >= at:
-                        parts += [text[at:s["start"]], f"[{s['kind'].upper()}]"]
-                    at = max(at, s["stop"])
-                text = "".join(parts) + text[at:]
-            out.append(text)
-        return pd.Series(out, dtype=object)
-
-    new = F.when(F.size("spans") > 0, replace("document.text", "spans")).otherwise(F.col("document.text"))
-    rows = rows.withColumn("new_text", new)
+    def replace(texts: pd.Series) -> pd.Series:
+        return pd.Series([replaced(text) for text in texts], dtype=object)
+
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), replace("text").alias("new_text"))
     value = {"text": F.col("new_text")}
     if "n_chars" in docs.columns:
         value["n_chars"] = F.length("new_text").cast(docs.schema["n_chars"].dataType)

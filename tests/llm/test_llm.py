@@ -257,6 +257,16 @@ def test_personal_data_found_through_found_data(spark):
     assert [s["kind"] for s in pii.found_spans(docs).where("doc_id = 70").first()["spans"]] == ["secret"]
 
 
+def test_redaction_leaves_texts_in_place(spark):
+    # The address and the keys are made up for this test.
+    texts = [f'my token = "{i:02d}{"ab12cd34" * 4}" here' for i in range(8)] + ['my token = "short77key" or a.b@example.com', None]
+    docs = spark.createDataFrame([(7, t) for t in texts], "doc_id long, text string")
+    clean = pii.redacted(docs)
+    assert "Exchange" not in clean._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["text"] or "" for r in clean.collect()) == [
+        "", *['my token = "[SECRET]" here'] * 8, 'my token = "[SECRET]" or [EMAIL]']
+
+
 def test_personal_data_in_very_long_words():
     # Made-up runs of one character: a search that starts anew at each of them would take hours.
     n = 500_000
