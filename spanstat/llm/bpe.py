@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 #: Characters per piece of a long text, and half the remembered chunks per Python worker.
 PIECE_CHARS = 1_000_000
 MEMORY_CHUNKS = 400_000
+#: The same where the table itself also takes memory: about 90 MB less in each worker.
+FEW_CHUNKS = 100_000
 
 #: A single blank between two other characters always starts a new token.
 _BLANK = re.compile(r"(?<=\S) (?=\S)")
@@ -79,17 +81,18 @@ class _Chunks(dict):
     When it is full, its words go to ``before``, where those still in use are found again.
     """
 
-    def __init__(self, tokenizer, chars, blank: str = " "):
+    def __init__(self, tokenizer, chars, blank: str = " ", most: int | None = None):
         super().__init__()
+        self.most = most
         self.tokenizer, self.model, self.blank = tokenizer, tokenizer.model, blank
         self.chars, self.before = dict(enumerate(chars)), {}
-        self.first = _Chunks(tokenizer, chars, "") if blank else self
+        self.first = _Chunks(tokenizer, chars, "", most) if blank else self
 
     def __missing__(self, word: str) -> bytes:
         out = self.before.get(word)
         if out is None:
             out = self._encoded(word)
-        if len(self) >= MEMORY_CHUNKS:
+        if len(self) >= (self.most or MEMORY_CHUNKS):
             self.before = dict(self)
             self.clear()
         self[word] = out
@@ -120,9 +123,9 @@ def _words(text: str) -> list[str]:
 
 
 class ByteBpe:
-    """One tokenizer in one Python process."""
+    """One tokenizer in one Python process, remembering ``most`` words twice (default: MEMORY_CHUNKS)."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, most: int | None = None):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -135,7 +138,7 @@ class ByteBpe:
         self.token_bytes = [b""] * (max(vocab.values(), default=-1) + 1)
         for token, i in vocab.items():
             self.token_bytes[i] = token.encode() if token in special else bytes(byte_of[c] for c in token)
-        self.chunks = _Chunks(self.tokenizer, chars)
+        self.chunks = _Chunks(self.tokenizer, chars, most=most)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers; none for null."""
@@ -169,8 +172,8 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def _load(definition: str) -> ByteBpe:
-    return ByteBpe(definition)
+def _load(definition: str, most: int | None) -> ByteBpe:
+    return ByteBpe(definition, most)
 
 
 class SharedBpe:
@@ -179,11 +182,11 @@ class SharedBpe:
     Its size is that of one vocabulary file, whatever the number of documents.
     """
 
-    def __init__(self, spark, path: str):
-        self.definition = spark.sparkContext.broadcast(read_definition(path))
+    def __init__(self, spark, path: str, most: int | None = None):
+        self.definition, self.most = spark.sparkContext.broadcast(read_definition(path)), most
 
     def get(self) -> ByteBpe:
-        return _load(self.definition.value)
+        return _load(self.definition.value, self.most)
 
 
 def encoded(docs: DataFrame, path: str, text: str = "text", id_col: str = "doc_id",
@@ -235,7 +238,7 @@ def token_ids(text: Column, spark, path: str) -> Column:
 
     A batch is held once as texts and once as ids.
     """
-    shared = SharedBpe(spark, path)
+    shared = SharedBpe(spark, path, FEW_CHUNKS)
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -194,7 +194,8 @@ def redacted(docs: DataFrame) -> DataFrame:
     far cheaper than to keep and shuffle them. Only the reliable patterns, each
     a few words, are sent to all executors.
     """
-    mention = _searched(docs.select("text")).select(F.explode("found.mentions").alias("m"))
+    # A plain explode would filter out texts without mentions first, and search every text twice for that.
+    mention = _searched(docs.select("text")).select(F.explode_outer("found.mentions").alias("m")).where("m.pattern IS NOT NULL")
     patterns = confident_patterns(mention.select("m.pattern", "m.value", "m.kind"))
     kind_of = docs.sparkSession.sparkContext.broadcast({r["pattern"]: r["kind"] for r in patterns.toLocalIterator()})
 

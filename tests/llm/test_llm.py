@@ -267,6 +267,16 @@ def test_redaction_leaves_texts_in_place(spark):
         "", *['my token = "[SECRET]" here'] * 8, 'my token = "[SECRET]" or [EMAIL]']
 
 
+def test_redaction_looks_for_patterns_once_per_text(spark, monkeypatch):
+    # The key is made up for this test.
+    docs = spark.createDataFrame([(1, f'my token = "{"ab12cd34" * 4}" here'), (2, "nothing"), (3, None)], "doc_id long, text string")
+    plans = []
+    monkeypatch.setattr(pii, "saved", lambda df, name: (
+        plans.append(df._jdf.queryExecution().executedPlan().toString()), workspace.stored(df, name))[1])
+    pii.redacted(docs)
+    assert plans[0].count("ArrowEvalPython") == 1
+
+
 def test_personal_data_in_very_long_words():
     # Made-up runs of one character: a search that starts anew at each of them would take hours.
     n = 500_000
@@ -386,6 +396,17 @@ def test_token_ids_after_the_memory_of_words_is_full(spark, monkeypatch):
         assert max(len(b.chunks), len(b.chunks.before)) <= 3
 
 
+def test_token_id_columns_remember_fewer_words(spark, docs, monkeypatch):
+    monkeypatch.setattr(bpe, "FEW_CHUNKS", 3)
+    path = vocabulary("byte_bpe_multi_50k.tiktoken")
+    want = {r["doc_id"]: r["ids"] for r in bpe.encoded(docs, path).collect()}
+    got = docs.select("doc_id", bpe.token_ids(F.col("text"), spark, path).alias("ids")).collect()
+    assert {r["doc_id"]: r["ids"] for r in got} == want
+    b = bpe.ByteBpe(bpe.read_definition(path), 3)
+    b.encode("one two three four, five six the end of it")
+    assert max(map(len, (b.chunks, b.chunks.before, b.chunks.first))) <= 3
+
+
 def test_near_duplicates_sort_tables_that_are_too_long_to_broadcast(spark):
     table = workspace.stored(spark.range(1000).toDF("fp"), "test-prints")
     plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
