@@ -15,7 +15,9 @@ the points.
 
 Fits over many points also sum them up by small boxes of space. A box that lies
 wholly nearest to one centroid counts as a whole, so that an iteration only scores
-the points of boxes that a border between clusters crosses.
+the points of boxes that a border between clusters crosses. Once borders move slowly,
+the points of all boxes that they may reach soon are kept apart, so that most
+iterations do not read the others.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ from spanstat.workspace import checkpoint_root
 # Largest k * d for which the distance arithmetic is unrolled into generated
 # code. The JVM does not compile longer methods, so more goes to a NumPy kernel.
 UNROLL_LIMIT = 48
+# The same for a pass of fits, whose code also sums up and is new in every iteration.
+FIT_UNROLL_LIMIT = 24
 # Longest vectors a fit caches as separate double columns.
 FLATTEN_LIMIT = 128
 # From so many points on, a fit sums up boxes of space, at most so many, which the
@@ -45,6 +49,10 @@ FLATTEN_LIMIT = 128
 BOXES_FROM = 100_000
 MAX_BOXES = 16_384
 BOX_DIMS = 6
+# Points near borders are kept apart if they are at most this share of all, for as
+# many steps ahead as that allows.
+BORDER_SHARE = 0.25
+STEPS_AHEAD = (100, 30, 10, 4)
 
 Centroids = list[tuple[int, list[float]]]
 
@@ -273,9 +281,13 @@ class _Boxes:
         self.mean, self.lo, self.hi, variance = np.array([r[2:] for r in rows], float).reshape(-1, 4, d).swapaxes(0, 1)
         self.deviation = self.n * variance.sum(axis=1)
 
-    def owners(self, cents: Centroids) -> np.ndarray:
-        """Position of the centroid that is nearest to every point of a box, -1 if there may be several."""
+    def owners(self, cents: Centroids, moves: np.ndarray | None = None) -> np.ndarray:
+        """Position of the centroid that is nearest to every point of a box, -1 if there may be several.
+
+        With ``moves`` it stays so while no centroid moves further than its entry.
+        """
         table = np.array([c for _, c in cents])
+        moves = np.zeros(len(table)) if moves is None else moves
         with np.errstate(over="ignore", invalid="ignore"):
             owner = np.argmin([((self.mean - c) ** 2).sum(axis=1) for c in table], axis=0)
             mine = table[owner]
@@ -287,7 +299,10 @@ class _Boxes:
                 corner = np.where(c > mine, self.hi, self.lo)
                 lead = ((corner - c) ** 2).sum(axis=1) - ((corner - mine) ** 2).sum(axis=1)
                 # Rounding must not decide: such boxes are scored point by point.
-                sole &= (owner == j) | (lead > 1e-12 * (farthest(c) + farthest(mine)))
+                far, own = farthest(c), farthest(mine)
+                # A lead in squared distance is one in distance times the sum of both distances.
+                reach = (moves[j] + moves[owner]) * (np.sqrt(far) + np.sqrt(own))
+                sole &= (owner == j) | (lead > 1e-12 * (far + own) + reach)
         return np.where(sole, owner, -1)
 
     def add(self, rows: Sequence, state: FitState, whole: np.ndarray, owner: np.ndarray,
@@ -311,21 +326,60 @@ class _Boxes:
         return out
 
 
-def _boxed_iteration(spark: SparkSession, view: str, active: Mapping[Hashable, FitState], d: int, vector: str,
-                     columns: Sequence[str], compare: bool, boxes: _Boxes) -> dict[Hashable, list]:
+class _Border:
+    """The points, and apart from them those of the boxes that borders cross or may reach soon."""
+
+    def __init__(self, spark: SparkSession, view: str, boxes: _Boxes):
+        self.spark, self.view, self.boxes = spark, view, boxes
+        self.points: DataFrame | None = None
+        self.held = np.zeros(len(boxes.number), bool)
+
+    def _select(self, view: str, chosen: np.ndarray) -> str:
+        # A bit per box: far cheaper to look up than a list of numbers.
+        bits = np.zeros((MAX_BOXES + 31) // 32 * 32, np.int64)
+        bits[self.boxes.number[chosen]] = 1
+        words = ", ".join(f"{w}L" for w in bits.reshape(-1, 32) @ (1 << np.arange(32)))
+        return f"SELECT * FROM {view} WHERE getbit(array({words})[shiftright(_box, 5)], _box & 31) = 1"
+
+    def _soon(self, states: Sequence[FitState], steps: int) -> np.ndarray:
+        """Boxes that borders may reach before centroids have moved ``steps`` times as far as last time."""
+        found = np.zeros(len(self.held), bool)
+        for st in states:
+            moved = np.array([math.dist(a, b) for (_, a), (_, b) in zip(st.centroids, st.last_assign_centroids)])
+            found |= self.boxes.owners(st.centroids, steps * moved) < 0
+        return found
+
+    def rows(self, chosen: np.ndarray, states: Sequence[FitState]) -> str:
+        """SQL for the points of the chosen boxes."""
+        if (chosen & ~self.held).any():
+            self.close()
+            for steps in STEPS_AHEAD if all(st.last_assign_centroids for st in states) else ():
+                soon = chosen | self._soon(states, steps)
+                if self.boxes.n[soon].sum() <= BORDER_SHARE * self.boxes.n.sum():
+                    self.points = self.spark.sql(self._select(self.view, soon)).persist(StorageLevel.MEMORY_AND_DISK)
+                    self.points.createOrReplaceTempView(f"{self.view}_border")
+                    self.held = soon
+                    break
+        return f"({self._select(self.view if self.points is None else f'{self.view}_border', chosen)})"
+
+    def close(self) -> None:
+        if self.points is not None:
+            self.spark.catalog.dropTempView(f"{self.view}_border")
+            self.points.unpersist()
+        self.points, self.held = None, np.zeros_like(self.held)
+
+
+def _boxed_iteration(border: _Border, active: Mapping[Hashable, FitState], d: int, vector: str,
+                     columns: Sequence[str], compare: bool) -> dict[Hashable, list]:
     """:func:`_iteration` that only scores the points of boxes with several nearest centroids."""
+    boxes = border.boxes
     owners = {key: boxes.owners(st.centroids) for key, st in active.items()}
     before = {key: boxes.owners(st.last_assign_centroids) if compare and st.last_assign_centroids else None
               for key, st in active.items()}
     whole = np.all([o >= 0 for o in [*owners.values(), *before.values()] if o is not None], axis=0)
     rows = {}
     if not whole.all():
-        # A bit per box: far cheaper to look up than a list of numbers.
-        bits = np.zeros((MAX_BOXES + 31) // 32 * 32, np.int64)
-        bits[boxes.number[~whole]] = 1
-        words = ", ".join(f"{w}L" for w in bits.reshape(-1, 32) @ (1 << np.arange(32)))
-        rest = f"(SELECT * FROM {view} WHERE getbit(array({words})[shiftright(_box, 5)], _box & 31) = 1)"
-        rows = _iteration(spark, rest, active, d, vector, columns, compare)
+        rows = _iteration(border.spark, border.rows(~whole, list(active.values())), active, d, vector, columns, compare)
     return {key: boxes.add(rows.get(key, []), st, whole, owners[key], before[key]) for key, st in active.items()}
 
 
@@ -338,7 +392,7 @@ def _iteration(spark: SparkSession, view: str, active: Mapping[Hashable, FitStat
     The pass is one SQL statement over the view of the persisted points.
     """
     def nearest_call(cents: Centroids, name: str) -> str:
-        if compiled <= UNROLL_LIMIT:
+        if compiled <= FIT_UNROLL_LIMIT:
             return nearest_sql(vector, cents, columns)
         spark.udf.register(name, nearest_kernel(cents))
         return f"{name}({carried})"
@@ -418,13 +472,15 @@ def fit_many(points: DataFrame, starts: Mapping[Hashable, Centroids], iterations
     states = {k: FitState(centroids=list(c)) for k, c in starts.items()}
     view = f"spanstat_points_{uuid.uuid4().hex}"
     pts.createOrReplaceTempView(view)
+    border = None
     try:
-        boxes = _Boxes(pts, columns) if boxed else None
+        if boxed:
+            border = _Border(pts.sparkSession, view, _Boxes(pts, columns))
         for i in range(iterations):
             active = {k: s for k, s in states.items() if not s.stopped}
             if not active:
                 break
-            results = (_boxed_iteration(pts.sparkSession, view, active, d, vector, columns, until_stable, boxes) if boxed
+            results = (_boxed_iteration(border, active, d, vector, columns, until_stable) if border
                        else _iteration(pts.sparkSession, view, active, d, vector, columns, until_stable))
             for key, st in active.items():
                 rows = results[key]
@@ -440,6 +496,8 @@ def fit_many(points: DataFrame, starts: Mapping[Hashable, Centroids], iterations
                 if until_stable and i > 0 and changed == 0:
                     st.stopped = True
     finally:
+        if border:
+            border.close()
         pts.sparkSession.catalog.dropTempView(view)
         if persist:
             pts.unpersist()

@@ -190,3 +190,24 @@ def test_boxes_counted_as_a_whole_change_no_result(spark, monkeypatch, until_sta
         assert [v for _, v in got.history] == pytest.approx([v for _, v in want.history], rel=1e-12)
         for (a, x), (b, y) in zip(got.centroids, want.centroids):
             assert a == b and x == pytest.approx(y, rel=1e-12)
+
+
+@pytest.mark.parametrize("until_stable", [False, True])
+def test_slow_borders_are_scored_without_reading_all_points(spark, monkeypatch, until_stable):
+    rng = random.Random(4)
+    data = [[rng.gauss(m, 1.5), rng.gauss(-m, 1.5)] for m in (0, 4, 9) for _ in range(1500)]
+    points = spark.createDataFrame([(x,) for x in data], "features array<double>")
+    starts = {1: [(0, [-1.0, 0.0]), (1, [1.0, 0.0])], 2: [(4, [0.0, 0.0]), (2, [4.0, -2.0]), (7, [8.0, -8.0])]}
+    plain = K.fit_many(points, starts, 14, until_stable=until_stable)
+    read = []
+    iteration = K._iteration
+    monkeypatch.setattr(K, "_iteration", lambda spark, view, *args: (
+        read.append(spark.table(view.split("FROM ")[1].split()[0]).count()), iteration(spark, view, *args))[1])
+    monkeypatch.setattr(K, "BOXES_FROM", 1)
+    boxed = K.fit_many(points, starts, 14, until_stable=until_stable)
+    assert read[0] == len(data) and min(read) <= K.BORDER_SHARE * len(data)
+    for key, want in plain.items():
+        got = boxed[key]
+        assert (got.iterations, got.changes) == (want.iterations, want.changes)
+        assert {c: n for c, (n, _) in got.last_counts.items()} == {c: n for c, (n, _) in want.last_counts.items()}
+        assert [v for _, v in got.history] == pytest.approx([v for _, v in want.history], rel=1e-12)
